@@ -305,3 +305,56 @@ def vehicle_type_conflicts(spark, location) -> DataFrame:
 def silent_roster_devices(spark, location, first_day=None, last_day=None) -> DataFrame:
     ctx = context(spark, location, first_day, last_day)
     return quality.silent_roster_devices(ctx.roster(), ctx.status_log(), ctx.sources.events, ctx.period)
+
+
+# ---- runs over a warehouse (a fresh one under the shared folder unless given) ----------------
+
+def _warehouse(spark, warehouse):
+    from uptrack.session import fresh_location
+
+    return warehouse or fresh_location(spark, "warehouse")
+
+
+def daily_run(spark, location, warehouse=None, run_date=None) -> DataFrame:
+    """The daily run for the feed's latest day (run_date defaults to the day after it)."""
+    from datetime import timedelta
+
+    from uptrack.plans import runs
+
+    if run_date is None:
+        run_date = feed_period(Sources(spark, location).events)[1] + timedelta(days=1)
+    return runs.daily_run(spark, location, _warehouse(spark, warehouse), run_date)
+
+
+def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None) -> DataFrame:
+    """Backfill the analysis (and reports) for every pending day of the period."""
+    from uptrack.plans import runs
+
+    ctx = context(spark, location, first_day, last_day)
+    return runs.backfill_days(
+        spark, location, _warehouse(spark, warehouse), ctx.period.first_day, ctx.period.last_day
+    )
+
+
+def refresh_company_vehicle_new(spark, location, warehouse=None) -> DataFrame:
+    from uptrack.plans.refresh import refresh_table
+
+    return refresh_table(spark, location, _warehouse(spark, warehouse), "company_vehicles_new", "company_vehicles_new")
+
+
+def refresh_device_vehicle_map(spark, location, warehouse=None) -> DataFrame:
+    from uptrack.plans.refresh import refresh_table
+
+    return refresh_table(spark, location, _warehouse(spark, warehouse), "device_vehicle_map", "device_vehicle_map")
+
+
+def refresh_devices(spark, location, warehouse=None) -> DataFrame:
+    from uptrack.plans.refresh import refresh_table
+
+    return refresh_table(spark, location, _warehouse(spark, warehouse), "devices", "devices")
+
+
+def refresh_reference_tables(spark, location, warehouse=None) -> DataFrame:
+    from uptrack.plans.refresh import refresh_reference_tables as run_all
+
+    return run_all(spark, location, _warehouse(spark, warehouse))

@@ -13,15 +13,20 @@ boundaries; ``//`` on integers truncates toward zero.
 
 from __future__ import annotations
 
-# Shared common table expressions: period, windows, event log, roster, analysis, report.
-BASE_CTES = """
-WITH
-feed_end AS (SELECT max(CAST(eventtime AS DATE)) AS last_day FROM tc_events),
-period AS (
+# The default report period: the feed's event dates, leaving out clock-fault dates.
+FEED_PERIOD = """
     SELECT min(CAST(e.eventtime AS DATE)) AS first_day, any_value(f.last_day) AS last_day
     FROM tc_events e, feed_end f
     WHERE CAST(e.eventtime AS DATE) >= f.last_day - 366
-),
+"""
+# The latest feed day alone: the report day of the daily run.
+LATEST_DAY_PERIOD = "SELECT last_day AS first_day, last_day FROM feed_end"
+
+# Shared common table expressions: period, windows, event log, roster, analysis, report.
+BASE_TEMPLATE = """
+WITH
+feed_end AS (SELECT max(CAST(eventtime AS DATE)) AS last_day FROM tc_events),
+period AS (%PERIOD%),
 settings AS (SELECT left(start_time, 8) AS st, left(end_time, 8) AS et FROM report_settings),
 days AS (
     SELECT CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP), CAST(last_day AS TIMESTAMP),
@@ -171,6 +176,14 @@ harsh AS (
 )
 """
 
+
+def with_period(period_sql: str) -> str:
+    """The shared CTEs over another report period (a SELECT of first_day, last_day)."""
+    return BASE_TEMPLATE.replace("%PERIOD%", period_sql)
+
+
+BASE_CTES = with_period(FEED_PERIOD)
+
 REPORT_WINDOWS_SQL = BASE_CTES + "SELECT day, start_date, end_date, is_sunday FROM win"
 
 WINDOW_EVENT_SCAN_SQL = BASE_CTES + """
@@ -411,6 +424,17 @@ WHERE r.deviceid NOT IN (SELECT deviceid FROM log)
 GROUP BY r.deviceid
 """
 
+DAILY_RUN_ROW_COUNTS_SQL = with_period(LATEST_DAY_PERIOD) + """
+SELECT 'lost_visibility_log' AS table_name, count(*) AS rows FROM log
+UNION ALL SELECT 'visibility_loss_analysis', count(*) FROM analysis
+UNION ALL SELECT 'tbl_visibility', count(*) FROM report
+UNION ALL SELECT 'eco_driving', count(*) FROM harsh
+"""
+
+CURRENT_VEHICLE_ROSTER_SQL = "SELECT vehicle_id, company_id, registration_num, zone, sub_zone FROM company_vehicles_new"
+DEVICE_VEHICLE_PAIRS_SQL = "SELECT deviceid, vehicleid FROM device_vehicle_map"
+REGISTERED_DEVICES_SQL = "SELECT id, uniqueid, name, model, disabled FROM devices"
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "report_windows": REPORT_WINDOWS_SQL,
@@ -454,4 +478,9 @@ REFERENCE_SQL = {
     "map_conflicts": MAP_CONFLICTS_SQL,
     "vehicle_type_conflicts": VEHICLE_TYPE_CONFLICTS_SQL,
     "silent_roster_devices": SILENT_ROSTER_DEVICES_SQL,
+    "daily_run": DAILY_RUN_ROW_COUNTS_SQL,
+    "backfill_days": VISIBILITY_LOSS_ANALYSIS_SQL,
+    "refresh_company_vehicle_new": CURRENT_VEHICLE_ROSTER_SQL,
+    "refresh_device_vehicle_map": DEVICE_VEHICLE_PAIRS_SQL,
+    "refresh_devices": REGISTERED_DEVICES_SQL,
 }

@@ -135,9 +135,10 @@ def _latest_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None else row[0]
 
 
-def read_snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The latest committed version of a refreshed reference table."""
+def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The latest committed version of a refreshed reference table (DDL or StructType)."""
+    schema = struct(schema) if isinstance(schema, str) else schema
     version = _latest_version(spark, path)
     if version is None:
-        return spark.createDataFrame([], struct(ddl))
-    return spark.read.schema(ddl).parquet(f"{path}/data/version={version}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/data/version={version}")
