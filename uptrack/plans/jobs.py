@@ -358,3 +358,21 @@ def refresh_reference_tables(spark, location, warehouse=None) -> DataFrame:
     from uptrack.plans.refresh import refresh_reference_tables as run_all
 
     return run_all(spark, location, _warehouse(spark, warehouse))
+
+
+def streaming_event_log(spark, location, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Run the event-log stream over every available event file; returns the stored log."""
+    from uptrack.streaming.ingest import run_event_log_stream
+
+    return run_event_log_stream(
+        spark, location, _warehouse(spark, warehouse), max_files_per_trigger=max_files_per_trigger
+    )
+
+
+def streaming_harsh_driving(spark, location, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Run the harsh-driving stream over every available event file; returns the table."""
+    from uptrack.streaming.ingest import run_harsh_driving_stream
+
+    return run_harsh_driving_stream(
+        spark, location, _warehouse(spark, warehouse), max_files_per_trigger=max_files_per_trigger
+    )

@@ -435,6 +435,11 @@ CURRENT_VEHICLE_ROSTER_SQL = "SELECT vehicle_id, company_id, registration_num, z
 DEVICE_VEHICLE_PAIRS_SQL = "SELECT deviceid, vehicleid FROM device_vehicle_map"
 REGISTERED_DEVICES_SQL = "SELECT id, uniqueid, name, model, disabled FROM devices"
 
+# Every date present in the feed, clock-fault dates included: what a stream covers.
+ALL_DATES_PERIOD = "SELECT min(CAST(eventtime AS DATE)) AS first_day, max(CAST(eventtime AS DATE)) AS last_day FROM tc_events"
+STREAMED_EVENT_LOG_SQL = with_period(ALL_DATES_PERIOD) + "SELECT * FROM log"
+STREAMED_HARSH_DRIVING_SQL = with_period(ALL_DATES_PERIOD) + "SELECT * FROM harsh"
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "report_windows": REPORT_WINDOWS_SQL,
@@ -483,4 +488,6 @@ REFERENCE_SQL = {
     "refresh_company_vehicle_new": CURRENT_VEHICLE_ROSTER_SQL,
     "refresh_device_vehicle_map": DEVICE_VEHICLE_PAIRS_SQL,
     "refresh_devices": REGISTERED_DEVICES_SQL,
+    "streaming_ingest_events": STREAMED_EVENT_LOG_SQL,
+    "streaming_eco_driving": STREAMED_HARSH_DRIVING_SQL,
 }
