@@ -29,7 +29,10 @@ from uptrack.operators.events import ALARM, OFFLINE, ONLINE, POWER_CUT, status_e
 from uptrack.operators.fleet import with_days
 from uptrack.operators.periods import ReportPeriod
 
-_DAY_ORDER = Window.partitionBy("deviceid", "day").orderBy("servertime", "id")
+
+def _day_order():
+    """Status events of one device and calendar day, in time order (ties: id)."""
+    return Window.partitionBy("deviceid", "day").orderBy("servertime", "id")
 
 
 def status_transitions(log: DataFrame) -> DataFrame:
@@ -39,20 +42,21 @@ def status_transitions(log: DataFrame) -> DataFrame:
     sort next to each other in the (device, day) window, so they are dropped there, inside
     the same shuffle and sort, instead of by a separate shuffle on the event id.
     """
+    order = _day_order()
     ordered = status_events(log)
-    status = ordered.withColumn("_prev_id", F.lag("id").over(_DAY_ORDER)).where(
+    status = ordered.withColumn("_prev_id", F.lag("id").over(order)).where(
         F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("id"))
     )
     return status.select(
         "id",
         "deviceid",
         "day",
-        F.row_number().over(_DAY_ORDER).cast("long").alias("seq"),
+        F.row_number().over(order).cast("long").alias("seq"),
         "type",
         "servertime",
-        F.lag("type").over(_DAY_ORDER).alias("prev_type"),
-        F.lag("servertime").over(_DAY_ORDER).alias("prev_servertime"),
-        F.lead("id").over(_DAY_ORDER).isNull().alias("is_last"),
+        F.lag("type").over(order).alias("prev_type"),
+        F.lag("servertime").over(order).alias("prev_servertime"),
+        F.lead("id").over(order).isNull().alias("is_last"),
     )
 
 

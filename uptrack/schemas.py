@@ -52,4 +52,5 @@ def struct(ddl: str) -> StructType:
 
 
 def columns(ddl: str) -> list[str]:
-    return [field.name for field in struct(ddl).fields]
+    """Column names of a flat DDL string (no session needed)."""
+    return [part.split()[0] for part in ddl.split(",")]
