@@ -29,7 +29,7 @@ from uptrack.sources.sinks import (
     overwrite_days,
     read_stored,
 )
-from uptrack.sources.tables import Sources
+from uptrack.sources.tables import Sources, as_sources
 
 QUARANTINE = "id BIGINT, deviceid BIGINT, servertime TIMESTAMP_NTZ, attributes STRING, reason STRING"
 
@@ -134,7 +134,7 @@ def daily_run(spark: SparkSession, location: str, warehouse: str, run_date=None)
     """
     run_day = as_date(run_date) if run_date is not None else date.today()
     day = run_day - timedelta(days=1)
-    sources = Sources(spark, location)
+    sources = as_sources(spark, location)
     period = report_period(sources.settings, day, day)  # fails here, before any write
     wh = Warehouse(spark, warehouse)
 
@@ -160,7 +160,7 @@ def backfill_days(
 ) -> DataFrame:
     """Fill every day of the range missing from the offline analysis in one run, then
     extend both reports once. Returns the analysis rows added (none on a repeat call)."""
-    sources = Sources(spark, location)
+    sources = as_sources(spark, location)
     period = report_period(sources.settings, first_day, last_day)
     wh = Warehouse(spark, warehouse)
     load_event_log(sources, period, wh)
@@ -183,7 +183,7 @@ def resume_after_stop(
 ) -> DataFrame:
     """Finish an offline analysis that stopped part-way: compute and append only the
     active company-days the stored table lacks. Returns the rows added."""
-    sources = Sources(spark, location)
+    sources = as_sources(spark, location)
     period = report_period(sources.settings, first_day, last_day)
     log_first = as_date(log_first_day) if log_first_day is not None else period.first_day
     wh = Warehouse(spark, warehouse)
@@ -201,7 +201,7 @@ def repair_late_day(spark: SparkSession, location: str, warehouse: str, day) ->
     analysis. Other days are not touched. Returns the rebuilt log rows of the day.
     """
     d = as_date(day)
-    sources = Sources(spark, location)
+    sources = as_sources(spark, location)
     period = report_period(sources.settings, d, d)
     wh = Warehouse(spark, warehouse)
 

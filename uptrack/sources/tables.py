@@ -55,6 +55,13 @@ class Sources:
     def __post_init__(self) -> None:
         configure(self.spark)
 
+    def with_table(self, name: str, df: DataFrame) -> "Sources":
+        """A copy of these sources that reads ``df`` in place of the stored ``name`` table."""
+        other = Sources(self.spark, self.location)
+        other._cache.update(self._cache)
+        other._cache[name] = validate_schema(df, SOURCE_SCHEMAS[name], name)
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.location, name)
@@ -93,6 +100,11 @@ class Sources:
         return self.table("report_settings")
 
 
+def as_sources(spark: SparkSession, sources) -> Sources:
+    """``sources`` given as a location string or as a ``Sources`` object."""
+    return sources if isinstance(sources, Sources) else Sources(spark, sources)
+
+
 def source_scan(spark: SparkSession, location: str, start, end) -> DataFrame:
     """Stored tracker events with ``start <= eventtime <= end``, rows exactly as stored.
 
