@@ -10,16 +10,19 @@ and ``prior``, the device's last status before the window opened:
 
 ``offline_duration`` is their sum. In U, U, O only the second U opens a gap.
 
-Plan shape: status events are shuffled once by (device, day) for the ordered window and
-reduced to one row per device-day. The prior status is found without ever grouping a
-device's whole history: each status event is assigned to the first report day whose
-window opens after it, reduced to one row per (device, day) with partial aggregation, and
-a running maximum then walks a device's *days* (never its events). A device that sends a
-third of all events therefore costs no more in the day-level steps than any other.
+Plan shape: status events are read once and shuffled once, by (device, day), for the
+ordered window, and reduced there to one row of facts per device-day. Everything else is
+derived from those facts: the day's terms, and the prior status. For the prior, each day
+contributes its last status before the window start (to its own day) and its last status
+after it (to the next day); a running maximum then walks a device's *days*, never its
+events, so a device that sends a third of all events costs no more in the day-level steps
+than any other, and no step ever groups a device's whole history.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,16 +67,22 @@ def _first(flag: Column, value: Column) -> Column:
     return F.max(F.when(flag, value))
 
 
-def day_facts(transitions: DataFrame) -> DataFrame:
+def day_facts(transitions: DataFrame, start_micros: int = 0) -> DataFrame:
     """One row per device-day with status events: its first and last status, the count of
-    status events and the sum of its U-then-O gaps.
+    status events, the sum of its U-then-O gaps, and (as structs of servertime, id, type)
+    its last status overall and its last status before ``start_micros`` after midnight.
 
-    The aggregate is keyed like the window before it, so Spark adds no second shuffle.
+    The aggregate is keyed like the window before it and its input is already sorted by
+    those keys, so Spark adds no second shuffle and no second sort.
     """
     first = F.col("seq") == 1
     last = F.col("is_last")
     closed = (F.col("type") == ONLINE) & (F.col("prev_type") == OFFLINE)
+    event = F.struct("servertime", "id", "type")
+    early = micros_of_day(F.col("servertime")) < start_micros
     return transitions.groupBy("deviceid", "day").agg(
+        F.max(F.when(last, event)).alias("last_event"),
+        F.max(F.when(early, event)).alias("last_before_start"),
         _first(first, F.col("type")).alias("first_type"),
         _first(first, F.col("servertime")).alias("first_time"),
         _first(first, F.col("id")).alias("first_id"),
@@ -116,42 +125,50 @@ def offline_intervals(transitions: DataFrame) -> DataFrame:
     )
 
 
-def prior_status(log: DataFrame, device_days: DataFrame, period: ReportPeriod) -> DataFrame:
-    """For each (deviceid, day) of ``device_days``: the latest status event strictly before
-    the day's window start (ties on time: highest id), with unlimited lookback in ``log``.
+def timeline(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Per distinct roster device and report day: the day's window, its status facts (NULL
+    when it has none) and ``prior``, the latest status before the window start as a struct
+    of (servertime, id, type), with unlimited lookback over the days ``log`` covers.
 
-    Returns deviceid, day, last_status, last_status_time, last_status_id.
+    Status events are read and shuffled once. A day's events before its window start are
+    prior to that day; its last event at or after the start is prior to every later day.
+    Each device gets one row per report day plus a lookback slot, the day before the
+    period, into which all earlier days fall; one left join brings in the facts, and two
+    running maxima over the device's rows (ordered by slot) give the prior. The window is
+    over device-days, never over a device's events.
     """
-    status = log.where(F.col("type").isin(ONLINE, OFFLINE))
-    start_micros = period._micros(period.start_time)
-    event_day = F.to_date("servertime")
-    # First report day whose window opens strictly after the event.
-    opens_after = F.when(micros_of_day(F.col("servertime")) < start_micros, event_day).otherwise(
-        F.date_add(event_day, 1)
-    )
-    # Everything before the period collapses into its first day.
-    bucket = F.greatest(opens_after, F.lit(period.first_day))
-    latest = F.max(F.struct("servertime", "id", "type"))
-    per_day = (
-        status.where(bucket <= F.lit(period.last_day))
-        .groupBy("deviceid", bucket.alias("day"))
-        .agg(latest.alias("latest"))
+    start = period.start_micros
+    lookback = period.first_day - timedelta(days=1)
+    facts = (
+        day_facts(status_transitions(log), start)
+        .where(F.col("day") <= F.lit(period.last_day))
+        .withColumn("slot", F.greatest(F.col("day"), F.lit(lookback)))
     )
-    running = Window.partitionBy("deviceid").orderBy("day").rowsBetween(
+    slots = F.explode(F.sequence(F.lit(lookback), F.lit(period.last_day)))
+    spine = roster.select("deviceid").distinct().select("deviceid", slots.alias("slot"))
+    rows = spine.join(facts, ["deviceid", "slot"], "left")
+    to_later = F.when(micros_of_day(F.col("last_event.servertime")) >= start, F.col("last_event"))
+    earlier = Window.partitionBy("deviceid").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("deviceid").orderBy("slot").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    carried = (
-        device_days.select("deviceid", "day")
-        .join(per_day, ["deviceid", "day"], "left")
-        .select("deviceid", "day", F.max("latest").over(running).alias("prior"))
+    prior = F.greatest(F.max(to_later).over(earlier), F.max("last_before_start").over(so_far))
+    return (
+        rows.withColumn("prior", prior)
+        .where(F.col("slot") >= F.lit(period.first_day))
+        .withColumn("day", F.col("slot"))
+        .drop("slot")
+        .withColumn("start_date", period.window_of(F.col("day"), "start"))
+        .withColumn("end_date", period.window_of(F.col("day"), "end"))
     )
-    return carried.select(
-        "deviceid",
-        "day",
+
+
+def _prior_columns() -> list:
+    return [
         F.col("prior.type").alias("last_status"),
         F.col("prior.servertime").alias("last_status_time"),
         F.col("prior.id").alias("last_status_id"),
-    )
+    ]
 
 
 def power_cut_counts(log: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -179,14 +196,8 @@ def offline_terms(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> Da
 
     ``log`` must cover the period (it may start earlier, for more lookback).
     """
-    device_days = roster_device_days(roster, period)
-    in_period = log.where(F.col("log_date").between(F.lit(period.first_day), F.lit(period.last_day)))
-    facts = day_facts(status_transitions(in_period))
-    prior = prior_status(log, device_days, period)
-    joined = device_days.join(facts, ["deviceid", "day"], "left").join(
-        prior, ["deviceid", "day"], "left"
-    )
-    prior_u = F.col("last_status") == OFFLINE
+    rows = timeline(log, roster, period)
+    prior_u = F.col("prior.type") == OFFLINE
     head = F.when(
         (F.col("first_type") == ONLINE) & prior_u, secs(F.col("start_date"), F.col("first_time"))
     ).otherwise(0)
@@ -194,7 +205,7 @@ def offline_terms(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> Da
         F.col("last_type") == OFFLINE, secs(F.col("last_time"), F.col("end_date"))
     ).otherwise(0)
     silent = F.when(F.col("n_status").isNull() & prior_u, F.lit(SECONDS_PER_DAY)).otherwise(0)
-    terms = joined.select(
+    terms = rows.select(
         "deviceid",
         "day",
         "start_date",
@@ -248,8 +259,8 @@ def visibility_loss_analysis(log: DataFrame, roster: DataFrame, period: ReportPe
 
 
 def last_status_before(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
-    device_days = roster_device_days(roster, period)
-    return prior_status(log, device_days, period)
+    """The last status before each report day's window, per roster device."""
+    return timeline(log, roster, period).select("deviceid", "day", *_prior_columns())
 
 
 def device_current_status(events: DataFrame, as_of) -> DataFrame:

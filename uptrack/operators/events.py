@@ -29,7 +29,9 @@ def enrich_events(events: DataFrame, positions: DataFrame) -> DataFrame:
     shuffle partition, and most status events carry none. The located half is shuffled by
     positionid for the join and its de-duplication on (positionid, id) reuses that
     partitioning, since copies of an event are equal in every column; so each event row
-    crosses the network once.
+    crosses the network once. Because copies are equal in every column, ``distinct``
+    removes them with a hash aggregate (``dropDuplicates`` on the id would carry the other
+    columns through ``first`` and force a sort of every event).
     """
     fixes = positions.select(
         F.col("id").alias("_position_id"),
@@ -41,11 +43,11 @@ def enrich_events(events: DataFrame, positions: DataFrame) -> DataFrame:
         events.where(F.col("positionid").isNotNull())
         .join(fixes, F.col("positionid") == F.col("_position_id"), "left")
         .drop("_position_id")
-        .dropDuplicates(["positionid", "id"])
+        .distinct()
     )
     unlocated = (
         events.where(F.col("positionid").isNull())
-        .dropDuplicates(["id"])
+        .distinct()
         .select(
             "*",
             F.lit(None).cast("double").alias("event_latitude"),

@@ -57,10 +57,20 @@ class ReportPeriod:
             )
         )
 
-    def _micros(self, clock: str) -> int:
+    @staticmethod
+    def clock_micros(clock: str) -> int:
+        """Microseconds after midnight of an ``HH:mm:ss`` clock time."""
         h, m, s = (int(p) for p in clock.split(":"))
         return ((h * 60 + m) * 60 + s) * 1_000_000
 
+    @property
+    def start_micros(self) -> int:
+        return self.clock_micros(self.start_time)
+
+    @property
+    def end_micros(self) -> int:
+        return self.clock_micros(self.end_time)
+
     def first_start(self) -> Column:
         return at_time(F.lit(self.first_day), self.start_time)
 
@@ -77,7 +87,7 @@ class ReportPeriod:
         return (
             (ts >= self.first_start())
             & (ts <= self.last_end())
-            & tod.between(self._micros(self.start_time), self._micros(self.end_time))
+            & tod.between(self.start_micros, self.end_micros)
         )
 
     def window_of(self, day: Column, which: str) -> Column:

@@ -40,8 +40,8 @@ def dangling_position_refs(events: DataFrame, positions: DataFrame) -> DataFrame
     return (
         events.where(F.col("positionid").isNotNull())
         .join(positions.select(F.col("id").alias("positionid")), "positionid", "left_anti")
-        .dropDuplicates(["id"])
         .select("id", "deviceid", "type", "eventtime", "positionid")
+        .distinct()
     )
 
 

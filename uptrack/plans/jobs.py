@@ -110,7 +110,7 @@ def alarm_events(spark, location, first_day=None, last_day=None, kinds=None) ->
 
 def malformed_alarm_attributes(spark, location, first_day=None, last_day=None) -> DataFrame:
     log = context(spark, location, first_day, last_day).status_log()
-    return events.malformed_alarms(log).dropDuplicates(["id"])
+    return events.malformed_alarms(log).distinct()
 
 
 # ---- fleet ----------------------------------------------------------------------------
@@ -259,7 +259,7 @@ def harsh_driving_vehicle_weekly(spark, location, first_day=None, last_day=None)
 
 def alarm_kind_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
     log = context(spark, location, first_day, last_day).status_log()
-    alarms = events.alarm_events(log, with_location=False).dropDuplicates(["id"])
+    alarms = events.alarm_events(log, with_location=False).distinct()
     return reports.alarm_kind_daily_counts(alarms)
 
 
