@@ -244,3 +244,22 @@ def test_zone_is_cut_to_100_characters(spark):
         spark.createDataFrame([(10, "a", "truck"), (10, "a", "Truck"), (10, "a", None)], SOURCE_SCHEMAS["vehicle_zones"]),
     ).collect()
     assert len(dims) == 1 and dims[0].zone == "z" * 100 and dims[0].vehicle_type == "Truck"
+
+
+def test_registration_rank_matches_brute_force_across_partitions(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up registrations with repeats, case and space variants, non-ASCII text and NULLs.
+    pool = [None, "", " A1", "A1", "a1", "Ä9", "B 2", "zz"] + [f"R{rng.randint(0, 400):03d}" for _ in range(300)]
+    values = [rng.choice(pool) for _ in range(1500)]
+    rows = spark.createDataFrame([(v,) for v in values], "registration_num STRING")
+    got = {r.registration_num: (r.report_rows, r.cnt) for r in reports.registration_ranks(rows, partitions=7).collect()}
+
+    def key(v):
+        return (0, "") if v is None else (1, v)
+
+    expected = {}
+    for v in set(values):
+        expected[v] = (values.count(v), 1 + sum(1 for w in values if key(w) < key(v)))
+    assert got == expected

@@ -10,7 +10,7 @@ from uptrack.functions.percent import visibility, visibility_loss
 from uptrack.functions.timecalc import SECONDS_PER_DAY
 from uptrack.functions.attributes import alarm_kind
 from uptrack.operators.events import ALARM, HARSH_KINDS, POWER_CUT
-from uptrack.sources.sinks import incremental_rows, latest_date
+from uptrack.sources.sinks import incremental_rows, latest_date, materialize
 
 REPORT_COLUMNS = [
     "cnt", "report_date", "registration_num", "zone", "sub_zone", "vehicle_type", "visibility",
@@ -39,21 +39,38 @@ def report_pairs(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
     return analysis.drop("zone").join(dimensions, ["deviceid", "company_id"])
 
 
-def registration_ranks(rows: DataFrame) -> DataFrame:
+def registration_ranks(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """cnt of each registration_num: 1 + rows whose registration sorts strictly before it,
     NULL first, code-point order; equal values share a rank and leave gaps.
 
-    Rows are first reduced to one count per registration (partial aggregation), so the
-    ordered running sum sees distinct registrations only, never report rows.
+    A distributed prefix count, so no single task sees every registration:
+
+    1. rows are reduced to one count per registration (partial aggregation);
+    2. the registrations are range-partitioned in rank order (equal values always land in
+       the same partition) and checkpointed with their partition id, so the ids cannot
+       change if a stage is recomputed;
+    3. each partition ranks its own registrations with a running sum, and adds the row
+       total of all earlier partitions, taken from a table with one row per partition.
     """
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col("registration_num").asc_nulls_first()
     per_key = rows.groupBy("registration_num").agg(F.count(F.lit(1)).alias("report_rows"))
-    before = Window.orderBy(F.col("registration_num").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    ranged = materialize(
+        per_key.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    )
+    # One row per range partition: bounded by the partition count, so broadcast is safe.
+    totals = ranged.groupBy("_part").agg(F.sum("report_rows").alias("_part_rows"))
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", F.coalesce(F.sum("_part_rows").over(earlier_parts), F.lit(0)).alias("_offset")
     )
-    return per_key.select(
+    earlier_keys = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum("report_rows").over(earlier_keys), F.lit(0))
+    return ranged.join(F.broadcast(offsets), "_part").select(
         "registration_num",
         "report_rows",
-        (F.coalesce(F.sum("report_rows").over(before), F.lit(0)) + 1).cast("long").alias("cnt"),
+        (F.col("_offset") + local + 1).cast("long").alias("cnt"),
     )
 
 
@@ -76,7 +93,8 @@ def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame) -> DataFr
     ``cnt`` and ``count`` are computed over every row passed in; the date filter must be
     applied after them, never before.
     """
-    pairs = report_pairs(analysis, dimensions)
+    # Computed once and cut from its lineage: ranks, outage counts and rows all read it.
+    pairs = materialize(report_pairs(analysis, dimensions))
     ranks = registration_ranks(pairs).select(F.col("registration_num").alias("_reg"), "cnt")
     outages = repeat_outage_counts(pairs).select("deviceid", "count")
     o = F.col("offline_duration")
