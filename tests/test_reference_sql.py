@@ -57,6 +57,7 @@ JOBS = {
     "refresh_devices": jobs.refresh_devices,
     "streaming_ingest_events": jobs.streaming_event_log,
     "streaming_eco_driving": jobs.streaming_harsh_driving,
+    "vehicle_utilization_report": jobs.vehicle_utilization,
 }
 
 # The measure and its parts are also checked on the larger and the deliberately dirty copy.

@@ -21,6 +21,7 @@ than any other, and no step ever groups a device's whole history.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,12 +34,29 @@ from uptrack.operators.fleet import with_days
 from uptrack.operators.periods import ReportPeriod
 
 
+@dataclass(frozen=True)
+class TwoState:
+    """A two-state signal: events of type ``opens`` start the measured state and events of
+    type ``closes`` end it; other event types never change the state."""
+
+    opens: str
+    closes: str
+
+    @property
+    def types(self) -> tuple[str, str]:
+        return (self.opens, self.closes)
+
+
+# Offline spells: a lost connection opens one, the device coming back online closes it.
+OFFLINE_SPELL = TwoState(opens=OFFLINE, closes=ONLINE)
+
+
 def _day_order():
     """Status events of one device and calendar day, in time order (ties: id)."""
     return Window.partitionBy("deviceid", "day").orderBy("servertime", "id")
 
 
-def status_transitions(log: DataFrame) -> DataFrame:
+def status_transitions(log: DataFrame, state: TwoState = OFFLINE_SPELL) -> DataFrame:
     """Status events numbered per device and calendar day, with the previous status.
 
     ``log`` may still hold re-delivered copies of an event (equal in every column): they
@@ -46,7 +64,7 @@ def status_transitions(log: DataFrame) -> DataFrame:
     the same shuffle and sort, instead of by a separate shuffle on the event id.
     """
     order = _day_order()
-    ordered = status_events(log)
+    ordered = status_events(log, state.types)
     status = ordered.withColumn("_prev_id", F.lag("id").over(order)).where(
         F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("id"))
     )
@@ -67,7 +85,7 @@ def _first(flag: Column, value: Column) -> Column:
     return F.max(F.when(flag, value))
 
 
-def day_facts(transitions: DataFrame, start_micros: int = 0) -> DataFrame:
+def day_facts(transitions: DataFrame, start_micros: int = 0, state: TwoState = OFFLINE_SPELL) -> DataFrame:
     """One row per device-day with status events: its first and last status, the count of
     status events, the sum of its U-then-O gaps, and (as structs of servertime, id, type)
     its last status overall and its last status before ``start_micros`` after midnight.
@@ -77,7 +95,7 @@ def day_facts(transitions: DataFrame, start_micros: int = 0) -> DataFrame:
     """
     first = F.col("seq") == 1
     last = F.col("is_last")
-    closed = (F.col("type") == ONLINE) & (F.col("prev_type") == OFFLINE)
+    closed = (F.col("type") == state.closes) & (F.col("prev_type") == state.opens)
     event = F.struct("servertime", "id", "type")
     early = micros_of_day(F.col("servertime")) < start_micros
     return transitions.groupBy("deviceid", "day").agg(
@@ -125,7 +143,9 @@ def offline_intervals(transitions: DataFrame) -> DataFrame:
     )
 
 
-def timeline(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
+def timeline(
+    log: DataFrame, roster: DataFrame, period: ReportPeriod, state: TwoState = OFFLINE_SPELL
+) -> DataFrame:
     """Per distinct roster device and report day: the day's window, its status facts (NULL
     when it has none) and ``prior``, the latest status before the window start as a struct
     of (servertime, id, type), with unlimited lookback over the days ``log`` covers.
@@ -140,7 +160,7 @@ def timeline(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFra
     start = period.start_micros
     lookback = period.first_day - timedelta(days=1)
     facts = (
-        day_facts(status_transitions(log), start)
+        day_facts(status_transitions(log, state), start, state)
         .where(F.col("day") <= F.lit(period.last_day))
         .withColumn("slot", F.greatest(F.col("day"), F.lit(lookback)))
     )
@@ -191,18 +211,21 @@ def roster_device_days(roster: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
-def offline_terms(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
-    """The four offline terms per roster device and report day, and their sum.
+def offline_terms(
+    log: DataFrame, roster: DataFrame, period: ReportPeriod, state: TwoState = OFFLINE_SPELL
+) -> DataFrame:
+    """The four terms of the seconds spent in the measured state (by default: offline) per
+    roster device and report day, and their sum.
 
     ``log`` must cover the period (it may start earlier, for more lookback).
     """
-    rows = timeline(log, roster, period)
-    prior_u = F.col("prior.type") == OFFLINE
+    rows = timeline(log, roster, period, state)
+    prior_u = F.col("prior.type") == state.opens
     head = F.when(
-        (F.col("first_type") == ONLINE) & prior_u, secs(F.col("start_date"), F.col("first_time"))
+        (F.col("first_type") == state.closes) & prior_u, secs(F.col("start_date"), F.col("first_time"))
     ).otherwise(0)
     tail = F.when(
-        F.col("last_type") == OFFLINE, secs(F.col("last_time"), F.col("end_date"))
+        F.col("last_type") == state.opens, secs(F.col("last_time"), F.col("end_date"))
     ).otherwise(0)
     silent = F.when(F.col("n_status").isNull() & prior_u, F.lit(SECONDS_PER_DAY)).otherwise(0)
     terms = rows.select(

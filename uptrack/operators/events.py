@@ -98,9 +98,10 @@ def windowed_events(events: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
-def status_events(log: DataFrame) -> DataFrame:
-    """Online and offline events with their calendar day; other types never change state."""
-    return log.where(F.col("type").isin(*STATUS_TYPES)).select(
+def status_events(log: DataFrame, types: Iterable[str] = STATUS_TYPES) -> DataFrame:
+    """Events of the state-changing ``types`` (default online and offline) with their
+    calendar day; other types never change state."""
+    return log.where(F.col("type").isin(*list(types))).select(
         "id", "deviceid", "type", "servertime", F.to_date("servertime").alias("day")
     )
 

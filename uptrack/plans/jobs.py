@@ -376,3 +376,11 @@ def streaming_harsh_driving(spark, location, warehouse=None, max_files_per_trigg
     return run_harsh_driving_stream(
         spark, location, _warehouse(spark, warehouse), max_files_per_trigger=max_files_per_trigger
     )
+
+
+def vehicle_utilization(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Daily engine-on seconds, utilization and trips of every vehicle with a tracker."""
+    from uptrack.operators.utilization import vehicle_utilization as utilization
+
+    ctx = context(spark, location, first_day, last_day)
+    return utilization(ctx.status_log(), ctx.dimensions(), ctx.period)

@@ -440,6 +440,34 @@ ALL_DATES_PERIOD = "SELECT min(CAST(eventtime AS DATE)) AS first_day, max(CAST(e
 STREAMED_EVENT_LOG_SQL = with_period(ALL_DATES_PERIOD) + "SELECT * FROM log"
 STREAMED_HARSH_DRIVING_SQL = with_period(ALL_DATES_PERIOD) + "SELECT * FROM harsh"
 
+# Engine-on time: the same spell rules with ignitionOn opening and ignitionOff closing the
+# state, measured for every device fitted in a vehicle.
+IGNITION_CTES = (
+    BASE_CTES.replace("'deviceUnknown'", "'ignitionOn'")
+    .replace("'deviceOnline'", "'ignitionOff'")
+    .replace(
+        "(SELECT DISTINCT deviceid FROM roster) r CROSS JOIN win w",
+        "(SELECT DISTINCT m.deviceid FROM device_vehicle_map m"
+        " JOIN company_vehicles_new v ON v.vehicle_id = m.vehicleid"
+        " WHERE m.deviceid IN (SELECT id FROM devices)) r CROSS JOIN win w",
+    )
+)
+VEHICLE_UTILIZATION_SQL = IGNITION_CTES + """
+, trips AS (
+    SELECT l.deviceid, w.day, count(DISTINCT l.id) AS trips
+    FROM log l JOIN win w ON l.servertime BETWEEN w.start_date AND w.end_date
+    WHERE l.type = 'ignitionOn'
+    GROUP BY l.deviceid, w.day
+)
+SELECT d.vehicle_id, d.company_id, d.registration_num, t.day,
+       t.head_gap + t.mid_gaps + t.tail_gap + t.silent_day AS engine_on_seconds,
+       ((t.head_gap + t.mid_gaps + t.tail_gap + t.silent_day) * 100000 // 86400) / 1000.0 AS utilization,
+       CAST(coalesce(r.trips, 0) AS BIGINT) AS trips
+FROM terms t
+JOIN dims d ON d.deviceid = t.deviceid
+LEFT JOIN trips r ON r.deviceid = t.deviceid AND r.day = t.day
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "report_windows": REPORT_WINDOWS_SQL,
@@ -490,4 +518,5 @@ REFERENCE_SQL = {
     "refresh_devices": REGISTERED_DEVICES_SQL,
     "streaming_ingest_events": STREAMED_EVENT_LOG_SQL,
     "streaming_eco_driving": STREAMED_HARSH_DRIVING_SQL,
+    "vehicle_utilization_report": VEHICLE_UTILIZATION_SQL,
 }
