@@ -131,27 +131,31 @@ def jdbc_events(
     *,
     table: str = "tc_events",
     num_partitions: int = 64,
+    column_sql: str = "eventtime",
     properties: dict | None = None,
 ) -> DataFrame:
     """The same window scan against the operational database over JDBC.
 
-    Reads are split on ``eventtime`` between the window bounds into ``num_partitions``
-    parallel range queries; the window itself is pushed down as a WHERE clause and the
-    declared schema is checked on the result.
+    The window is cut into ``num_partitions`` equal time slices, each read by its own task
+    with its own WHERE clause on ``column_sql`` (the event-time column as the database
+    spells it), so the filter runs in the database and the read is parallel. Timestamps
+    are read as zoneless values and the declared schema is checked on the result.
     """
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("partitionColumn", "eventtime")
-        .option("lowerBound", str(start))
-        .option("upperBound", str(end))
-        .option("numPartitions", str(num_partitions))
-        .option("preferTimestampNTZ", "true")
-    )
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    df = reader.load()
+    lo, hi = _as_datetime(start), _as_datetime(end)
+    step = (hi - lo) / max(num_partitions, 1)
+    bounds = [lo + step * i for i in range(num_partitions)] + [hi]
+    predicates = [
+        f"{column_sql} >= '{a.isoformat(sep=' ')}' AND {column_sql} "
+        + ("<=" if i == num_partitions - 1 else "<")
+        + f" '{b.isoformat(sep=' ')}'"
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+    ]
+    options = {"preferTimestampNTZ": "true", **(properties or {})}
+    df = spark.read.jdbc(url, table, predicates=predicates, properties=options)
     df = df.toDF(*[c.lower() for c in df.columns])
     df = validate_schema(df, SOURCE_SCHEMAS["tc_events"], table)
     return df.where((F.col("eventtime") >= _ntz(start)) & (F.col("eventtime") <= _ntz(end)))
+
+
+def _as_datetime(value) -> datetime:
+    return value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
