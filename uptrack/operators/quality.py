@@ -70,15 +70,17 @@ def unregistered_event_devices(
 
 
 def map_conflicts(device_map: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Devices with two or more map rows: repeats, several vehicles, unknown vehicles."""
+    """Devices with two or more map rows: repeats, several vehicles, unknown vehicles.
+
+    Aggregated per (device, vehicle) first, then per device, so only the company count
+    remains a distinct count and Spark needs no Expand."""
     known = vehicles.select(F.col("vehicle_id").alias("vehicleid"), "company_id")
-    rows = device_map.join(known, "vehicleid", "left")
+    per_pair = device_map.groupBy("deviceid", "vehicleid").agg(F.count(F.lit(1)).alias("rows"))
+    rows = per_pair.join(known, "vehicleid", "left")
     return rows.groupBy("deviceid").agg(
-        F.count(F.lit(1)).alias("map_rows"),
-        F.count_distinct("vehicleid").alias("vehicles"),
-        F.count_distinct(F.when(F.col("company_id").isNotNull(), F.col("vehicleid"))).alias(
-            "known_vehicles"
-        ),
+        F.sum("rows").cast("long").alias("map_rows"),
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count("company_id").alias("known_vehicles"),
         F.count_distinct("company_id").alias("companies"),
     ).where(F.col("map_rows") >= 2).select(
         "deviceid",

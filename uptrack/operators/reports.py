@@ -149,18 +149,29 @@ def missed_late_alarms(harsh_rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def company_daily_visibility(analysis: DataFrame) -> DataFrame:
     """Per company and day: measured rows and devices, offline time, mean visibility,
-    devices with a full outage and devices with a power cut."""
-    rows = analysis.withColumn("visibility", visibility(F.col("offline_duration")))
-    full = F.col("offline_duration") == SECONDS_PER_DAY
-    return rows.groupBy("company_id", F.to_date("report_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("device_rows"),
-        F.count_distinct("deviceid").alias("devices"),
-        F.sum("offline_duration").cast("long").alias("offline_seconds"),
-        F.avg("visibility").alias("mean_visibility"),
-        F.count_distinct(F.when(full, F.col("deviceid"))).alias("full_outage_devices"),
-        F.count_distinct(F.when(F.col("power_cut") == 1, F.col("deviceid"))).alias(
-            "power_cut_devices"
-        ),
+    devices with a full outage and devices with a power cut.
+
+    Two aggregation levels instead of several distinct counts: first one row per
+    (company, day, device) with its flags, then plain sums; Spark needs no Expand and both
+    levels aggregate partially before their shuffle.
+    """
+    full = (F.col("offline_duration") == SECONDS_PER_DAY).cast("int")
+    per_device = analysis.groupBy(
+        "company_id", F.to_date("report_date").alias("day"), "deviceid"
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("offline_duration").alias("offline"),
+        F.sum(visibility(F.col("offline_duration"))).alias("visibility_sum"),
+        F.max(full).alias("full"),
+        F.max("power_cut").alias("cut"),
+    )
+    return per_device.groupBy("company_id", "day").agg(
+        F.sum("rows").cast("long").alias("device_rows"),
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("offline").cast("long").alias("offline_seconds"),
+        (F.sum("visibility_sum") / F.sum("rows")).alias("mean_visibility"),
+        F.sum("full").cast("long").alias("full_outage_devices"),
+        F.sum("cut").cast("long").alias("power_cut_devices"),
     )
 
 
@@ -195,18 +206,25 @@ def sunday_visibility_split(report_rows: DataFrame) -> DataFrame:
 
 def vehicle_uptime_summary(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Per vehicle over the period: days reported, offline time, mean visibility,
-    full-outage days and power-cut days."""
+    full-outage days and power-cut days (two aggregation levels: vehicle-day, then vehicle)."""
     pairs = report_pairs(analysis, dimensions)
-    day = F.to_date("report_date")
+    full = (F.col("offline_duration") == SECONDS_PER_DAY).cast("int")
     # A vehicle has one company and registration, so grouping by them adds no rows.
-    return pairs.groupBy("vehicle_id", "company_id", "registration_num").agg(
-        F.count_distinct(day).alias("report_days"),
-        F.sum("offline_duration").cast("long").alias("offline_seconds"),
-        F.avg(visibility(F.col("offline_duration"))).alias("mean_visibility"),
-        F.count_distinct(F.when(F.col("offline_duration") == SECONDS_PER_DAY, day)).alias(
-            "full_outage_days"
-        ),
-        F.count_distinct(F.when(F.col("power_cut") == 1, day)).alias("power_cut_days"),
+    per_day = pairs.groupBy(
+        "vehicle_id", "company_id", "registration_num", F.to_date("report_date").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("offline_duration").alias("offline"),
+        F.sum(visibility(F.col("offline_duration"))).alias("visibility_sum"),
+        F.max(full).alias("full"),
+        F.max("power_cut").alias("cut"),
+    )
+    return per_day.groupBy("vehicle_id", "company_id", "registration_num").agg(
+        F.count(F.lit(1)).alias("report_days"),
+        F.sum("offline").cast("long").alias("offline_seconds"),
+        (F.sum("visibility_sum") / F.sum("rows")).alias("mean_visibility"),
+        F.sum("full").cast("long").alias("full_outage_days"),
+        F.sum("cut").cast("long").alias("power_cut_days"),
     )
 
 
@@ -261,18 +279,19 @@ def event_type_daily_counts(log: DataFrame) -> DataFrame:
 
 
 def fleet_roster_summary(roster: DataFrame, log: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per company and zone of the roster: devices, devices silent in the log, disabled ones."""
-    reporting = log.select("deviceid").distinct().withColumn("_heard", F.lit(True))
+    """Per company and zone of the roster: devices, devices silent in the log, disabled ones.
+
+    Roster rows are distinct (company, zone, device) and each flag table has one row per
+    device, so plain counts and sums are exact."""
+    reporting = log.select("deviceid").distinct().withColumn("_heard", F.lit(1))
     disabled = devices.where(F.col("disabled")).select(
         F.col("id").alias("deviceid")
-    ).distinct().withColumn("_disabled", F.lit(True))
+    ).distinct().withColumn("_disabled", F.lit(1))
     flagged = roster.join(reporting, "deviceid", "left").join(disabled, "deviceid", "left")
     return flagged.groupBy("company_id", "zone").agg(
-        F.count_distinct("deviceid").alias("roster_devices"),
-        F.count_distinct(F.when(F.col("_heard").isNull(), F.col("deviceid"))).alias(
-            "silent_devices"
-        ),
-        F.count_distinct(F.when(F.col("_disabled"), F.col("deviceid"))).alias("disabled_devices"),
+        F.count(F.lit(1)).alias("roster_devices"),
+        F.sum(F.when(F.col("_heard").isNull(), 1).otherwise(0)).cast("long").alias("silent_devices"),
+        F.sum(F.coalesce(F.col("_disabled"), F.lit(0))).cast("long").alias("disabled_devices"),
     )
 
 
