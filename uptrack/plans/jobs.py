@@ -384,3 +384,13 @@ def vehicle_utilization(spark, location, first_day=None, last_day=None) -> DataF
 
     ctx = context(spark, location, first_day, last_day)
     return utilization(ctx.status_log(), ctx.dimensions(), ctx.period)
+
+
+def refresh_task(spark, location, task, warehouse=None) -> DataFrame:
+    """Run one reference-table refresh by task name (see ``refresh.REFERENCE_TASKS``), e.g.
+    ``company_drivers``; fails if its source table is not in ``location``."""
+    from uptrack.plans.refresh import REFERENCE_TASKS, refresh_table
+
+    sources = {name: (source, target) for name, source, target in REFERENCE_TASKS}
+    source, target = sources[task]
+    return refresh_table(spark, location, _warehouse(spark, warehouse), source, target)

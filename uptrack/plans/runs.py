@@ -24,6 +24,7 @@ from uptrack.operators.periods import ReportPeriod, as_date, report_period
 from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
 from uptrack.sources.sinks import (
     append_rows,
+    ensure_table,
     incremental_rows,
     materialize,
     overwrite_days,
@@ -32,6 +33,14 @@ from uptrack.sources.sinks import (
 from uptrack.sources.tables import Sources, as_sources
 
 QUARANTINE = "id BIGINT, deviceid BIGINT, servertime TIMESTAMP_NTZ, attributes STRING, reason STRING"
+# The warehouse tables and their declared schemas.
+TABLES = {
+    "lost_visibility_log": EVENT_LOG,
+    "visibility_loss_analysis": VISIBILITY_LOSS_ANALYSIS,
+    "tbl_visibility": TBL_VISIBILITY,
+    "eco_driving": ECO_DRIVING,
+    "alarm_quarantine": QUARANTINE,
+}
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,10 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        for table, ddl in TABLES.items():
+            ensure_table(self.spark, self.path(table), ddl)
+
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 

@@ -30,6 +30,16 @@ def read_stored(spark: SparkSession, path: str | None, ddl: str) -> DataFrame:
     return spark.createDataFrame([], struct(ddl))
 
 
+def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
+    """Create ``path`` as an empty day-partitioned table if it does not exist yet.
+
+    Appending zero rows adds no data files, so this is safe on an existing table; it lets
+    readers always find the table instead of failing on a missing path.
+    """
+    empty = spark.createDataFrame([], struct(f"{ddl}, {PARTITION_COLUMN} DATE"))
+    empty.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
 def _with_partition(df: DataFrame, day_column: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(day_column)))
 
@@ -116,6 +126,8 @@ def refresh_snapshot(df: DataFrame, path: str) -> int:
     refresh that fails part-way is never seen. Returns the new version number.
     """
     spark = df.sparkSession
+    commits = spark.createDataFrame([], "version BIGINT")
+    commits.write.mode("append").parquet(f"{path}/commits")
     version = int(time.time() * 1000)
     previous = _latest_version(spark, path)
     if previous is not None and previous >= version:
