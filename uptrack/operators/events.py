@@ -72,13 +72,32 @@ def enrich_events(events: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def ingest_events(events: DataFrame, positions: DataFrame, period: ReportPeriod) -> DataFrame:
+def positions_in_range(events: DataFrame, positions: DataFrame) -> DataFrame:
+    """The positions whose id lies between the smallest and largest positionid of ``events``.
+
+    Position ids follow receipt time, so for a short period this range is a thin slice of
+    the table and the filter, pushed into the Parquet scan, skips the other row groups. One
+    scalar aggregate over the events' positionid column decides the range.
+    """
+    low, high = events.agg(F.min("positionid"), F.max("positionid")).first()
+    if low is None:
+        return positions.where(F.lit(False))
+    return positions.where(F.col("id").between(low, high))
+
+
+def ingest_events(
+    events: DataFrame, positions: DataFrame, period: ReportPeriod, prune_positions: bool = False
+) -> DataFrame:
     """The event-log rows of a period: events inside the window of their own date, located.
 
     Depends only on the period and the tables, so reruns and overlapping periods give the
-    same rows for the same days.
+    same rows for the same days. ``prune_positions`` reads only the position-id range the
+    period's events refer to; worth it when the period is short next to the table.
     """
-    return enrich_events(window_filter(events, "eventtime", period), positions)
+    windowed = window_filter(events, "eventtime", period)
+    if prune_positions:
+        positions = positions_in_range(windowed, positions)
+    return enrich_events(windowed, positions)
 
 
 def windowed_events(events: DataFrame, period: ReportPeriod) -> DataFrame:

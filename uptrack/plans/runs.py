@@ -87,7 +87,7 @@ def _count_days(df: DataFrame, column: str, first: date, last: date) -> int:
 def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> DataFrame:
     """Load the period's events into the day-partitioned log, replacing those days, and
     quarantine alarms whose kind is unreadable. Returns rows loaded per day."""
-    batch = events.ingest_events(sources.events, sources.positions, period)
+    batch = events.ingest_events(sources.events, sources.positions, period, prune_positions=True)
     overwrite_days(batch, wh.path("lost_visibility_log"), "log_date")
     overwrite_days(
         events.malformed_alarms(_log_between(wh, period.first_day, period.last_day)),
