@@ -27,31 +27,64 @@ def duck_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
-    if isinstance(value, (date, str, int, bool)) or value is None:
+    if isinstance(value, (float, date, str, int, bool)) or value is None:
         return value
     return repr(value)
 
 
+def _exact_part(row) -> tuple:
+    """The row with every float replaced by a marker: the part compared exactly."""
+    return tuple("<float>" if isinstance(v, float) else v for v in row)
+
+
+def _floats(row) -> tuple:
+    return tuple(v for v in row if isinstance(v, float))
+
+
 def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    """Rows as a multiset with floats rounded; for comparisons without float noise."""
+    return Counter(
+        tuple(round(v, 6) if isinstance(v, float) and not math.isnan(v) else v for v in map(_norm, row))
+        for row in rows
+    )
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(
+        (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+        for x, y in zip(a, b)
+    )
 
 
 def diff(spark_rows, sql_rows, limit: int = 5) -> str:
-    """Empty when equal as multisets; otherwise a short description of the difference."""
-    a, b = normalize(spark_rows), normalize(sql_rows)
-    if a == b:
+    """Empty when equal as multisets (floats within 1e-9); else a short description.
+
+    Rows are matched on their non-float columns; within each match group the float
+    columns are compared in sorted order with a tolerance, since sums in another order
+    differ in the last bits.
+    """
+    def groups(rows):
+        out: dict = {}
+        for row in rows:
+            row = tuple(_norm(v) for v in row)
+            out.setdefault(_exact_part(row), []).append(_floats(row))
+        return out
+
+    a, b = groups(spark_rows), groups(sql_rows)
+    bad_keys = [k for k in set(a) | set(b) if len(a.get(k, [])) != len(b.get(k, []))]
+    for key in set(a) & set(b):
+        if key in bad_keys:
+            continue
+        xs, ys = sorted(a[key]), sorted(b[key])
+        if not all(_close(x, y) for x, y in zip(xs, ys)):
+            bad_keys.append(key)
+    if not bad_keys:
         return ""
-    only_spark = list((a - b).elements())[:limit]
-    only_sql = list((b - a).elements())[:limit]
-    return (
-        f"spark {sum(a.values())} rows, sql {sum(b.values())} rows\n"
-        f"only in spark: {only_spark}\nonly in sql: {only_sql}"
-    )
+    n_a = sum(len(v) for v in a.values())
+    n_b = sum(len(v) for v in b.values())
+    shown = [(k, a.get(k, [])[:2], b.get(k, [])[:2]) for k in bad_keys[:limit]]
+    return f"spark {n_a} rows, sql {n_b} rows; differing groups (exact part, spark floats, sql floats): {shown}"
