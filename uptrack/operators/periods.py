@@ -140,15 +140,12 @@ def feed_period(events: DataFrame, horizon_days: int = 366) -> tuple[date, date]
 
     Timestamps more than ``horizon_days`` before the latest event are left out of the
     period: they come from tracker clock faults or from history that is not re-reported.
-    Two single-column aggregates, each a scalar on the driver.
+    One pass over the event-time column; only the distinct event dates reach the driver,
+    at most one value per calendar day.
     """
-    day = F.to_date("eventtime")
-    last = events.agg(F.max(day)).first()[0]
-    if last is None:
+    days = sorted(r[0] for r in events.select(F.to_date("eventtime").alias("d")).distinct().collect() if r[0])
+    if not days:
         raise ValueError("the event feed is empty")
-    first = (
-        events.where(day >= F.lit(last - timedelta(days=horizon_days)))
-        .agg(F.min(day))
-        .first()[0]
-    )
+    last = days[-1]
+    first = next(d for d in days if d >= last - timedelta(days=horizon_days))
     return first, last
