@@ -58,6 +58,7 @@ JOBS = {
     "streaming_ingest_events": jobs.streaming_event_log,
     "streaming_eco_driving": jobs.streaming_harsh_driving,
     "vehicle_utilization_report": jobs.vehicle_utilization,
+    "outage_streaks": jobs.outage_streaks,
 }
 
 # The measure and its parts are also checked on the larger and the deliberately dirty copy.

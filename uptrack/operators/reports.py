@@ -312,3 +312,24 @@ def power_cut_events(log: DataFrame, dimensions: DataFrame) -> DataFrame:
         "id", "deviceid", "servertime", "report_date", "event_latitude", "event_longitude",
         "address", "vehicle_id", "company_id", "registration_num",
     )
+
+
+def outage_streaks(analysis: DataFrame) -> DataFrame:
+    """Runs of consecutive full-outage days per device: first_day, last_day and days.
+
+    Gaps and islands over device-days: a day minus its rank among the device's outage
+    days is constant within a run. The window holds one device's outage days, never its
+    events.
+    """
+    outage_days = (
+        analysis.where(F.col("offline_duration") == SECONDS_PER_DAY)
+        .select("deviceid", F.to_date("report_date").alias("day"))
+        .distinct()
+    )
+    rank = F.row_number().over(Window.partitionBy("deviceid").orderBy("day"))
+    islands = outage_days.withColumn("island", F.date_sub(F.col("day"), rank.cast("int")))
+    return islands.groupBy("deviceid", "island").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+    ).drop("island")

@@ -394,3 +394,8 @@ def refresh_task(spark, location, task, warehouse=None) -> DataFrame:
     sources = {name: (source, target) for name, source, target in REFERENCE_TASKS}
     source, target = sources[task]
     return refresh_table(spark, location, _warehouse(spark, warehouse), source, target)
+
+
+def outage_streaks(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Runs of consecutive full-outage days of every roster device in the period."""
+    return reports.outage_streaks(context(spark, location, first_day, last_day).analysis())

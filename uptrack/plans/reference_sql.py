@@ -468,6 +468,23 @@ JOIN dims d ON d.deviceid = t.deviceid
 LEFT JOIN trips r ON r.deviceid = t.deviceid AND r.day = t.day
 """
 
+OUTAGE_STREAKS_SQL = BASE_CTES + """
+, outage_days AS (
+    SELECT DISTINCT deviceid, CAST(report_date AS DATE) AS day FROM analysis WHERE offline_duration = 86400
+),
+starts AS (
+    SELECT o.deviceid, o.day FROM outage_days o
+    WHERE NOT EXISTS (SELECT 1 FROM outage_days p WHERE p.deviceid = o.deviceid AND p.day = o.day - 1)
+),
+ends AS (
+    SELECT o.deviceid, o.day FROM outage_days o
+    WHERE NOT EXISTS (SELECT 1 FROM outage_days n WHERE n.deviceid = o.deviceid AND n.day = o.day + 1)
+)
+SELECT s.deviceid, s.day AS first_day, min(e.day) AS last_day, CAST(min(e.day) - s.day + 1 AS BIGINT) AS days
+FROM starts s JOIN ends e ON e.deviceid = s.deviceid AND e.day >= s.day
+GROUP BY s.deviceid, s.day
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "report_windows": REPORT_WINDOWS_SQL,
@@ -519,4 +536,5 @@ REFERENCE_SQL = {
     "streaming_ingest_events": STREAMED_EVENT_LOG_SQL,
     "streaming_eco_driving": STREAMED_HARSH_DRIVING_SQL,
     "vehicle_utilization_report": VEHICLE_UTILIZATION_SQL,
+    "outage_streaks": OUTAGE_STREAKS_SQL,
 }
