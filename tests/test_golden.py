@@ -263,3 +263,45 @@ def test_registration_rank_matches_brute_force_across_partitions(spark):
     for v in set(values):
         expected[v] = (values.count(v), 1 + sum(1 for w in values if key(w) < key(v)))
     assert got == expected
+
+
+def test_hot_device_day_matches_brute_force(spark):
+    """Made-up dense day for one device: thousands of status events, many in the same
+    minute, equal instants, re-delivered copies; checked against a plain Python walk."""
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(11)
+    base = datetime(2024, 1, 7)
+    rows, events_by_id = [], {}
+    for event_id in range(1, 3001):
+        at = base + timedelta(seconds=rng.randint(0, 86398), microseconds=rng.choice([0, 0, 999999, 500000]))
+        kind = rng.choice([U, O, O])
+        events_by_id[event_id] = (at, kind)
+        rows.append((event_id, kind, at.isoformat(sep=" "), 1))
+        if event_id % 97 == 0:
+            rows.append((event_id, kind, at.isoformat(sep=" "), 1))  # a re-delivered copy
+    # Equal instants: a second event at the time of an existing one.
+    at, _ = events_by_id[5]
+    rows.append((5000, O, at.isoformat(sep=" "), 1))
+    events_by_id[5000] = (at, O)
+    log = events.windowed_events(make_events(spark, rows), PERIOD)
+
+    ordered = sorted(events_by_id.items(), key=lambda kv: (kv[1][0], kv[0]))
+    def whole_seconds(a, b):
+        return int((b.replace(microsecond=0) - a.replace(microsecond=0)).total_seconds())
+    mid = sum(
+        whole_seconds(p[1][0], c[1][0])
+        for p, c in zip(ordered, ordered[1:])
+        if p[1][1] == U and c[1][1] == O
+    )
+    transitions = {r.id: (r.seq, r.prev_type, r.is_last) for r in availability.status_transitions(log).collect()}
+    expected = {
+        eid: (i + 1, ordered[i - 1][1][1] if i else None, i == len(ordered) - 1)
+        for i, (eid, _) in enumerate(ordered)
+    }
+    assert transitions == expected
+    facts = availability.day_facts(log).collect()
+    assert len(facts) == 1
+    f = facts[0]
+    assert (f.n_status, f.mid_gaps, f.first_id, f.last_id) == (len(ordered), mid, ordered[0][0], ordered[-1][0])

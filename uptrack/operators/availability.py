@@ -10,8 +10,9 @@ and ``prior``, the device's last status before the window opened:
 
 ``offline_duration`` is their sum. In U, U, O only the second U opens a gap.
 
-Plan shape: status events are read once and shuffled once, by (device, day), for the
-ordered window, and reduced there to one row of facts per device-day. Everything else is
+Plan shape: status events are read once and shuffled once, by (device, day, minute),
+for the ordered window, reduced there to one row per bucket, and stitched into one row of
+facts per device-day by a small window over at most 1440 buckets. Everything else is
 derived from those facts: the day's terms, and the prior status. For the prior, each day
 contributes its last status before the window start (to its own day) and its last status
 after it (to the next day); a running maximum then walks a device's *days*, never its
@@ -24,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptrack.functions.attributes import alarm_kind
@@ -51,72 +52,135 @@ class TwoState:
 OFFLINE_SPELL = TwoState(opens=OFFLINE, closes=ONLINE)
 
 
-def _day_order():
-    """Status events of one device and calendar day, in time order (ties: id)."""
-    return Window.partitionBy("deviceid", "day").orderBy("servertime", "id")
+# Each device-day is cut into buckets of this length for the ordered window, so that no
+# window partition holds more than one device-minute of events, however hot the device.
+BUCKET_UNIT = "minute"
 
 
-def status_transitions(log: DataFrame, state: TwoState = OFFLINE_SPELL) -> DataFrame:
-    """Status events numbered per device and calendar day, with the previous status.
+def _bucketed_events(log: DataFrame, state: TwoState) -> DataFrame:
+    """Status events numbered inside their (device, day, minute) bucket, copies removed.
 
-    ``log`` may still hold re-delivered copies of an event (equal in every column): they
-    sort next to each other in the (device, day) window, so they are dropped there, inside
-    the same shuffle and sort, instead of by a separate shuffle on the event id.
+    Re-delivered copies of an event are equal in every column, so they share a bucket and
+    sort next to each other; they are dropped inside the same shuffle and sort.
     """
-    order = _day_order()
-    ordered = status_events(log, state.types)
-    status = ordered.withColumn("_prev_id", F.lag("id").over(order)).where(
+    order = Window.partitionBy("deviceid", "day", "bucket").orderBy("servertime", "id")
+    ordered = status_events(log, state.types).withColumn(
+        "bucket", F.date_trunc(BUCKET_UNIT, F.col("servertime"))
+    )
+    unique = ordered.withColumn("_prev_id", F.lag("id").over(order)).where(
         F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("id"))
     )
-    return status.select(
+    return unique.select(
         "id",
         "deviceid",
         "day",
-        F.row_number().over(order).cast("long").alias("seq"),
+        "bucket",
         "type",
         "servertime",
-        F.lag("type").over(order).alias("prev_type"),
-        F.lag("servertime").over(order).alias("prev_servertime"),
-        F.lead("id").over(order).isNull().alias("is_last"),
+        F.row_number().over(order).alias("local_seq"),
+        F.lag("type").over(order).alias("local_prev_type"),
+        F.lag("servertime").over(order).alias("local_prev_time"),
+        F.lead("id").over(order).isNull().alias("local_last"),
     )
 
 
-def _first(flag: Column, value: Column) -> Column:
-    return F.max(F.when(flag, value))
-
+def _bucket_facts(bucketed: DataFrame, start_micros: int, state: TwoState) -> DataFrame:
+    """One row per (device, day, bucket), stitched to the bucket before it.
 
-def day_facts(transitions: DataFrame, start_micros: int = 0, state: TwoState = OFFLINE_SPELL) -> DataFrame:
-    """One row per device-day with status events: its first and last status, the count of
-    status events, the sum of its U-then-O gaps, and (as structs of servertime, id, type)
-    its last status overall and its last status before ``start_micros`` after midnight.
-
-    The aggregate is keyed like the window before it and its input is already sorted by
-    those keys, so Spark adds no second shuffle and no second sort.
+    The per-bucket aggregate reuses the window's partitioning and order. A second, small
+    window over a device-day's buckets (at most 1440 rows) attaches the previous bucket's
+    last event, the number of events in earlier buckets and whether the bucket is the last.
     """
-    first = F.col("seq") == 1
-    last = F.col("is_last")
-    closed = (F.col("type") == state.closes) & (F.col("prev_type") == state.opens)
     event = F.struct("servertime", "id", "type")
+    closed = (F.col("type") == state.closes) & (F.col("local_prev_type") == state.opens)
     early = micros_of_day(F.col("servertime")) < start_micros
-    return transitions.groupBy("deviceid", "day").agg(
-        F.max(F.when(last, event)).alias("last_event"),
+    per_bucket = bucketed.groupBy("deviceid", "day", "bucket").agg(
+        F.max(F.when(F.col("local_seq") == 1, event)).alias("first_event"),
+        F.max(F.when(F.col("local_last"), event)).alias("last_event"),
         F.max(F.when(early, event)).alias("last_before_start"),
-        _first(first, F.col("type")).alias("first_type"),
-        _first(first, F.col("servertime")).alias("first_time"),
-        _first(first, F.col("id")).alias("first_id"),
-        _first(last, F.col("type")).alias("last_type"),
-        _first(last, F.col("servertime")).alias("last_time"),
-        _first(last, F.col("id")).alias("last_id"),
-        F.count(F.lit(1)).alias("n_status"),
-        F.sum(F.when(closed, secs(F.col("prev_servertime"), F.col("servertime"))).otherwise(0))
-        .cast("long")
-        .alias("mid_gaps"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(closed, secs(F.col("local_prev_time"), F.col("servertime"))).otherwise(0))
+        .alias("inner_gaps"),
+    )
+    order = Window.partitionBy("deviceid", "day").orderBy("bucket")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(
+        "*",
+        F.lag("last_event").over(order).alias("prev_bucket_last"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("seq_offset"),
+        F.lead("bucket").over(order).isNull().alias("last_bucket"),
+    )
+
+
+def status_transitions(log: DataFrame, state: TwoState = OFFLINE_SPELL) -> DataFrame:
+    """Status events numbered per device and calendar day, with the previous status.
+
+    Events are ordered inside minute buckets and the buckets stitched together: an
+    event's number is its number in the bucket plus the events of earlier buckets, and the
+    first event of a bucket takes the last event of the bucket before as its previous one.
+    """
+    bucketed = _bucketed_events(log, state)
+    stitch = _bucket_facts(bucketed, 0, state).select(
+        "deviceid", "day", "bucket", "prev_bucket_last", "seq_offset", "last_bucket"
+    )
+    first_in_bucket = F.col("local_seq") == 1
+    return bucketed.join(stitch, ["deviceid", "day", "bucket"]).select(
+        "id",
+        "deviceid",
+        "day",
+        (F.col("seq_offset") + F.col("local_seq")).cast("long").alias("seq"),
+        "type",
+        "servertime",
+        F.when(first_in_bucket, F.col("prev_bucket_last.type"))
+        .otherwise(F.col("local_prev_type"))
+        .alias("prev_type"),
+        F.when(first_in_bucket, F.col("prev_bucket_last.servertime"))
+        .otherwise(F.col("local_prev_time"))
+        .alias("prev_servertime"),
+        (F.col("local_last") & F.col("last_bucket")).alias("is_last"),
+    )
+
+
+def day_facts(log: DataFrame, start_micros: int = 0, state: TwoState = OFFLINE_SPELL) -> DataFrame:
+    """One row per device-day with status events: its first and last status, the count of
+    status events, the sum of its opening-then-closing gaps, and (as structs of servertime,
+    id, type) its last status overall and its last status before ``start_micros`` after
+    midnight.
+
+    Built from minute buckets: gaps inside a bucket, plus the gap across each pair of
+    neighbouring buckets (last event of one, first of the next).
+    """
+    buckets = _bucket_facts(_bucketed_events(log, state), start_micros, state)
+    across = F.when(
+        (F.col("first_event.type") == state.closes) & (F.col("prev_bucket_last.type") == state.opens),
+        secs(F.col("prev_bucket_last.servertime"), F.col("first_event.servertime")),
+    ).otherwise(0)
+    facts = buckets.groupBy("deviceid", "day").agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.max("last_before_start").alias("last_before_start"),
+        F.sum("n").cast("long").alias("n_status"),
+        F.sum(F.col("inner_gaps") + across).cast("long").alias("mid_gaps"),
+    )
+    return facts.select(
+        "deviceid",
+        "day",
+        "last_event",
+        "last_before_start",
+        F.col("first_event.type").alias("first_type"),
+        F.col("first_event.servertime").alias("first_time"),
+        F.col("first_event.id").alias("first_id"),
+        F.col("last_event.type").alias("last_type"),
+        F.col("last_event.servertime").alias("last_time"),
+        F.col("last_event.id").alias("last_id"),
+        "n_status",
+        "mid_gaps",
     )
 
 
 def device_day_bounds(log: DataFrame) -> DataFrame:
     """First and last status of each device-day that has any, with the status count."""
-    return day_facts(status_transitions(log)).select(
+    return day_facts(log).select(
         "deviceid",
         "day",
         "first_type",
@@ -160,7 +224,7 @@ def timeline(
     start = period.start_micros
     lookback = period.first_day - timedelta(days=1)
     facts = (
-        day_facts(status_transitions(log, state), start, state)
+        day_facts(log, start, state)
         .where(F.col("day") <= F.lit(period.last_day))
         .withColumn("slot", F.greatest(F.col("day"), F.lit(lookback)))
     )
