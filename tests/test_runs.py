@@ -13,7 +13,14 @@ from oracle import normalize
 from uptrack.operators import availability, events
 from uptrack.operators.periods import feed_period, report_period
 from uptrack.plans import jobs, runs
-from uptrack.sources.sinks import append_rows, incremental_rows, read_snapshot, read_stored, refresh_snapshot
+from uptrack.sources.sinks import (
+    append_rows,
+    incremental_append,
+    incremental_rows,
+    read_snapshot,
+    read_stored,
+    refresh_snapshot,
+)
 from uptrack.sources.tables import Sources
 from uptrack.streaming.ingest import run_event_log_stream
 from uptrack.schemas import ECO_DRIVING
@@ -180,3 +187,16 @@ def test_event_log_stream_survives_restart(spark, small, tmp_path):
     period = report_period(sources.settings, first, last)
     expected = events.ingest_events(sources.events, sources.positions, period)
     assert normalize(streamed.collect()) == normalize(expected.collect())
+
+
+def test_incremental_append_reads_only_recent_days(spark, scratch):
+    ddl = "id BIGINT, report_date DATE"
+    path = scratch + "/target"
+    stored = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 1, 10))], ddl)
+    append_rows(stored, path, "report_date")
+    batch = spark.createDataFrame([(i, date(2024, 1, i)) for i in range(7, 13)], ddl)
+    assert incremental_append(batch, path, ddl, "report_date", since=date(2024, 1, 7)) == 2
+    assert sorted(r.id for r in read_stored(spark, path, ddl).collect()) == [1, 2, 11, 12]
+    recent = read_stored(spark, path, ddl, since=date(2024, 1, 7))
+    assert "PartitionFilters: [isnotnull(partition_date" in recent._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in recent.collect()) == [2, 11, 12]

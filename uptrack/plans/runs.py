@@ -25,7 +25,7 @@ from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_L
 from uptrack.sources.sinks import (
     append_rows,
     ensure_table,
-    incremental_rows,
+    incremental_append,
     materialize,
     overwrite_days,
     read_stored,
@@ -125,15 +125,14 @@ def append_uptime_report(sources: Sources, period: ReportPeriod, wh: Warehouse)
         F.to_date("report_date").between(F.lit(period.first_day), F.lit(period.last_day))
     )
     dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
-    rows = incremental_rows(reports.visibility_report_rows(analysis, dims), wh.uptime(), "report_date")
-    return append_rows(rows, wh.path("tbl_visibility"), "report_date")
+    rows = reports.visibility_report_rows(analysis, dims)
+    return incremental_append(rows, wh.path("tbl_visibility"), TBL_VISIBILITY, "report_date", since=period.first_day)
 
 
 def append_harsh_report(period: ReportPeriod, wh: Warehouse) -> int:
     """Append the period's harsh-driving alarms past the table's latest day."""
     harsh = events.harsh_driving_rows(_log_between(wh, period.first_day, period.last_day))
-    rows = incremental_rows(harsh, wh.harsh(), "report_date")
-    return append_rows(rows, wh.path("eco_driving"), "report_date")
+    return incremental_append(harsh, wh.path("eco_driving"), ECO_DRIVING, "report_date", since=period.first_day)
 
 
 # ---- runs ---------------------------------------------------------------------------------

@@ -18,11 +18,17 @@ from uptrack.schemas import columns, struct
 PARTITION_COLUMN = "partition_date"
 
 
-def read_stored(spark: SparkSession, path: str | None, ddl: str) -> DataFrame:
-    """A stored table with its declared columns; empty when ``path`` is None or absent."""
+def read_stored(spark: SparkSession, path: str | None, ddl: str, since=None) -> DataFrame:
+    """A stored table with its declared columns; empty when ``path`` is None or absent.
+
+    ``since`` keeps only days from that date on, as a filter on the partition column, so
+    the other days are never listed into the scan.
+    """
     if path is not None:
         try:
             df = spark.read.schema(f"{ddl}, {PARTITION_COLUMN} DATE").parquet(path)
+            if since is not None:
+                df = df.where(F.col(PARTITION_COLUMN) >= F.lit(since))
             return df.select(*columns(ddl))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
@@ -112,9 +118,15 @@ def incremental_rows(batch: DataFrame, target: DataFrame, date_column: str) -> D
     return batch.where(F.to_date(F.col(date_column)) > F.lit(hwm))
 
 
-def incremental_append(batch: DataFrame, path: str, ddl: str, date_column: str) -> int:
-    """Append the rows of ``batch`` newer than the stored table's latest date."""
-    target = read_stored(batch.sparkSession, path, ddl)
+def incremental_append(batch: DataFrame, path: str, ddl: str, date_column: str, since=None) -> int:
+    """Append the rows of ``batch`` newer than the stored table's latest date.
+
+    ``since``, when given, must be a lower bound of the batch's dates (a run passes its
+    first day). Only stored days from ``since`` on can then decide which rows are new:
+    if none exists, every batch row is newer than the whole table. So the latest-date
+    lookup reads those partitions only, however long the table's history.
+    """
+    target = read_stored(batch.sparkSession, path, ddl, since=since)
     return append_rows(incremental_rows(batch, target, date_column), path, date_column)
 
 
