@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import normalize
-from uptrack.operators import availability, events
+from uptrack.operators import events
 from uptrack.operators.periods import feed_period, report_period
 from uptrack.plans import jobs, runs
 from uptrack.sources.sinks import (
