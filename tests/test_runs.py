@@ -200,3 +200,27 @@ def test_incremental_append_reads_only_recent_days(spark, scratch):
     recent = read_stored(spark, path, ddl, since=date(2024, 1, 7))
     assert "PartitionFilters: [isnotnull(partition_date" in recent._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.id for r in recent.collect()) == [2, 11, 12]
+
+
+def test_upsert_event_log_replaces_by_id(spark, small, scratch, last_day):
+    sources = Sources(spark, small)
+    first_day = last_day - timedelta(days=2)
+    wh = runs.Warehouse(spark, scratch)
+    # Stored first: the log as loaded before two events were corrected (made-up change:
+    # one event's type and one event's time, which moves it to the day before).
+    period = report_period(sources.settings, first_day, last_day)
+    original = events.ingest_events(sources.events, sources.positions, period)
+    ids = [r.id for r in original.where(F.col("log_date") == F.lit(last_day)).orderBy("id").limit(2).collect()]
+    corrected_events = sources.events.withColumn(
+        "type", F.when(F.col("id") == ids[0], F.lit("deviceMoving")).otherwise(F.col("type"))
+    ).withColumn(
+        "eventtime",
+        F.when(F.col("id") == ids[1], F.col("eventtime") - F.expr("INTERVAL 1 DAY")).otherwise(F.col("eventtime")),
+    )
+    runs.load_event_log(sources, period, wh)
+    corrected = sources.with_table("tc_events", corrected_events)
+    runs.upsert_event_log(corrected, period, wh)
+    expected = events.ingest_events(corrected_events, sources.positions, period)
+    assert normalize(wh.log().collect()) == normalize(expected.collect())
+    runs.upsert_event_log(corrected, period, wh)
+    assert normalize(wh.log().collect()) == normalize(expected.collect())

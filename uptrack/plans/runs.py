@@ -101,6 +101,27 @@ def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> Dat
     )
 
 
+def upsert_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> int:
+    """Upsert the period's events into the stored log by event id; returns the rows of the
+    days rewritten.
+
+    Only affected days are rewritten: the days of the new rows and the days where their
+    ids were stored before (a corrected event may have moved to another day). Their new
+    content, the stored rows whose id is not in the batch plus the batch, is checkpointed
+    before the overwrite, since it is read from the table being replaced. Repeating the
+    same upsert leaves the table unchanged.
+    """
+    batch = materialize(events.ingest_events(sources.events, sources.positions, period, prune_positions=True))
+    stored = wh.log()
+    moved = stored.join(batch.select("id"), "id", "left_semi").select("log_date")
+    days = [r[0] for r in batch.select("log_date").union(moved).distinct().collect()]
+    if not days:
+        return 0
+    affected = stored.where(F.col("log_date").isin(days))
+    merged = materialize(events.merge_event_log(affected, batch))
+    return overwrite_days(merged, wh.path("lost_visibility_log"), "log_date")
+
+
 def pending_analysis_rows(
     sources: Sources, period: ReportPeriod, log_first_day: date, wh: Warehouse
 ) -> DataFrame:
