@@ -126,6 +126,7 @@ def incremental_append(batch: DataFrame, path: str, ddl: str, date_column: str,
     if none exists, every batch row is newer than the whole table. So the latest-date
     lookup reads those partitions only, however long the table's history.
     """
+    ensure_table(batch.sparkSession, path, ddl)
     target = read_stored(batch.sparkSession, path, ddl, since=since)
     return append_rows(incremental_rows(batch, target, date_column), path, date_column)
 
