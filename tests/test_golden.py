@@ -305,3 +305,64 @@ def test_hot_device_day_matches_brute_force(spark):
     assert len(facts) == 1
     f = facts[0]
     assert (f.n_status, f.mid_gaps, f.first_id, f.last_id) == (len(ordered), mid, ordered[0][0], ordered[-1][0])
+
+
+def _brute_force_offline(history, period):
+    """Plain-Python reading of the offline rules for one device: {day: seconds}."""
+    from datetime import timedelta
+
+    def whole(a, b):
+        return int((b.replace(microsecond=0) - a.replace(microsecond=0)).total_seconds())
+
+    out = {}
+    for d in period.days():
+        start = datetime.combine(d, datetime.strptime(period.start_time, "%H:%M:%S").time())
+        end = datetime.combine(d, datetime.strptime(period.end_time, "%H:%M:%S").time())
+        before = [e for e in history if e[1] < start]
+        prior = max(before, key=lambda e: (e[1], e[0]))[2] if before else None
+        day = sorted((e for e in history if e[1].date() == d), key=lambda e: (e[1], e[0]))
+        total = 0
+        if not day:
+            total = 86400 if prior == U else 0
+        else:
+            if day[0][2] == O and prior == U:
+                total += whole(start, day[0][1])
+            total += sum(whole(a[1], b[1]) for a, b in zip(day, day[1:]) if a[2] == U and b[2] == O)
+            if day[-1][2] == U:
+                total += whole(day[-1][1], end)
+        out[d] = total
+    return out
+
+
+def test_offline_rules_with_a_late_window_start_match_brute_force(spark):
+    """Made-up histories over a week for a few devices; window 06:00-22:00; the log also
+    holds events outside the window, so a day's events before 06:00 are prior to it."""
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(3)
+    period = ReportPeriod(date(2024, 1, 3), date(2024, 1, 6), "06:00:00", "22:00:00")
+    rows, histories, next_id = [], {}, 1
+    for device in range(1, 9):
+        history = []
+        for _ in range(rng.randint(0, 40)):
+            at = datetime(2024, 1, 1) + timedelta(seconds=rng.randint(0, 6 * 86400 - 1))
+            kind = rng.choice([U, O, "alarm"])
+            history.append((next_id, at, kind))
+            rows.append((next_id, kind, at.isoformat(sep=" "), device))
+            next_id += 1
+        histories[device] = [h for h in history if h[2] in (U, O)]
+    raw = make_events(spark, rows).select(
+        "id", "type", F.col("eventtime").alias("servertime"), "deviceid", "positionid", "geofenceid",
+        "attributes", "maintenanceid", F.to_date("eventtime").alias("log_date"),
+    )
+    got = {
+        (r.deviceid, r.day): r.offline_duration
+        for r in availability.offline_terms(raw, roster_of(spark, histories), period).collect()
+    }
+    expected = {
+        (device, d): seconds
+        for device, history in histories.items()
+        for d, seconds in _brute_force_offline(history, period).items()
+    }
+    assert got == expected
