@@ -52,3 +52,22 @@ def test_flagship_plan(spark, data_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tc_events" in line]
     assert len(scans) == 2
     assert any("ReadSchema: struct<id:bigint,type:string,eventtime:timestamp_ntz,deviceid:bigint>" in s for s in scans)
+
+
+def test_jobs_pin_the_session_time_zone(spark, data_dir):
+    """Second differences go through the session time zone even for zoneless timestamps;
+    the jobs set UTC, so a gap across a daylight-saving change keeps its real length."""
+    from uptrack.functions.timecalc import secs
+    from uptrack.sources.tables import Sources
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        Sources(spark, str(data_dir / "sf0.001"))
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        row = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 01:30:00' AS a, timestamp_ntz'2024-03-10 03:30:00' AS b"
+        ).select(secs(F.col("a"), F.col("b")).alias("s")).first()
+        assert row.s == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
