@@ -9,11 +9,11 @@ days default to the span of the event feed (see ``feed_period``); pass ``first_d
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptrack.operators import availability, events, fleet, quality, reports
+from uptrack.operators import availability, events, fleet, quality, reports, utilization
 from uptrack.operators.periods import (
     ReportPeriod,
     as_date,
@@ -21,9 +21,12 @@ from uptrack.operators.periods import (
     pending_windows,
     report_period,
 )
-from uptrack.schemas import ECO_DRIVING, EVENT_LOG, VISIBILITY_LOSS_ANALYSIS
+from uptrack.plans import refresh, runs
+from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
+from uptrack.session import fresh_location
 from uptrack.sources.sinks import incremental_rows, read_stored
 from uptrack.sources.tables import Sources, source_scan
+from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 
 
 @dataclass
@@ -195,8 +198,6 @@ def visibility_percent(spark, location, first_day=None, last_day=None) -> DataFr
 
 
 def visibility_report(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
-    from uptrack.schemas import TBL_VISIBILITY
-
     ctx = context(spark, location, first_day, last_day)
     target = read_stored(spark, target_path, TBL_VISIBILITY)
     return incremental_rows(ctx.report_rows(), target, "report_date")
@@ -310,17 +311,11 @@ def silent_roster_devices(spark, location, first_day=None, last_day=None) -> Dat
 # ---- runs over a warehouse (a fresh one under the shared folder unless given) ----------------
 
 def _warehouse(spark, warehouse):
-    from uptrack.session import fresh_location
-
     return warehouse or fresh_location(spark, "warehouse")
 
 
 def daily_run(spark, location, warehouse=None, run_date=None) -> DataFrame:
     """The daily run for the feed's latest day (run_date defaults to the day after it)."""
-    from datetime import timedelta
-
-    from uptrack.plans import runs
-
     if run_date is None:
         run_date = feed_period(Sources(spark, location).events)[1] + timedelta(days=1)
     return runs.daily_run(spark, location, _warehouse(spark, warehouse), run_date)
@@ -328,8 +323,6 @@ def daily_run(spark, location, warehouse=None, run_date=None) -> DataFrame:
 
 def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None) -> DataFrame:
     """Backfill the analysis (and reports) for every pending day of the period."""
-    from uptrack.plans import runs
-
     ctx = context(spark, location, first_day, last_day)
     return runs.backfill_days(
         spark, location, _warehouse(spark, warehouse), ctx.period.first_day, ctx.period.last_day
@@ -337,33 +330,23 @@ def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None
 
 
 def refresh_company_vehicle_new(spark, location, warehouse=None) -> DataFrame:
-    from uptrack.plans.refresh import refresh_table
-
-    return refresh_table(spark, location, _warehouse(spark, warehouse), "company_vehicles_new", "company_vehicles_new")
+    return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "company_vehicles_new", "company_vehicles_new")
 
 
 def refresh_device_vehicle_map(spark, location, warehouse=None) -> DataFrame:
-    from uptrack.plans.refresh import refresh_table
-
-    return refresh_table(spark, location, _warehouse(spark, warehouse), "device_vehicle_map", "device_vehicle_map")
+    return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "device_vehicle_map", "device_vehicle_map")
 
 
 def refresh_devices(spark, location, warehouse=None) -> DataFrame:
-    from uptrack.plans.refresh import refresh_table
-
-    return refresh_table(spark, location, _warehouse(spark, warehouse), "devices", "devices")
+    return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "devices", "devices")
 
 
 def refresh_reference_tables(spark, location, warehouse=None) -> DataFrame:
-    from uptrack.plans.refresh import refresh_reference_tables as run_all
-
-    return run_all(spark, location, _warehouse(spark, warehouse))
+    return refresh.refresh_reference_tables(spark, location, _warehouse(spark, warehouse))
 
 
 def streaming_event_log(spark, location, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Run the event-log stream over every available event file; returns the stored log."""
-    from uptrack.streaming.ingest import run_event_log_stream
-
     return run_event_log_stream(
         spark, location, _warehouse(spark, warehouse), max_files_per_trigger=max_files_per_trigger
     )
@@ -371,8 +354,6 @@ def streaming_event_log(spark, location, warehouse=None, max_files_per_trigger=N
 
 def streaming_harsh_driving(spark, location, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Run the harsh-driving stream over every available event file; returns the table."""
-    from uptrack.streaming.ingest import run_harsh_driving_stream
-
     return run_harsh_driving_stream(
         spark, location, _warehouse(spark, warehouse), max_files_per_trigger=max_files_per_trigger
     )
@@ -380,20 +361,16 @@ def streaming_harsh_driving(spark, location, warehouse=None, max_files_per_trigg
 
 def vehicle_utilization(spark, location, first_day=None, last_day=None) -> DataFrame:
     """Daily engine-on seconds, utilization and trips of every vehicle with a tracker."""
-    from uptrack.operators.utilization import vehicle_utilization as utilization
-
     ctx = context(spark, location, first_day, last_day)
-    return utilization(ctx.status_log(), ctx.dimensions(), ctx.period)
+    return utilization.vehicle_utilization(ctx.status_log(), ctx.dimensions(), ctx.period)
 
 
 def refresh_task(spark, location, task, warehouse=None) -> DataFrame:
     """Run one reference-table refresh by task name (see ``refresh.REFERENCE_TASKS``), e.g.
     ``company_drivers``; fails if its source table is not in ``location``."""
-    from uptrack.plans.refresh import REFERENCE_TASKS, refresh_table
-
-    sources = {name: (source, target) for name, source, target in REFERENCE_TASKS}
+    sources = {name: (source, target) for name, source, target in refresh.REFERENCE_TASKS}
     source, target = sources[task]
-    return refresh_table(spark, location, _warehouse(spark, warehouse), source, target)
+    return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), source, target)
 
 
 def outage_streaks(spark, location, first_day=None, last_day=None) -> DataFrame:
