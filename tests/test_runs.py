@@ -224,3 +224,17 @@ def test_upsert_event_log_replaces_by_id(spark, small, scratch, last_day):
     assert normalize(wh.log().collect()) == normalize(expected.collect())
     runs.upsert_event_log(corrected, period, wh)
     assert normalize(wh.log().collect()) == normalize(expected.collect())
+
+
+def test_refresh_reference_tables_reports_every_task(spark, small, scratch):
+    from uptrack.plans.refresh import REFERENCE_TASKS, refresh_reference_tables
+
+    result = {r.task: (r.rows, r.status) for r in refresh_reference_tables(spark, small, scratch).collect()}
+    assert list(result) == [task for task, _, _ in REFERENCE_TASKS]
+    sources = Sources(spark, small)
+    for task, table in (("company_vehicle_new", "company_vehicles_new"), ("device_vehicle_map", "device_vehicle_map"), ("devices", "devices")):
+        assert result[task] == (sources.table(table).count(), "refreshed")
+        copy = read_snapshot(spark, f"{scratch}/{table}", sources.table(table).schema)
+        assert normalize(copy.collect()) == normalize(sources.table(table).collect())
+    missing = [task for task, (_, status) in result.items() if status == "source missing"]
+    assert len(missing) == 6
