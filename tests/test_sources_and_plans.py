@@ -71,3 +71,47 @@ def test_jobs_pin_the_session_time_zone(spark, data_dir):
         assert row.s == 7200
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hot_position_is_split_and_result_exact(spark):
+    """Made-up events: a third reference one position. With broadcasts off and low skew
+    thresholds the position join is split across tasks; the log stays exact."""
+    from uptrack.operators.events import enrich_events
+
+    rows = []
+    for i in range(1, 3001):
+        pos = 7 if i % 3 == 0 else i  # every third event points at position 7
+        rows.append((i, "deviceMoving", None, i % 50, pos, None, None, None))
+    rows += rows[:30]  # re-delivered copies
+    events = spark.createDataFrame(rows, SOURCE_SCHEMAS["tc_events"]).withColumn(
+        "eventtime", F.lit("2024-01-07 10:00:00").cast("timestamp_ntz")
+    )
+    positions = spark.createDataFrame(
+        [(p, 1, "p", None, None, True, float(p), -float(p), 0.0, 0.0, f"a{p}") for p in range(1, 3001)],
+        SOURCE_SCHEMAS["tc_positions"],
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        log = enrich_events(events, positions)
+        got = {r.id: (r.positionid, r.event_latitude, r.address) for r in log.collect()}
+        final_plan = log._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(got) == 3000
+    assert got == {i: ((7 if i % 3 == 0 else i), float(7 if i % 3 == 0 else i), f"a{7 if i % 3 == 0 else i}") for i in range(1, 3001)}
+    assert "skew=true" in final_plan

@@ -15,6 +15,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition (say one key holding a third of the events) even when
+    # the operator after the join reused its partitioning and now needs a shuffle of its own;
+    # without skew the plan keeps its single shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
