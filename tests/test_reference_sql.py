@@ -59,6 +59,7 @@ JOBS = {
     "streaming_eco_driving": jobs.streaming_harsh_driving,
     "vehicle_utilization_report": jobs.vehicle_utilization,
     "outage_streaks": jobs.outage_streaks,
+    "late_arrivals": jobs.late_arrivals,
 }
 
 # The measure and its parts are also checked on the larger and the deliberately dirty copy.

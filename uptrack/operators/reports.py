@@ -333,3 +333,22 @@ def outage_streaks(analysis: DataFrame) -> DataFrame:
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("days"),
     ).drop("island")
+
+
+def late_arrivals(log: DataFrame) -> DataFrame:
+    """Per log day: events, and how many arrived late, after the next day's events had
+    begun to arrive (event ids follow arrival). Days with late events are the ones a
+    repair would change.
+
+    The first arriving id of each day is one row per calendar day, a table bounded by the
+    number of days, so it is broadcast to the events.
+    """
+    first_ids = log.groupBy("log_date").agg(F.min("id").alias("next_first_id")).select(
+        F.date_sub("log_date", 1).alias("log_date"), "next_first_id"
+    )
+    flagged = log.join(F.broadcast(first_ids), "log_date", "left")
+    late = F.col("next_first_id").isNotNull() & (F.col("id") > F.col("next_first_id"))
+    return flagged.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(late.cast("long")).alias("late_events"),
+    )

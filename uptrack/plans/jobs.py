@@ -376,3 +376,8 @@ def refresh_task(spark, location, task, warehouse=None) -> DataFrame:
 def outage_streaks(spark, location, first_day=None, last_day=None) -> DataFrame:
     """Runs of consecutive full-outage days of every roster device in the period."""
     return reports.outage_streaks(context(spark, location, first_day, last_day).analysis())
+
+
+def late_arrivals(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Per day of the period: logged events and those that arrived after the next day's."""
+    return reports.late_arrivals(context(spark, location, first_day, last_day).log())

@@ -485,6 +485,12 @@ FROM starts s JOIN ends e ON e.deviceid = s.deviceid AND e.day >= s.day
 GROUP BY s.deviceid, s.day
 """
 
+LATE_ARRIVALS_SQL = BASE_CTES + """
+SELECT l.log_date, count(*) AS events,
+       CAST(count(*) FILTER (WHERE l.id > (SELECT min(n.id) FROM log n WHERE n.log_date = l.log_date + 1)) AS BIGINT) AS late_events
+FROM log l GROUP BY l.log_date
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "report_windows": REPORT_WINDOWS_SQL,
@@ -537,4 +543,5 @@ REFERENCE_SQL = {
     "streaming_eco_driving": STREAMED_HARSH_DRIVING_SQL,
     "vehicle_utilization_report": VEHICLE_UTILIZATION_SQL,
     "outage_streaks": OUTAGE_STREAKS_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
 }
