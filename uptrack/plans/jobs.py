@@ -70,6 +70,7 @@ class Context:
 def context(
     spark: SparkSession, location: str, first_day=None, last_day=None, log_first_day=None
 ) -> Context:
+    """The sources of ``location`` and the report period (default: the feed's span) of one job."""
     sources = Sources(spark, location)
     if first_day is None or last_day is None:
         feed_first, feed_last = feed_period(sources.events)
@@ -83,6 +84,7 @@ def context(
 # ---- periods, sources and the event log -------------------------------------------------
 
 def report_windows(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """One report window per day of the period: day, start_date, end_date, is_sunday."""
     ctx = context(spark, location, first_day, last_day)
     return ctx.period.frame(spark)
 
@@ -97,6 +99,8 @@ def scan_events(spark, location, start=None, end=None) -> DataFrame:
 
 
 def event_log(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """The event log of the period: events inside their own day's window, with their position,
+    one row per id."""
     return context(spark, location, first_day, last_day).log()
 
 
@@ -108,10 +112,14 @@ def event_log_upsert(spark, location, first_day=None, last_day=None, stored_path
 
 
 def alarm_events(spark, location, first_day=None, last_day=None, kinds=None) -> DataFrame:
+    """Alarm events of the period with the kind read from their JSON attributes (NULL when
+    unreadable), optionally only the given kinds."""
     return events.alarm_events(context(spark, location, first_day, last_day).log(), kinds)
 
 
 def malformed_alarm_attributes(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Alarm events of the period whose attributes hold no readable kind, with the first reason
+    that applies."""
     log = context(spark, location, first_day, last_day).status_log()
     return events.malformed_alarms(log).distinct()
 
@@ -119,21 +127,28 @@ def malformed_alarm_attributes(spark, location, first_day=None, last_day=None) -
 # ---- fleet ----------------------------------------------------------------------------
 
 def fleet_roster(spark, location) -> DataFrame:
+    """Distinct (company_id, zone, deviceid) of registered devices fitted in vehicles of active
+    companies."""
     s = Sources(spark, location)
     return fleet.fleet_roster(s.devices, s.device_map, s.vehicles, s.companies)
 
 
 def device_day_spine(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Every roster row on every report day, with the day's window."""
     ctx = context(spark, location, first_day, last_day)
     return fleet.device_day_spine(ctx.roster(), ctx.period)
 
 
 def report_dimensions(spark, location) -> DataFrame:
+    """Each (device, vehicle) pair with the vehicle's company, registration, zone, sub-zone and
+    type as reported."""
     s = Sources(spark, location)
     return fleet.report_dimensions(s.devices, s.device_map, s.vehicles, s.vehicle_zones)
 
 
 def pending_companies(spark, location, first_day=None, last_day=None, analysis_path=None) -> DataFrame:
+    """Active company-days of the period that the stored analysis (default: none) does not hold
+    yet."""
     ctx = context(spark, location, first_day, last_day)
     stored = read_stored(spark, analysis_path, VISIBILITY_LOSS_ANALYSIS)
     return fleet.pending_companies(ctx.sources.companies, ctx.period, stored)
@@ -143,6 +158,8 @@ def pending_report_days(
     spark, location, first_day=None, last_day=None, k=7, newest=True, stored_path=None,
     date_column="report_date",
 ) -> DataFrame:
+    """The k newest (or oldest) report days of the period that a stored table (default: none)
+    lacks."""
     ctx = context(spark, location, first_day, last_day)
     stored = read_stored(spark, stored_path, VISIBILITY_LOSS_ANALYSIS)
     return pending_windows(ctx.period.frame(spark), stored, date_column, k, newest)
@@ -151,29 +168,39 @@ def pending_report_days(
 # ---- offline analysis -------------------------------------------------------------------
 
 def status_transitions(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Online and offline events numbered per device and calendar day, with the previous
+    status."""
     return availability.status_transitions(context(spark, location, first_day, last_day).status_log())
 
 
 def device_day_bounds(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """First and last online/offline status of each device-day that has any, with the count."""
     return availability.device_day_bounds(context(spark, location, first_day, last_day).status_log())
 
 
 def offline_intervals(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each closed offline spell inside a day: when the connection was lost and when it came
+    back."""
     log = context(spark, location, first_day, last_day).status_log()
     return availability.offline_intervals(availability.status_transitions(log))
 
 
 def last_status_before(spark, location, first_day=None, last_day=None, log_first_day=None) -> DataFrame:
+    """Each roster device's last online/offline status before each report day's window opened."""
     ctx = context(spark, location, first_day, last_day, log_first_day)
     return availability.last_status_before(ctx.status_log(), ctx.roster(), ctx.period)
 
 
 def offline_terms(spark, location, first_day=None, last_day=None, log_first_day=None) -> DataFrame:
+    """Head gap, mid gaps, tail gap and silent day of each roster device and report day, and
+    their sum."""
     ctx = context(spark, location, first_day, last_day, log_first_day)
     return availability.offline_terms(ctx.status_log(), ctx.roster(), ctx.period).drop("start_date")
 
 
 def power_cut_flag(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Whether each roster device raised a power-cut alarm inside each report day's window, and
+    how many."""
     ctx = context(spark, location, first_day, last_day)
     return availability.power_cut_flag(ctx.status_log(), ctx.roster(), ctx.period)
 
@@ -184,6 +211,8 @@ def visibility_loss_analysis(spark, location, first_day=None, last_day=None, log
 
 
 def device_current_status(spark, location, as_of=None) -> DataFrame:
+    """Each tracker's connection status at ``as_of`` (default: end of the feed's last window),
+    since when, and seconds offline."""
     s = Sources(spark, location)
     if as_of is None:
         ctx = context(spark, location)
@@ -194,28 +223,37 @@ def device_current_status(spark, location, as_of=None) -> DataFrame:
 # ---- reports ------------------------------------------------------------------------------
 
 def visibility_percent(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Online and offline percentages of each analysis row, truncated to three decimals."""
     return reports.visibility_percent(context(spark, location, first_day, last_day).analysis())
 
 
 def visibility_report(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
+    """Uptime-report rows of the period dated after a stored report's latest day (default: no
+    stored report, so all)."""
     ctx = context(spark, location, first_day, last_day)
     target = read_stored(spark, target_path, TBL_VISIBILITY)
     return incremental_rows(ctx.report_rows(), target, "report_date")
 
 
 def registration_rank(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each registration's row count in the uptime report and its rank (cnt) over the whole
+    report."""
     ctx = context(spark, location, first_day, last_day)
     pairs = reports.report_pairs(ctx.analysis(), ctx.dimensions())
     return reports.registration_ranks(pairs)
 
 
 def repeat_outage_count(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Per device: uptime-report rows with a full-day outage, and that number when at least
+    two."""
     ctx = context(spark, location, first_day, last_day)
     pairs = reports.report_pairs(ctx.analysis(), ctx.dimensions())
     return reports.repeat_outage_counts(pairs)
 
 
 def eco_driving_report(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
+    """Harsh acceleration, braking and cornering alarms of the period dated after a stored
+    table's latest day (default: all)."""
     ctx = context(spark, location, first_day, last_day)
     target = read_stored(spark, target_path, ECO_DRIVING)
     return reports.eco_driving_report(ctx.harsh_rows(), target)
@@ -227,53 +265,72 @@ def incremental_eco_driving(spark, location, first_day=None, last_day=None, targ
 
 
 def missed_late_alarms(spark, location, first_day=None, last_day=None, stored_path=None) -> DataFrame:
+    """Harsh acceleration, braking and cornering alarms of the period dated after a stored
+    table's latest day (default: all)."""
     ctx = context(spark, location, first_day, last_day)
     stored = read_stored(spark, stored_path, ECO_DRIVING)
     return reports.missed_late_alarms(ctx.harsh_rows(), stored)
 
 
 def company_daily_visibility(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Per device: uptime-report rows with a full-day outage, and that number when at least
+    two."""
     return reports.company_daily_visibility(context(spark, location, first_day, last_day).analysis())
 
 
 def zone_weekly_visibility(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each registration's row count in the uptime report and its rank (cnt) over the whole
+    report."""
     return reports.zone_weekly_visibility(context(spark, location, first_day, last_day).report_rows())
 
 
 def sunday_visibility_split(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Uptime-report rows of the period dated after a stored report's latest day (default: no
+    stored report, so all)."""
     return reports.sunday_visibility_split(context(spark, location, first_day, last_day).report_rows())
 
 
 def vehicle_uptime_summary(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Online and offline percentages of each analysis row, truncated to three decimals."""
     ctx = context(spark, location, first_day, last_day)
     return reports.vehicle_uptime_summary(ctx.analysis(), ctx.dimensions())
 
 
 def harsh_driving_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each tracker's connection status at ``as_of`` (default: end of the feed's last window),
+    since when, and seconds offline."""
     return reports.harsh_driving_daily_counts(context(spark, location, first_day, last_day).harsh_rows())
 
 
 def harsh_driving_vehicle_weekly(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Whether each roster device raised a power-cut alarm inside each report day's window, and
+    how many."""
     ctx = context(spark, location, first_day, last_day)
     return reports.harsh_driving_vehicle_weekly(ctx.harsh_rows(), ctx.dimensions())
 
 
 def alarm_kind_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Head gap, mid gaps, tail gap and silent day of each roster device and report day, and
+    their sum."""
     log = context(spark, location, first_day, last_day).status_log()
     alarms = events.alarm_events(log, with_location=False).distinct()
     return reports.alarm_kind_daily_counts(alarms)
 
 
 def event_type_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each roster device's last online/offline status before each report day's window opened."""
     return reports.event_type_daily_counts(context(spark, location, first_day, last_day).log())
 
 
 def fleet_roster_summary(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Each closed offline spell inside a day: when the connection was lost and when it came
+    back."""
     ctx = context(spark, location, first_day, last_day)
     return reports.fleet_roster_summary(ctx.roster(), ctx.status_log(), ctx.sources.devices)
 
 
 def power_cut_events(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """First and last online/offline status of each device-day that has any, with the count."""
     ctx = context(spark, location, first_day, last_day)
     return reports.power_cut_events(ctx.log(), ctx.dimensions())
 
@@ -281,29 +338,40 @@ def power_cut_events(spark, location, first_day=None, last_day=None) -> DataFram
 # ---- data quality -----------------------------------------------------------------------
 
 def duplicate_event_ids(spark, location) -> DataFrame:
+    """Online and offline events numbered per device and calendar day, with the previous
+    status."""
     return quality.duplicate_event_ids(Sources(spark, location).events)
 
 
 def dangling_position_refs(spark, location) -> DataFrame:
+    """The k newest (or oldest) report days of the period that a stored table (default: none)
+    lacks."""
     s = Sources(spark, location)
     return quality.dangling_position_refs(s.events, s.positions)
 
 
 def unregistered_event_devices(spark, location) -> DataFrame:
+    """Active company-days of the period that the stored analysis (default: none) does not hold
+    yet."""
     s = Sources(spark, location)
     return quality.unregistered_event_devices(s.events, s.devices, s.device_map)
 
 
 def map_conflicts(spark, location) -> DataFrame:
+    """Each (device, vehicle) pair with the vehicle's company, registration, zone, sub-zone and
+    type as reported."""
     s = Sources(spark, location)
     return quality.map_conflicts(s.device_map, s.vehicles)
 
 
 def vehicle_type_conflicts(spark, location) -> DataFrame:
+    """Every roster row on every report day, with the day's window."""
     return quality.vehicle_type_conflicts(Sources(spark, location).vehicle_zones)
 
 
 def silent_roster_devices(spark, location, first_day=None, last_day=None) -> DataFrame:
+    """Distinct (company_id, zone, deviceid) of registered devices fitted in vehicles of active
+    companies."""
     ctx = context(spark, location, first_day, last_day)
     return quality.silent_roster_devices(ctx.roster(), ctx.status_log(), ctx.sources.events, ctx.period)
 
@@ -311,6 +379,7 @@ def silent_roster_devices(spark, location, first_day=None, last_day=None) -> Dat
 # ---- runs over a warehouse (a fresh one under the shared folder unless given) ----------------
 
 def _warehouse(spark, warehouse):
+    """The given warehouse folder, or a new one under the session's shared folder."""
     return warehouse or fresh_location(spark, "warehouse")
 
 
@@ -330,18 +399,25 @@ def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None
 
 
 def refresh_company_vehicle_new(spark, location, warehouse=None) -> DataFrame:
+    """Alarm events of the period whose attributes hold no readable kind, with the first reason
+    that applies."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "company_vehicles_new", "company_vehicles_new")
 
 
 def refresh_device_vehicle_map(spark, location, warehouse=None) -> DataFrame:
+    """Alarm events of the period with the kind read from their JSON attributes (NULL when
+    unreadable), optionally only the given kinds."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "device_vehicle_map", "device_vehicle_map")
 
 
 def refresh_devices(spark, location, warehouse=None) -> DataFrame:
+    """The event log of the period: events inside their own day's window, with their position,
+    one row per id."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "devices", "devices")
 
 
 def refresh_reference_tables(spark, location, warehouse=None) -> DataFrame:
+    """One report window per day of the period: day, start_date, end_date, is_sunday."""
     return refresh.refresh_reference_tables(spark, location, _warehouse(spark, warehouse))
 
 
