@@ -66,7 +66,7 @@ JOBS = {
 CORE = [
     "ingest_events", "status_transitions", "last_status_before", "offline_terms", "power_cut_flag",
     "visibility_loss_analysis", "visibility_report", "eco_driving_report", "malformed_alarm_attributes",
-    "duplicate_event_ids",
+    "duplicate_event_ids", "vehicle_utilization_report", "outage_streaks", "late_arrivals",
 ]
 
 
