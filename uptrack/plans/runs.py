@@ -57,11 +57,13 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def log(self) -> DataFrame:
-        return read_stored(self.spark, self.path("lost_visibility_log"), EVENT_LOG)
+    def log(self, since=None, until=None) -> DataFrame:
+        return read_stored(self.spark, self.path("lost_visibility_log"), EVENT_LOG, since, until)
 
-    def analysis(self) -> DataFrame:
-        return read_stored(self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS)
+    def analysis(self, since=None, until=None) -> DataFrame:
+        return read_stored(
+            self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS, since, until
+        )
 
     def uptime(self) -> DataFrame:
         return read_stored(self.spark, self.path("tbl_visibility"), TBL_VISIBILITY)
@@ -74,12 +76,8 @@ class Warehouse:
 
 
 def _log_between(wh: Warehouse, first: date, last: date) -> DataFrame:
-    """Stored log rows of ``first..last``; the filter prunes day partitions."""
-    return wh.log().where(F.col("log_date").between(F.lit(first), F.lit(last)))
-
-
-def _count_days(df: DataFrame, column: str, first: date, last: date) -> int:
-    return df.where(F.to_date(F.col(column)).between(F.lit(first), F.lit(last))).count()
+    """Stored log rows of ``first..last``, read from those day partitions only."""
+    return wh.log(first, last)
 
 
 # ---- steps --------------------------------------------------------------------------------
@@ -127,7 +125,8 @@ def pending_analysis_rows(
 ) -> DataFrame:
     """Offline-analysis rows of the period whose (company, day) the stored table lacks,
     computed from the stored log and cut from the stored table's lineage."""
-    pending = materialize(fleet.pending_companies(sources.companies, period, wh.analysis()))
+    stored = wh.analysis(period.first_day, period.last_day)
+    pending = materialize(fleet.pending_companies(sources.companies, period, stored))
     roster = fleet.fleet_roster(sources.devices, sources.device_map, sources.vehicles, sources.companies)
     roster = roster.join(pending.select("company_id").distinct(), "company_id", "left_semi")
     log = _log_between(wh, log_first_day, period.last_day)
@@ -142,9 +141,7 @@ def append_analysis(rows: DataFrame, wh: Warehouse) -> int:
 
 def append_uptime_report(sources: Sources, period: ReportPeriod, wh: Warehouse) -> int:
     """Append the uptime report of the period's stored analysis past the table's latest day."""
-    analysis = wh.analysis().where(
-        F.to_date("report_date").between(F.lit(period.first_day), F.lit(period.last_day))
-    )
+    analysis = wh.analysis(period.first_day, period.last_day)
     dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
     rows = reports.visibility_report_rows(analysis, dims)
     return incremental_append(rows, wh.path("tbl_visibility"), TBL_VISIBILITY, "report_date", since=period.first_day)
@@ -171,9 +168,9 @@ def daily_run(spark: SparkSession, location: str, warehouse: str, run_date=None)
     period = report_period(sources.settings, day, day)  # fails here, before any write
     wh = Warehouse(spark, warehouse)
 
-    before_log = _count_days(wh.log(), "log_date", day, day)
+    before_log = wh.log(day, day).count()
     load_event_log(sources, period, wh)
-    log_rows = _count_days(wh.log(), "log_date", day, day) - before_log
+    log_rows = wh.log(day, day).count() - before_log
     analysis_rows = append_analysis(pending_analysis_rows(sources, period, day, wh), wh)
     uptime_rows = append_uptime_report(sources, period, wh)
     harsh_rows = append_harsh_report(period, wh)
@@ -197,7 +194,9 @@ def backfill_days(
     period = report_period(sources.settings, first_day, last_day)
     wh = Warehouse(spark, warehouse)
     load_event_log(sources, period, wh)
-    done_days = wh.analysis().select(F.to_date("report_date").alias("day")).distinct()
+    done_days = wh.analysis(period.first_day, period.last_day).select(
+        F.to_date("report_date").alias("day")
+    ).distinct()
     pending_days = period.frame(spark).select("day").join(done_days, "day", "left_anti")
     rows = pending_analysis_rows(sources, period, period.first_day, wh)
     added = materialize(

@@ -18,17 +18,19 @@ from uptrack.schemas import columns, struct
 PARTITION_COLUMN = "partition_date"
 
 
-def read_stored(spark: SparkSession, path: str | None, ddl: str, since=None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str | None, ddl: str, since=None, until=None) -> DataFrame:
     """A stored table with its declared columns; empty when ``path`` is None or absent.
 
-    ``since`` keeps only days from that date on, as a filter on the partition column, so
-    the other days are never listed into the scan.
+    ``since`` and ``until`` keep only the days between them (inclusive), as filters on the
+    partition column, so the other days are pruned before any file is read.
     """
     if path is not None:
         try:
             df = spark.read.schema(f"{ddl}, {PARTITION_COLUMN} DATE").parquet(path)
             if since is not None:
                 df = df.where(F.col(PARTITION_COLUMN) >= F.lit(since))
+            if until is not None:
+                df = df.where(F.col(PARTITION_COLUMN) <= F.lit(until))
             return df.select(*columns(ddl))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
