@@ -14,7 +14,8 @@ their first half. The words from there on are looked up over the whole corpus. A
 found twice, each window is looked up in turn, which leaves the real repeats.
 
 Lookups are shuffled by hash. Of what occurs more than once within a task, one copy is
-sent, so that a passage found in every document costs one entry a task.
+sent, so that a passage found in every document costs one entry a task. The largest symbol is
+the whole text: equal texts repeat each other throughout, so the second search takes one of them.
 
 Defined results: null and empty texts, and texts shorter than a window, lose nothing unless
 a longer text's rule applies; rows with a null id lose nothing; repeated rows count as
@@ -27,6 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +101,15 @@ def _windows(words: Words, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return run_hashes(words.hashes, WINDOW)[firsts], firsts
 
 
-def _packed(part: int, names: np.ndarray | None, docs: np.ndarray, places: np.ndarray) -> tuple:
-    return part, None if names is None else names.tobytes(), docs.tobytes(), places.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
 
 
-def _entries(names: np.ndarray, docs: np.ndarray, places: np.ndarray, parts: int) -> Iterator[tuple]:
-    """Rows of ``ENTRIES``: what a part has to look up, and what is known to be repeated."""
+def _entries(names: np.ndarray, docs: np.ndarray, places: np.ndarray, parts: int, kind: str) -> Iterator[tuple]:
+    """Rows of ``ENTRIES``: what a part has to look up, and what is known to be repeated.
+
+    Ids are stored as steps from one to the next, which are small where a table is in order.
+    """
     order = np.argsort(names, kind="stable")
     ordered = names[order]
     new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
@@ -117,40 +122,46 @@ def _entries(names: np.ndarray, docs: np.ndarray, places: np.ndarray, parts: int
         for piece in np.split(by_part, cuts):
             if len(piece):
                 own = chosen[piece]
-                yield _packed(int(part[piece[0]]), names[own] if named else None, docs[own], places[own])
+                steps = np.diff(docs[own], prepend=0)
+                yield int(part[piece[0]]), names[own].astype(kind).tobytes() if named else None, _packed(steps), _packed(places[own])
 
 
-def _shared(group: pa.Table) -> pa.Table:
+def _shared(group: pa.Table, kind: str) -> pa.Table:
     """Of one part's entries, the places of those that several tasks sent, and all known ones."""
 
-    def joined(column: str, kind: str, rows: pa.Table) -> np.ndarray:
-        return np.concatenate([np.frombuffer(v.as_py(), kind) for v in rows.column(column)] or [np.zeros(0, kind)])
+    def ids(rows: pa.Table) -> np.ndarray:
+        steps = [np.frombuffer(zstandard.decompress(v.as_py()), "i8") for v in rows.column("docs")]
+        return np.concatenate([np.zeros(0, "i8"), *map(np.cumsum, steps)])
+
+    def places_of(rows: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(zstandard.decompress(v.as_py()) for v in rows.column("places")), "i4")
 
     is_known = group.column("names").is_null()
     known, sent = group.filter(is_known), group.filter(pa.compute.invert(is_known))
-    names = joined("names", "u8", sent)
+    names = np.frombuffer(b"".join(sent.column("names").to_pylist()), kind)
     order = np.argsort(names, kind="stable")
-    ordered = names[order]
-    same = ordered[1:] == ordered[:-1]
+    same = names[order][1:] == names[order][:-1]
     twice = order[np.concatenate(([False], same)) | np.append(same, False)] if len(order) else order
-    docs = np.concatenate([joined("docs", "i8", known), joined("docs", "i8", sent)[twice]])
-    places = np.concatenate([joined("places", "i4", known), joined("places", "i4", sent)[twice]])
-    by_doc = np.argsort(docs, kind="stable")
+    docs = np.concatenate([ids(known), ids(sent)[twice]])
+    places = np.concatenate([places_of(known), places_of(sent)[twice]])
+    by_doc = np.lexsort((places, docs))
     docs, places = docs[by_doc], places[by_doc]
     first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1]))) if len(docs) else np.zeros(0, int)
     lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(docs)), pa.int32()), pa.array(places, pa.int32()))
     return pa.table({"doc_id": pa.array(docs[first], pa.int64()), "places": lists})
 
 
-def repeated_places(rows: DataFrame, name: Callable[[Words, pa.RecordBatch], tuple]) -> DataFrame:
+def repeated_places(rows: DataFrame, name: Callable[[Words, pa.RecordBatch], tuple], kind: str) -> DataFrame:
     """``doc_id`` and ``places`` (indices of words) at which a name stands that occurs elsewhere too.
 
-    ``name`` gives the names and places to look up in some texts.
+    ``name`` gives the names and places to look up in some texts. ``kind`` says how much of a
+    name is compared, besides the part that it was sent to: ``u4`` for a first search, whose
+    finds are looked into further, ``u8`` for a final one.
     """
     parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        columns = list(zip(*_entries(*map(np.concatenate, zip(*held, strict=True)), parts), strict=True))
+        columns = list(zip(*_entries(*map(np.concatenate, zip(*held, strict=True)), parts, kind), strict=True))
         if columns:
             kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
             arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
@@ -171,17 +182,19 @@ def repeated_places(rows: DataFrame, name: Callable[[Words, pa.RecordBatch], tup
         if count:
             yield from send(held)
 
-    found = rows.mapInArrow(look, ENTRIES).groupBy("part").applyInArrow(_shared, "doc_id long, places array<int>")
+    found = rows.mapInArrow(look, ENTRIES).groupBy("part").applyInArrow(lambda part: _shared(part, kind), "doc_id long, places array<int>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
-def _remove(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """Words that no repeated window covers, joined by a space."""
+def _remove(texts: pa.Array, places: pa.Array, copied: pa.Array) -> pa.Array:
+    """Words that no repeated window covers, joined by a space. Of a ``copied`` text, all are."""
     kept, counts, removed = [], [], []
-    for text, starts in zip(texts, places, strict=True):
+    for text, starts, whole in zip(texts, places, copied, strict=True):
         words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
         counts.append(len(words))
-        if starts.is_valid:
+        if whole.as_py() and len(words) >= WINDOW:
+            words = []
+        elif starts.is_valid:
             covered = np.zeros(len(words) + 1, np.int32)
             at = np.unique(starts.values.to_numpy())
             covered[at] += 1
@@ -202,12 +215,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns of these names are replaced; all others stay, ``text`` too.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    near = repeated_places(texts, _anchors)
-    repeats = repeated_places(texts.join(near, "doc_id"), _windows)
-    repeats = repeats.select(F.col("doc_id").alias("repeats_in"), F.col("places").alias("repeats_at"))
-    marked = docs.join(repeats, F.col("doc_id") == F.col("repeats_in"), "left")
+    digests = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(copied, "digest").select("doc_id", (F.col("doc_id") == F.col("first")).alias("is_first")).distinct()
+
+    near = repeated_places(texts, _anchors, "u4").join(copies.where("not is_first"), "doc_id", "left_anti")
+    repeats = repeated_places(texts.join(near, "doc_id"), _windows, "u8")
+    found = repeats.join(copies, "doc_id", "full").select(
+        F.col("doc_id").alias("repeats_in"), F.col("places").alias("repeats_at"), F.col("is_first").isNotNull().alias("is_copied")
+    )
+    marked = docs.join(found, F.col("doc_id") == F.col("repeats_in"), "left")
     remove = F.arrow_udf(_remove, "struct<kept string, n_words long, n_removed long>")
-    done = marked.withColumn("repeats_at", remove("text", "repeats_at"))
+    done = marked.withColumn("repeats_at", remove("text", "repeats_at", "is_copied"))
     columns = ("kept", "n_words", "n_removed")
     return done.select(*(c for c in docs.columns if c not in columns), *(F.col(f"repeats_at.{c}") for c in columns))
 
