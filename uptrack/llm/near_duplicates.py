@@ -8,8 +8,10 @@ Every point falls on one of the signature's registers, and each register keeps t
 Two documents agree on a register with the probability of their weighted Jaccard likeness.
 
 Documents with equal bands are candidates. Their bags are then compared in full, so every
-link is a real likeness of 0.8 or more. Candidates are first compared with one document of
-their band, which joins most groups; then all pairs that are still in different groups are.
+link is a real likeness of 0.8 or more. In each round, the documents of a band are compared
+with one of them, chosen anew, unless links have joined them already. Large groups grow
+together in a few rounds. Once few pairs are left, or a round finds no link, all pairs of a band
+that are still in different groups are compared, so no group is missed.
 
 Defined results: a document of fewer than five words is one run; null texts and texts of white
 space have no runs and are alike to nothing; equal texts with words are always in one group,
@@ -19,9 +21,11 @@ repeated rows included.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ RUN_WORDS, THRESHOLD = 5, 0.8
 #: Likeness 0.8 shares one of the bands with probability 0.997; likeness 0.5 with 0.17.
 BANDS, BAND_ROWS = 24, 7
 REGISTERS = BANDS * BAND_ROWS
+#: Pairs for each row of the bands that are few enough to compare them all.
+FEW_PAIRS = 2
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,25 +121,31 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's bag as sorted 64-bit names, one for each occurrence of a run."""
+    """Each packed text's bag as sorted 32-bit names, one for each occurrence of a run."""
     for batch in batches:
-        for words in chunks_of_words(batch.column("text")):
+        texts = pa.array([zstandard.decompress(t.as_py()) for t in batch.column("packed")], pa.binary())
+        for words in chunks_of_words(texts):
             text, runs, counts = bags(words)
             occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             names = mixed(np.repeat(runs, counts) + mixed(occurrence.astype(np.uint64)))
             sizes = np.bincount(text, counts, len(words.bounds) - 1).astype(int)
-            packed = [np.sort(part).tobytes() for part in np.split(names, np.cumsum(sizes)[:-1])]
+            names = names.astype(np.uint32)
+            packed = [np.unique(part).tobytes() for part in np.split(names, np.cumsum(sizes)[:-1])]
             ids = batch.column("doc_id").slice(words.rows.start, len(sizes))
             yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], names=["doc_id", "bag"])
 
 
 def likeness(a: bytes, b: bytes) -> float:
     """Weighted Jaccard likeness of two packed bags."""
-    one, other = np.frombuffer(a, "u8"), np.frombuffer(b, "u8")
+    one, other = np.frombuffer(a, "u4"), np.frombuffer(b, "u4")
     common = len(np.intersect1d(one, other, assume_unique=True))
     return common / max(len(one) + len(other) - common, 1)
 
 
+def _pack(texts: pa.Array) -> pa.Array:
+    return pa.array([zstandard.compress(t.as_py().encode("utf-8", "surrogatepass"), 1) for t in texts], pa.binary())
+
+
 def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([likeness(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.float64())
 
@@ -155,7 +167,9 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     banded = stored(banded.join(shared, "band"), "bands")
     candidates = banded.select(F.col("first_id").alias("doc_id")).distinct()
-    bag = stored(texts.join(candidates, "doc_id").mapInArrow(_bag_rows, "doc_id long, bag binary"), "bags")
+    # Texts are packed before they are shuffled, and only those of candidates are opened again.
+    packed = texts.select("doc_id", F.arrow_udf(_pack, "binary")("text").alias("packed"))
+    bag = stored(packed.join(candidates, "doc_id").mapInArrow(_bag_rows, "doc_id long, bag binary"), "bags")
     alike = F.arrow_udf(_alike, "double")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -164,20 +178,34 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         compared = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(one, "a").join(other, "b")
         return compared.where(alike("bag_a", "bag_b") >= threshold).select("a", "b")
 
-    leaders = banded.groupBy("band").agg(F.min("first_id").alias("a"))
-    links = stored(linked(banded.join(leaders, "band").select("a", F.col("first_id").alias("b"))), "links")
-    groups = stored(connected_components(links), "groups")
-
-    # What a band still holds in different groups is compared in full.
-    grouped = banded.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select("band", "first_id", F.coalesce("component", "first_id").alias("group_id"))
-    mixed_bands = grouped.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high").select("band")
-    open_rows = stored(grouped.join(mixed_bands, "band"), "open")
-    left = open_rows.select("band", F.col("first_id").alias("a"), F.col("group_id").alias("group_a"))
-    right = open_rows.select("band", F.col("first_id").alias("b"), F.col("group_id").alias("group_b"))
-    more = linked(left.join(right, "band").where("group_a < group_b").select("a", "b"))
-    joined = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
-
-    found = members.join(joined, "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("group_id"))
+    links = banded.sparkSession.createDataFrame([], "a long, b long")
+    joined = links.toDF("node", "component")
+    for turn in count():
+        group = F.coalesce("component", "first_id").alias("group_id")
+        grouped = banded.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left").select("band", "first_id", group)
+        sizes = grouped.groupBy("band", "group_id").agg(F.count("*").alias("n")).groupBy("band")
+        pairs = sizes.agg(F.sum("n").alias("rows"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
+        left = pairs.agg(F.sum("rows"), F.sum("pairs")).first()
+        if not left[0]:
+            break
+        other = stored(
+            grouped.join(pairs, "band").select("band", F.col("first_id").alias("b"), F.col("group_id").alias("group_b")), "open"
+        )
+        banded = other.select("band", F.col("b").alias("first_id"))
+        compare_all = left[1] <= FEW_PAIRS * left[0] or (turn and not found_some)
+        if compare_all:
+            one = other.select("band", F.col("b").alias("a"), F.col("group_b").alias("group_a"))
+        else:
+            chosen = F.min(F.struct(F.xxhash64("b", F.lit(turn)), F.col("b").alias("a"), F.col("group_b").alias("group_a")))
+            one = other.groupBy("band").agg(chosen.alias("one")).select("band", "one.a", "one.group_a")
+        new = stored(linked(one.join(other, "band").where("group_a != group_b").select("a", "b")), "links")
+        found_some = not new.isEmpty()
+        links = links.union(new)
+        joined = stored(connected_components(links), "groups")
+        if compare_all:
+            break
+
+    found = members.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("group_id"))
     found = found.groupBy(F.col("doc_id").alias("member")).agg(F.min("group_id").alias("group_id"))
     component = F.coalesce("group_id", "doc_id")
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("member"), "left").select("doc_id", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -57,8 +57,8 @@ def _hash_words(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np
 
 
 def chunks_of_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of all ``texts`` (null: none), some megabytes of text at a time."""
-    encoded = [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in texts]
+    """The words of all ``texts`` (strings or their UTF-8; null: none), some megabytes at a time."""
+    encoded = [t.as_py() or b"" for t in (texts if pa.types.is_binary(texts.type) else texts.cast(pa.binary()))]
     sizes = [len(t) for t in encoded]
     first, total = 0, 0
     for i, size in enumerate(sizes):
