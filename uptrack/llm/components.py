@@ -8,6 +8,7 @@ which combines a hub's edges before they are shuffled, and joins split a hub's p
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         seen = mark
         state = stored(_small_star(_large_star(state)), "links")
+
+
+def unite(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``group`` (least member known for each vector) after linking ``i`` with ``j``."""
+    while True:
+        a, b = group[i], group[j]
+        apart = a != b
+        if not apart.any():
+            return group
+        np.minimum.at(group, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while not np.array_equal(group, further := group[group]):
+            group = further

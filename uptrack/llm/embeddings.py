@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptrack.llm.components import connected_components
+from uptrack.llm.components import connected_components, unite
 from uptrack.llm.stored import stored
 
 THRESHOLD = 0.98
@@ -63,18 +63,6 @@ def possible_pairs(a: Quantised, b: Quantised, rows: slice, threshold: float) ->
     return i + rows.start, j
 
 
-def _unite(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """``group`` (least member known for each vector) after linking ``i`` with ``j``."""
-    while True:
-        a, b = group[i], group[j]
-        apart = a != b
-        if not apart.any():
-            return group
-        np.minimum.at(group, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while not np.array_equal(group, further := group[group]):
-            group = further
-
-
 def links_in_tile(vectors: np.ndarray, copies: np.ndarray, first: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector, counting copies, and the least index of its group.
 
@@ -96,7 +84,7 @@ def links_in_tile(vectors: np.ndarray, copies: np.ndarray, first: int, threshold
             a, b = a[linked], b[linked]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            group = _unite(group, a, b)
+            group = unite(group, a, b)
     return links, group
 
 

@@ -7,11 +7,9 @@ the document has, so a run that occurs a million times costs twenty streams, not
 Every point falls on one of the signature's registers, and each register keeps the first.
 Two documents agree on a register with the probability of their weighted Jaccard likeness.
 
-Documents with equal bands are candidates. Their bags are then compared in full, so every
-link is a real likeness of 0.8 or more. In each round, the documents of a band are compared
-with one of them, chosen anew, unless links have joined them already. Large groups grow
-together in a few rounds. Once few pairs are left, or a round finds no link, all pairs of a band
-that are still in different groups are compared, so no group is missed.
+Documents with equal bands are candidates. Their bags are compared in full, so every link is a
+real likeness of 0.8 or more. The documents of a band meet in one task, or in several if they
+are many, which returns as many links as hold its groups together, never all pairs.
 
 Defined results: a document of fewer than five words is one run; null texts and texts of white
 space have no runs and are alike to nothing; equal texts with words are always in one group,
@@ -21,7 +19,6 @@ repeated rows included.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptrack.llm.components import connected_components
+from uptrack.llm.components import connected_components, unite
 from uptrack.llm.stored import stored
 from uptrack.llm.words import Words, chunks_of_words, mixed, run_hashes
 
@@ -37,8 +34,10 @@ RUN_WORDS, THRESHOLD = 5, 0.8
 #: Likeness 0.8 shares one of the bands with probability 0.997; likeness 0.5 with 0.17.
 BANDS, BAND_ROWS = 24, 7
 REGISTERS = BANDS * BAND_ROWS
-#: Pairs for each row of the bands that are few enough to compare them all.
-FEW_PAIRS = 2
+#: Documents of a band in one block; two blocks are compared at once.
+BLOCK_ROWS = 512
+#: Runs that are looked at together when documents are compared.
+RUNS_AT_ONCE = 4096
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,19 +134,36 @@ def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], names=["doc_id", "bag"])
 
 
-def likeness(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard likeness of two packed bags."""
-    one, other = np.frombuffer(a, "u4"), np.frombuffer(b, "u4")
-    common = len(np.intersect1d(one, other, assume_unique=True))
-    return common / max(len(one) + len(other) - common, 1)
+def likenesses(packed: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard likeness of every two packed bags."""
+    names = [np.frombuffer(bag, "u4") for bag in packed]
+    sizes = np.array([len(n) for n in names], np.float64)
+    owner = np.repeat(np.arange(len(names)), sizes.astype(int))
+    _, column, found = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    shared = found > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    common = np.zeros((len(names), len(names)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for start in range(0, int(shared.sum()), RUNS_AT_ONCE):
+        low, high = np.searchsorted(column, (start, start + RUNS_AT_ONCE))
+        holds = np.zeros((len(names), min(RUNS_AT_ONCE, int(shared.sum()) - start)), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds @ holds.T
+    return common / np.maximum(sizes[:, None] + sizes - common, 1)
 
 
 def _pack(texts: pa.Array) -> pa.Array:
     return pa.array([zstandard.compress(t.as_py().encode("utf-8", "surrogatepass"), 1) for t in texts], pa.binary())
 
 
-def _alike(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([likeness(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.float64())
+def _links(rows: pa.Table, threshold: float) -> pa.Table:
+    """Pairs (a, b) that hold together the groups among some documents."""
+    ids = rows.column("doc_id").to_numpy()
+    alike = np.triu(likenesses(rows.column("bag").to_pylist()) >= threshold - 1e-6, 1)
+    group = unite(np.arange(len(ids)), *np.nonzero(alike))
+    linked = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"a": ids[group[linked]], "b": ids[linked]})
 
 
 def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,46 +180,24 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     firsts = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = signed.join(firsts.select("digest", F.col("first.doc_id").alias("first_id")), "digest").select("doc_id", "first_id")
     banded = firsts.select(F.explode("first.bands").alias("band"), F.col("first.doc_id").alias("first_id"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    banded = stored(banded.join(shared, "band"), "bands")
-    candidates = banded.select(F.col("first_id").alias("doc_id")).distinct()
+    # Of bands with the same documents, one is enough.
+    members_of = banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("first_id")).alias("set"))
+    chosen = members_of.where("n > 1").groupBy("n", "set").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")
+    banded = stored(banded.join(chosen.select("band", blocks), "band").withColumnRenamed("first_id", "doc_id"), "bands")
+    candidates = banded.select("doc_id").distinct()
     # Texts are packed before they are shuffled, and only those of candidates are opened again.
     packed = texts.select("doc_id", F.arrow_udf(_pack, "binary")("text").alias("packed"))
     bag = stored(packed.join(candidates, "doc_id").mapInArrow(_bag_rows, "doc_id long, bag binary"), "bags")
-    alike = F.arrow_udf(_alike, "double")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the ``pairs`` (a, b) that are alike."""
-        one, other = (bag.select(F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in ("a", "b"))
-        compared = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(one, "a").join(other, "b")
-        return compared.where(alike("bag_a", "bag_b") >= threshold).select("a", "b")
-
-    links = banded.sparkSession.createDataFrame([], "a long, b long")
-    joined = links.toDF("node", "component")
-    for turn in count():
-        group = F.coalesce("component", "first_id").alias("group_id")
-        grouped = banded.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left").select("band", "first_id", group)
-        sizes = grouped.groupBy("band", "group_id").agg(F.count("*").alias("n")).groupBy("band")
-        pairs = sizes.agg(F.sum("n").alias("rows"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
-        left = pairs.agg(F.sum("rows"), F.sum("pairs")).first()
-        if not left[0]:
-            break
-        other = stored(
-            grouped.join(pairs, "band").select("band", F.col("first_id").alias("b"), F.col("group_id").alias("group_b")), "open"
-        )
-        banded = other.select("band", F.col("b").alias("first_id"))
-        compare_all = left[1] <= FEW_PAIRS * left[0] or (turn and not found_some)
-        if compare_all:
-            one = other.select("band", F.col("b").alias("a"), F.col("group_b").alias("group_a"))
-        else:
-            chosen = F.min(F.struct(F.xxhash64("b", F.lit(turn)), F.col("b").alias("a"), F.col("group_b").alias("group_a")))
-            one = other.groupBy("band").agg(chosen.alias("one")).select("band", "one.a", "one.group_a")
-        new = stored(linked(one.join(other, "band").where("group_a != group_b").select("a", "b")), "links")
-        found_some = not new.isEmpty()
-        links = links.union(new)
-        joined = stored(connected_components(links), "groups")
-        if compare_all:
-            break
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    tiles = banded.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = tiles.select("doc_id", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = (
+        tiles.join(bag, "doc_id")
+        .groupBy("band", "low", "high")
+        .applyInArrow(lambda rows: _links(rows, threshold), "a long, b long")
+    )
+    joined = connected_components(links)
 
     found = members.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("group_id"))
     found = found.groupBy(F.col("doc_id").alias("member")).agg(F.min("group_id").alias("group_id"))
