@@ -29,7 +29,7 @@ WORD_PATTERN = regex.compile(
 )
 
 #: Words whose tokens a Python worker keeps. Later words are encoded each time they occur.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Longer words are rarely seen twice and would fill the memory kept for the cache.
 CACHED_LENGTH = 64
 
