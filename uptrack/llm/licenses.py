@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from uptrack.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, STATEMENTS
 
 #: Lines that only say who holds the rights.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n©]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n©]*(copyright[^\p{L}\n]*(\(c\)|©|[0-9]{4})|\(c\) *[0-9]|©|all rights reserved)[^\n]*$"
+)
 
 #: Spellings that mean the same in a licence, and the one that is kept.
 EQUIVALENT = [
