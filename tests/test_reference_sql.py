@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from inspect import signature
+
 import pytest
 
 from oracle import diff, duck_rows
 from uptrack.plans import jobs
 from uptrack.plans.reference_sql import REFERENCE_SQL
 
+TIMES = {
+    "first_day": "2026-10-01",
+    "last_day": "2026-11-30",
+    "start": "2026-10-01 00:00:00",
+    "end": "2026-11-30 23:59:59",
+    "as_of": "2026-11-30 23:59:59",
+    "run_date": "2026-12-01",
+}
+
 JOBS = {
     "report_windows": jobs.report_windows,
     "source_scan": jobs.scan_events,
@@ -71,7 +82,9 @@ CORE = [
 
 
 def _check(spark, location, name):
-    df = JOBS[name](spark, str(location))
+    job = JOBS[name]
+    chosen = {k: v for k, v in TIMES.items() if k in signature(job).parameters}
+    df = job(spark, str(location), **chosen)
     names, expected = duck_rows(str(location), REFERENCE_SQL[name])
     assert df.columns == names
     problem = diff([tuple(r) for r in df.collect()], expected)

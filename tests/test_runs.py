@@ -5,22 +5,27 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import normalize
 from uptrack.operators import events
-from uptrack.operators.periods import feed_period, report_period
+from uptrack.operators.periods import report_period
 from uptrack.plans import jobs, runs
 from uptrack.sources.sinks import (
     append_rows,
     incremental_append,
     incremental_rows,
+    overwrite_days,
     read_snapshot,
     read_stored,
     refresh_snapshot,
 )
+from uptrack.session import configure
+from uptrack.functions.attributes import alarm_kind
 from uptrack.sources.tables import Sources
 from uptrack.streaming.ingest import run_event_log_stream
 from uptrack.schemas import ECO_DRIVING
@@ -35,7 +40,7 @@ def small(data_dir):
 
 @pytest.fixture(scope="module")
 def last_day(spark, small):
-    return feed_period(Sources(spark, small).events)[1]
+    return date(2026, 11, 30)
 
 
 def _counts(df):
@@ -96,7 +101,7 @@ def test_multi_day_analysis_equals_single_days(spark, small, last_day):
 
 
 def test_offline_duration_bounds(spark, small):
-    rows = jobs.visibility_loss_analysis(spark, small)
+    rows = jobs.visibility_loss_analysis(spark, small, "2026-10-01", "2026-11-30")
     stats = rows.agg(F.min("offline_duration"), F.max("offline_duration")).first()
     assert 0 <= stats[0] and stats[1] <= 86400
 
@@ -237,4 +242,33 @@ def test_refresh_reference_tables_reports_every_task(spark, small, scratch):
         copy = read_snapshot(spark, f"{scratch}/{table}", sources.table(table).schema)
         assert normalize(copy.collect()) == normalize(sources.table(table).collect())
     missing = [task for task, (_, status) in result.items() if status == "source missing"]
-    assert len(missing) == 6
+    absent = [t for t, table, _ in REFERENCE_TASKS if not Path(small, f"{table}.parquet").exists()]
+    assert missing == absent
+
+
+def test_daily_runs_add_up_to_one_long_run(spark, small, scratch, last_day):
+    """Each run looks back over what earlier runs stored, for statuses and outage counts."""
+    days = [last_day - timedelta(days=k) for k in (2, 1, 0)]
+    for day in days:
+        runs.daily_run(spark, small, scratch, day + timedelta(days=1))
+    wh = runs.Warehouse(spark, scratch)
+    once = jobs.visibility_loss_analysis(spark, small, days[0], last_day)
+    assert wh.analysis().exceptAll(once).isEmpty() and once.exceptAll(wh.analysis()).isEmpty()
+    last = F.to_date("report_date") == F.lit(last_day)
+    report = jobs.visibility_report(spark, small, days[0], last_day).where(last)
+    assert normalize(wh.uptime().where(last).collect()) == normalize(report.collect())
+
+
+def test_overwriting_empties_days_without_new_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, date(2024, 1, 1)), (2, date(2024, 1, 2)), (3, date(2024, 1, 3))], "id INT, day DATE")
+    path = f"{scratch}/table"
+    append_rows(rows, path, "day")
+    overwrite_days(rows.where("id = 1"), path, "day", [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 9)])
+    assert sorted(r.id for r in read_stored(spark, path, "id INT, day DATE").collect()) == [1, 3]
+
+
+def test_only_whole_json_texts_hold_a_kind(spark):
+    configure(spark)
+    texts = ['{"alarm":"sos"}', '{"alarm":"sos"} rest', '{"alarm":"sos"}]', '{"alarm":"sos"}}', '{"alarm":"sos"},1', '{"a":1,"a":2,"alarm":"sos"}']
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    assert [r[1] for r in frame.select("i", alarm_kind(F.col("t"))).orderBy("i").collect()] == ["sos", None, None, None, None, "sos"]

@@ -39,12 +39,12 @@ def test_jdbc_window_scan_round_trip(spark, data_dir):
 
 
 def test_event_window_reaches_the_scan(spark, data_dir):
-    plan = _plan(jobs.scan_events(spark, str(data_dir / "sf0.001")))
+    plan = _plan(jobs.scan_events(spark, str(data_dir / "sf0.001"), "2026-10-01", "2026-11-30 23:59:59"))
     assert "PushedFilters: [IsNotNull(eventtime), GreaterThanOrEqual(eventtime" in plan
 
 
 def test_flagship_plan(spark, data_dir):
-    df = jobs.visibility_loss_analysis(spark, str(data_dir / "sf0.001"))
+    df = jobs.visibility_loss_analysis(spark, str(data_dir / "sf0.001"), "2026-10-01", "2026-11-30")
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

@@ -15,7 +15,14 @@ ALARM_PATH = "$.alarm"
 
 
 def _parsed(attributes: Column) -> Column:
-    return F.try_parse_json(attributes)
+    """The text as VARIANT, NULL unless all of it is one JSON value.
+
+    The parser ignores what follows a value. Inside brackets and as a member such a rest breaks
+    the syntax of one or the other.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), attributes, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), attributes, F.lit("}")))
+    return F.when(in_list.isNotNull() & as_member.isNotNull(), F.try_parse_json(attributes))
 
 
 def alarm_kind(attributes: Column) -> Column:

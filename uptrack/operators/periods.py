@@ -133,19 +133,3 @@ def pending_windows(
     missing = windows.join(done, "day", "left_anti")
     order = F.col("day").desc() if newest else F.col("day").asc()
     return missing.orderBy(order).limit(k)
-
-
-def feed_period(events: DataFrame, horizon_days: int = 366) -> tuple[date, date]:
-    """The report days a feed covers: from its earliest to its latest event date.
-
-    Timestamps more than ``horizon_days`` before the latest event are left out of the
-    period: they come from tracker clock faults or from history that is not re-reported.
-    One pass over the event-time column; only the distinct event dates reach the driver,
-    at most one value per calendar day.
-    """
-    days = sorted(r[0] for r in events.select(F.to_date("eventtime").alias("d")).distinct().collect() if r[0])
-    if not days:
-        raise ValueError("the event feed is empty")
-    last = days[-1]
-    first = next(d for d in days if d >= last - timedelta(days=horizon_days))
-    return first, last

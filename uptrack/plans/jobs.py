@@ -1,23 +1,19 @@
 """Jobs over a folder of source tables: each takes ``(spark, location, ...)`` and returns
 the DataFrame it computes, without writing anything.
 
-``location`` holds one Parquet table per source (``tc_events.parquet`` and so on). Report
-days default to the span of the event feed (see ``feed_period``); pass ``first_day`` and
-``last_day`` to choose them. The stateful runs that write tables are in ``plans.runs``.
+``location`` holds one Parquet table per source (``tc_events.parquet`` and so on). The
+caller chooses the report days, ``first_day`` to ``last_day``; no job reads events to find them. The stateful runs that write tables are in ``plans.runs``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from uptrack.operators import availability, events, fleet, quality, reports, utilization
 from uptrack.operators.periods import (
     ReportPeriod,
     as_date,
-    feed_period,
     pending_windows,
     report_period,
 )
@@ -68,14 +64,10 @@ class Context:
 
 
 def context(
-    spark: SparkSession, location: str, first_day=None, last_day=None, log_first_day=None
+    spark: SparkSession, location: str, first_day, last_day, log_first_day=None
 ) -> Context:
-    """The sources of ``location`` and the report period (default: the feed's span) of one job."""
+    """The sources of ``location`` and the report period of one job."""
     sources = Sources(spark, location)
-    if first_day is None or last_day is None:
-        feed_first, feed_last = feed_period(sources.events)
-        first_day = feed_first if first_day is None else first_day
-        last_day = feed_last if last_day is None else last_day
     period = report_period(sources.settings, first_day, last_day)
     log_period = period if log_first_day is None else replace(period, first_day=as_date(log_first_day))
     return Context(sources, period, log_period)
@@ -83,41 +75,37 @@ def context(
 
 # ---- periods, sources and the event log -------------------------------------------------
 
-def report_windows(spark, location, first_day=None, last_day=None) -> DataFrame:
+def report_windows(spark, location, first_day, last_day) -> DataFrame:
     """One report window per day of the period: day, start_date, end_date, is_sunday."""
     ctx = context(spark, location, first_day, last_day)
     return ctx.period.frame(spark)
 
 
-def scan_events(spark, location, start=None, end=None) -> DataFrame:
-    """Stored events of a time window, copies kept; defaults to the feed's report period."""
-    if start is None or end is None:
-        ctx = context(spark, location)
-        start = start or datetime.combine(ctx.period.first_day, datetime.min.time())
-        end = end or f"{ctx.period.last_day} {ctx.period.end_time}"
+def scan_events(spark, location, start, end) -> DataFrame:
+    """Stored events of a time window, copies kept."""
     return source_scan(spark, location, start, end)
 
 
-def event_log(spark, location, first_day=None, last_day=None) -> DataFrame:
+def event_log(spark, location, first_day, last_day) -> DataFrame:
     """The event log of the period: events inside their own day's window, with their position,
     one row per id."""
     return context(spark, location, first_day, last_day).log()
 
 
-def event_log_upsert(spark, location, first_day=None, last_day=None, stored_path=None) -> DataFrame:
+def event_log_upsert(spark, location, first_day, last_day, stored_path=None) -> DataFrame:
     """The stored log (default: none) with this period's events upserted by id."""
     ctx = context(spark, location, first_day, last_day)
     stored = read_stored(spark, stored_path, EVENT_LOG)
     return events.merge_event_log(stored, ctx.log())
 
 
-def alarm_events(spark, location, first_day=None, last_day=None, kinds=None) -> DataFrame:
+def alarm_events(spark, location, first_day, last_day, kinds=None) -> DataFrame:
     """Alarm events of the period with the kind read from their JSON attributes (NULL when
     unreadable), optionally only the given kinds."""
     return events.alarm_events(context(spark, location, first_day, last_day).log(), kinds)
 
 
-def malformed_alarm_attributes(spark, location, first_day=None, last_day=None) -> DataFrame:
+def malformed_alarm_attributes(spark, location, first_day, last_day) -> DataFrame:
     """Alarm events of the period whose attributes hold no readable kind, with the first reason
     that applies."""
     log = context(spark, location, first_day, last_day).status_log()
@@ -133,7 +121,7 @@ def fleet_roster(spark, location) -> DataFrame:
     return fleet.fleet_roster(s.devices, s.device_map, s.vehicles, s.companies)
 
 
-def device_day_spine(spark, location, first_day=None, last_day=None) -> DataFrame:
+def device_day_spine(spark, location, first_day, last_day) -> DataFrame:
     """Every roster row on every report day, with the day's window."""
     ctx = context(spark, location, first_day, last_day)
     return fleet.device_day_spine(ctx.roster(), ctx.period)
@@ -146,7 +134,7 @@ def report_dimensions(spark, location) -> DataFrame:
     return fleet.report_dimensions(s.devices, s.device_map, s.vehicles, s.vehicle_zones)
 
 
-def pending_companies(spark, location, first_day=None, last_day=None, analysis_path=None) -> DataFrame:
+def pending_companies(spark, location, first_day, last_day, analysis_path=None) -> DataFrame:
     """Active company-days of the period that the stored analysis (default: none) does not hold
     yet."""
     ctx = context(spark, location, first_day, last_day)
@@ -155,7 +143,7 @@ def pending_companies(spark, location, first_day=None, last_day=None, analysis_p
 
 
 def pending_report_days(
-    spark, location, first_day=None, last_day=None, k=7, newest=True, stored_path=None,
+    spark, location, first_day, last_day, k=7, newest=True, stored_path=None,
     date_column="report_date",
 ) -> DataFrame:
     """The k newest (or oldest) report days of the period that a stored table (default: none)
@@ -167,67 +155,64 @@ def pending_report_days(
 
 # ---- offline analysis -------------------------------------------------------------------
 
-def status_transitions(spark, location, first_day=None, last_day=None) -> DataFrame:
+def status_transitions(spark, location, first_day, last_day) -> DataFrame:
     """Online and offline events numbered per device and calendar day, with the previous
     status."""
     return availability.status_transitions(context(spark, location, first_day, last_day).status_log())
 
 
-def device_day_bounds(spark, location, first_day=None, last_day=None) -> DataFrame:
+def device_day_bounds(spark, location, first_day, last_day) -> DataFrame:
     """First and last online/offline status of each device-day that has any, with the count."""
     return availability.device_day_bounds(context(spark, location, first_day, last_day).status_log())
 
 
-def offline_intervals(spark, location, first_day=None, last_day=None) -> DataFrame:
+def offline_intervals(spark, location, first_day, last_day) -> DataFrame:
     """Each closed offline spell inside a day: when the connection was lost and when it came
     back."""
     log = context(spark, location, first_day, last_day).status_log()
     return availability.offline_intervals(availability.status_transitions(log))
 
 
-def last_status_before(spark, location, first_day=None, last_day=None, log_first_day=None) -> DataFrame:
+def last_status_before(spark, location, first_day, last_day, log_first_day=None) -> DataFrame:
     """Each roster device's last online/offline status before each report day's window opened."""
     ctx = context(spark, location, first_day, last_day, log_first_day)
     return availability.last_status_before(ctx.status_log(), ctx.roster(), ctx.period)
 
 
-def offline_terms(spark, location, first_day=None, last_day=None, log_first_day=None) -> DataFrame:
+def offline_terms(spark, location, first_day, last_day, log_first_day=None) -> DataFrame:
     """Head gap, mid gaps, tail gap and silent day of each roster device and report day, and
     their sum."""
     ctx = context(spark, location, first_day, last_day, log_first_day)
     return availability.offline_terms(ctx.status_log(), ctx.roster(), ctx.period).drop("start_date")
 
 
-def power_cut_flag(spark, location, first_day=None, last_day=None) -> DataFrame:
+def power_cut_flag(spark, location, first_day, last_day) -> DataFrame:
     """Whether each roster device raised a power-cut alarm inside each report day's window, and
     how many."""
     ctx = context(spark, location, first_day, last_day)
     return availability.power_cut_flag(ctx.status_log(), ctx.roster(), ctx.period)
 
 
-def visibility_loss_analysis(spark, location, first_day=None, last_day=None, log_first_day=None) -> DataFrame:
+def visibility_loss_analysis(spark, location, first_day, last_day, log_first_day=None) -> DataFrame:
     """Offline seconds and power-cut flag of every roster device and report day."""
     return context(spark, location, first_day, last_day, log_first_day).analysis()
 
 
-def device_current_status(spark, location, as_of=None) -> DataFrame:
-    """Each tracker's connection status at ``as_of`` (default: end of the feed's last window),
-    since when, and seconds offline."""
+def device_current_status(spark, location, as_of) -> DataFrame:
+    """Each tracker's connection status at ``as_of``, since when, and seconds
+    offline."""
     s = Sources(spark, location)
-    if as_of is None:
-        ctx = context(spark, location)
-        as_of = f"{ctx.period.last_day} {ctx.period.end_time}"
     return availability.device_current_status(s.events, as_of)
 
 
 # ---- reports ------------------------------------------------------------------------------
 
-def visibility_percent(spark, location, first_day=None, last_day=None) -> DataFrame:
+def visibility_percent(spark, location, first_day, last_day) -> DataFrame:
     """Online and offline percentages of each analysis row, truncated to three decimals."""
     return reports.visibility_percent(context(spark, location, first_day, last_day).analysis())
 
 
-def visibility_report(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
+def visibility_report(spark, location, first_day, last_day, target_path=None) -> DataFrame:
     """Uptime-report rows of the period dated after a stored report's latest day (default: no
     stored report, so all)."""
     ctx = context(spark, location, first_day, last_day)
@@ -235,7 +220,7 @@ def visibility_report(spark, location, first_day=None, last_day=None, target_pat
     return incremental_rows(ctx.report_rows(), target, "report_date")
 
 
-def registration_rank(spark, location, first_day=None, last_day=None) -> DataFrame:
+def registration_rank(spark, location, first_day, last_day) -> DataFrame:
     """Each registration's row count in the uptime report and its rank (cnt) over the whole
     report."""
     ctx = context(spark, location, first_day, last_day)
@@ -243,7 +228,7 @@ def registration_rank(spark, location, first_day=None, last_day=None) -> DataFra
     return reports.registration_ranks(pairs)
 
 
-def repeat_outage_count(spark, location, first_day=None, last_day=None) -> DataFrame:
+def repeat_outage_count(spark, location, first_day, last_day) -> DataFrame:
     """Per device: uptime-report rows with a full-day outage, and that number when at least
     two."""
     ctx = context(spark, location, first_day, last_day)
@@ -251,20 +236,20 @@ def repeat_outage_count(spark, location, first_day=None, last_day=None) -> DataF
     return reports.repeat_outage_counts(pairs)
 
 
-def eco_driving_report(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
-    """Harsh acceleration, braking and cornering alarms of the period dated after a stored
-    table's latest day (default: all)."""
+def eco_driving_report(spark, location, first_day, last_day, target_path=None) -> DataFrame:
+    """Harsh-driving alarms of the period dated after a stored table's latest day
+    (default: no stored table, so all)."""
     ctx = context(spark, location, first_day, last_day)
     target = read_stored(spark, target_path, ECO_DRIVING)
     return reports.eco_driving_report(ctx.harsh_rows(), target)
 
 
-def incremental_eco_driving(spark, location, first_day=None, last_day=None, target_path=None) -> DataFrame:
-    """The harsh-driving rows an incremental append would add to the stored table."""
+def incremental_eco_driving(spark, location, first_day, last_day, target_path=None) -> DataFrame:
+    """Harsh-driving rows of the period dated after a stored table's latest day."""
     return eco_driving_report(spark, location, first_day, last_day, target_path)
 
 
-def missed_late_alarms(spark, location, first_day=None, last_day=None, stored_path=None) -> DataFrame:
+def missed_late_alarms(spark, location, first_day, last_day, stored_path=None) -> DataFrame:
     """Harsh acceleration, braking and cornering alarms of the period dated after a stored
     table's latest day (default: all)."""
     ctx = context(spark, location, first_day, last_day)
@@ -272,65 +257,59 @@ def missed_late_alarms(spark, location, first_day=None, last_day=None, stored_pa
     return reports.missed_late_alarms(ctx.harsh_rows(), stored)
 
 
-def company_daily_visibility(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Per device: uptime-report rows with a full-day outage, and that number when at least
-    two."""
+def company_daily_visibility(spark, location, first_day, last_day) -> DataFrame:
+    """Per company and day: devices measured, offline time, mean visibility, full outages
+    and power cuts."""
     return reports.company_daily_visibility(context(spark, location, first_day, last_day).analysis())
 
 
-def zone_weekly_visibility(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Each registration's row count in the uptime report and its rank (cnt) over the whole
-    report."""
+def zone_weekly_visibility(spark, location, first_day, last_day) -> DataFrame:
+    """Mean visibility per company, zone and week of the month."""
     return reports.zone_weekly_visibility(context(spark, location, first_day, last_day).report_rows())
 
 
-def sunday_visibility_split(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Uptime-report rows of the period dated after a stored report's latest day (default: no
-    stored report, so all)."""
+def sunday_visibility_split(spark, location, first_day, last_day) -> DataFrame:
+    """Mean visibility per company on Sundays and on other days."""
     return reports.sunday_visibility_split(context(spark, location, first_day, last_day).report_rows())
 
 
-def vehicle_uptime_summary(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Online and offline percentages of each analysis row, truncated to three decimals."""
+def vehicle_uptime_summary(spark, location, first_day, last_day) -> DataFrame:
+    """Per vehicle: days reported, mean visibility, full-outage days and power-cut days."""
     ctx = context(spark, location, first_day, last_day)
     return reports.vehicle_uptime_summary(ctx.analysis(), ctx.dimensions())
 
 
-def harsh_driving_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Each tracker's connection status at ``as_of`` (default: end of the feed's last window),
-    since when, and seconds offline."""
+def harsh_driving_daily_counts(spark, location, first_day, last_day) -> DataFrame:
+    """Harsh acceleration, braking and cornering alarms per device and day."""
     return reports.harsh_driving_daily_counts(context(spark, location, first_day, last_day).harsh_rows())
 
 
-def harsh_driving_vehicle_weekly(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Whether each roster device raised a power-cut alarm inside each report day's window, and
-    how many."""
+def harsh_driving_vehicle_weekly(spark, location, first_day, last_day) -> DataFrame:
+    """Weekly harsh-driving alarms per vehicle and kind."""
     ctx = context(spark, location, first_day, last_day)
     return reports.harsh_driving_vehicle_weekly(ctx.harsh_rows(), ctx.dimensions())
 
 
-def alarm_kind_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Head gap, mid gaps, tail gap and silent day of each roster device and report day, and
-    their sum."""
+def alarm_kind_daily_counts(spark, location, first_day, last_day) -> DataFrame:
+    """Alarms per day and kind, unreadable kinds included, with the devices raising them."""
     log = context(spark, location, first_day, last_day).status_log()
     alarms = events.alarm_events(log, with_location=False).distinct()
     return reports.alarm_kind_daily_counts(alarms)
 
 
-def event_type_daily_counts(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Each roster device's last online/offline status before each report day's window opened."""
+def event_type_daily_counts(spark, location, first_day, last_day) -> DataFrame:
+    """Logged events per day and type, with devices and known positions."""
     return reports.event_type_daily_counts(context(spark, location, first_day, last_day).log())
 
 
-def fleet_roster_summary(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Each closed offline spell inside a day: when the connection was lost and when it came
-    back."""
+def fleet_roster_summary(spark, location, first_day, last_day) -> DataFrame:
+    """Per company and zone: roster devices, silent ones and disabled ones."""
     ctx = context(spark, location, first_day, last_day)
     return reports.fleet_roster_summary(ctx.roster(), ctx.status_log(), ctx.sources.devices)
 
 
-def power_cut_events(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """First and last online/offline status of each device-day that has any, with the count."""
+def power_cut_events(spark, location, first_day, last_day) -> DataFrame:
+    """Every power-cut alarm with its place and the vehicles of its tracker."""
     ctx = context(spark, location, first_day, last_day)
     return reports.power_cut_events(ctx.log(), ctx.dimensions())
 
@@ -338,40 +317,35 @@ def power_cut_events(spark, location, first_day=None, last_day=None) -> DataFram
 # ---- data quality -----------------------------------------------------------------------
 
 def duplicate_event_ids(spark, location) -> DataFrame:
-    """Online and offline events numbered per device and calendar day, with the previous
-    status."""
+    """Event ids delivered more than once, with their number of copies."""
     return quality.duplicate_event_ids(Sources(spark, location).events)
 
 
 def dangling_position_refs(spark, location) -> DataFrame:
-    """The k newest (or oldest) report days of the period that a stored table (default: none)
-    lacks."""
+    """Events whose position the positions table does not hold."""
     s = Sources(spark, location)
     return quality.dangling_position_refs(s.events, s.positions)
 
 
 def unregistered_event_devices(spark, location) -> DataFrame:
-    """Active company-days of the period that the stored analysis (default: none) does not hold
-    yet."""
+    """Trackers that send events but are not registered or not in any vehicle."""
     s = Sources(spark, location)
     return quality.unregistered_event_devices(s.events, s.devices, s.device_map)
 
 
 def map_conflicts(spark, location) -> DataFrame:
-    """Each (device, vehicle) pair with the vehicle's company, registration, zone, sub-zone and
-    type as reported."""
+    """Devices with repeated, several or unknown vehicles in the device-to-vehicle map."""
     s = Sources(spark, location)
     return quality.map_conflicts(s.device_map, s.vehicles)
 
 
 def vehicle_type_conflicts(spark, location) -> DataFrame:
-    """Every roster row on every report day, with the day's window."""
+    """Vehicles with repeated or contradictory type rows, and the type reports use."""
     return quality.vehicle_type_conflicts(Sources(spark, location).vehicle_zones)
 
 
-def silent_roster_devices(spark, location, first_day=None, last_day=None) -> DataFrame:
-    """Distinct (company_id, zone, deviceid) of registered devices fitted in vehicles of active
-    companies."""
+def silent_roster_devices(spark, location, first_day, last_day) -> DataFrame:
+    """Roster devices without any event in the period, with when they were last heard."""
     ctx = context(spark, location, first_day, last_day)
     return quality.silent_roster_devices(ctx.roster(), ctx.status_log(), ctx.sources.events, ctx.period)
 
@@ -383,14 +357,12 @@ def _warehouse(spark, warehouse):
     return warehouse or fresh_location(spark, "warehouse")
 
 
-def daily_run(spark, location, warehouse=None, run_date=None) -> DataFrame:
-    """The daily run for the feed's latest day (run_date defaults to the day after it)."""
-    if run_date is None:
-        run_date = feed_period(Sources(spark, location).events)[1] + timedelta(days=1)
+def daily_run(spark, location, run_date, warehouse=None) -> DataFrame:
+    """The once-a-day run for the report day before ``run_date``; returns rows per table."""
     return runs.daily_run(spark, location, _warehouse(spark, warehouse), run_date)
 
 
-def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None) -> DataFrame:
+def backfill_days(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
     """Backfill the analysis (and reports) for every pending day of the period."""
     ctx = context(spark, location, first_day, last_day)
     return runs.backfill_days(
@@ -399,25 +371,22 @@ def backfill_days(spark, location, warehouse=None, first_day=None, last_day=None
 
 
 def refresh_company_vehicle_new(spark, location, warehouse=None) -> DataFrame:
-    """Alarm events of the period whose attributes hold no readable kind, with the first reason
-    that applies."""
+    """Replace the stored vehicle roster with the source table."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "company_vehicles_new", "company_vehicles_new")
 
 
 def refresh_device_vehicle_map(spark, location, warehouse=None) -> DataFrame:
-    """Alarm events of the period with the kind read from their JSON attributes (NULL when
-    unreadable), optionally only the given kinds."""
+    """Replace the stored device-to-vehicle map with the source table."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "device_vehicle_map", "device_vehicle_map")
 
 
 def refresh_devices(spark, location, warehouse=None) -> DataFrame:
-    """The event log of the period: events inside their own day's window, with their position,
-    one row per id."""
+    """Replace the stored device registry with the source table."""
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), "devices", "devices")
 
 
 def refresh_reference_tables(spark, location, warehouse=None) -> DataFrame:
-    """One report window per day of the period: day, start_date, end_date, is_sunday."""
+    """Refresh every reference table that has a source, one after another."""
     return refresh.refresh_reference_tables(spark, location, _warehouse(spark, warehouse))
 
 
@@ -435,7 +404,7 @@ def streaming_harsh_driving(spark, location, warehouse=None, max_files_per_trigg
     )
 
 
-def vehicle_utilization(spark, location, first_day=None, last_day=None) -> DataFrame:
+def vehicle_utilization(spark, location, first_day, last_day) -> DataFrame:
     """Daily engine-on seconds, utilization and trips of every vehicle with a tracker."""
     ctx = context(spark, location, first_day, last_day)
     return utilization.vehicle_utilization(ctx.status_log(), ctx.dimensions(), ctx.period)
@@ -449,11 +418,11 @@ def refresh_task(spark, location, task, warehouse=None) -> DataFrame:
     return refresh.refresh_table(spark, location, _warehouse(spark, warehouse), source, target)
 
 
-def outage_streaks(spark, location, first_day=None, last_day=None) -> DataFrame:
+def outage_streaks(spark, location, first_day, last_day) -> DataFrame:
     """Runs of consecutive full-outage days of every roster device in the period."""
     return reports.outage_streaks(context(spark, location, first_day, last_day).analysis())
 
 
-def late_arrivals(spark, location, first_day=None, last_day=None) -> DataFrame:
+def late_arrivals(spark, location, first_day, last_day) -> DataFrame:
     """Per day of the period: logged events and those that arrived after the next day's."""
     return reports.late_arrivals(context(spark, location, first_day, last_day).log())

@@ -13,19 +13,14 @@ boundaries; ``//`` on integers truncates toward zero.
 
 from __future__ import annotations
 
-# The default report period: the feed's event dates, leaving out clock-fault dates.
-FEED_PERIOD = """
-    SELECT min(CAST(e.eventtime AS DATE)) AS first_day, any_value(f.last_day) AS last_day
-    FROM tc_events e, feed_end f
-    WHERE CAST(e.eventtime AS DATE) >= f.last_day - 366
-"""
-# The latest feed day alone: the report day of the daily run.
-LATEST_DAY_PERIOD = "SELECT last_day AS first_day, last_day FROM feed_end"
+
+# The report days that the queries below are compared on, and the one of the daily run.
+FEED_PERIOD = "SELECT DATE '2026-10-01' AS first_day, DATE '2026-11-30' AS last_day"
+LATEST_DAY_PERIOD = "SELECT DATE '2026-11-30' AS first_day, DATE '2026-11-30' AS last_day"
 
 # Shared common table expressions: period, windows, event log, roster, analysis, report.
 BASE_TEMPLATE = """
 WITH
-feed_end AS (SELECT max(CAST(eventtime AS DATE)) AS last_day FROM tc_events),
 period AS (%PERIOD%),
 settings AS (SELECT left(start_time, 8) AS st, left(end_time, 8) AS et FROM report_settings),
 days AS (

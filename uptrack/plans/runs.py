@@ -29,6 +29,7 @@ from uptrack.sources.sinks import (
     materialize,
     overwrite_days,
     read_stored,
+    stored_days,
 )
 from uptrack.sources.tables import Sources, as_sources
 
@@ -65,6 +66,9 @@ class Warehouse:
             self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS, since, until
         )
 
+    def first_log_day(self) -> date | None:
+        return stored_days(self.spark, self.path("lost_visibility_log")).agg(F.min("partition_date")).first()[0]
+
     def uptime(self) -> DataFrame:
         return read_stored(self.spark, self.path("tbl_visibility"), TBL_VISIBILITY)
 
@@ -86,11 +90,13 @@ def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> Dat
     """Load the period's events into the day-partitioned log, replacing those days, and
     quarantine alarms whose kind is unreadable. Returns rows loaded per day."""
     batch = events.ingest_events(sources.events, sources.positions, period, prune_positions=True)
-    overwrite_days(batch, wh.path("lost_visibility_log"), "log_date")
+    days = period.days()
+    overwrite_days(batch, wh.path("lost_visibility_log"), "log_date", days)
     overwrite_days(
         events.malformed_alarms(_log_between(wh, period.first_day, period.last_day)),
         wh.path("alarm_quarantine"),
         "servertime",
+        days,
     )
     return (
         _log_between(wh, period.first_day, period.last_day)
@@ -117,7 +123,7 @@ def upsert_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> i
         return 0
     affected = stored.where(F.col("log_date").isin(days))
     merged = materialize(events.merge_event_log(affected, batch))
-    return overwrite_days(merged, wh.path("lost_visibility_log"), "log_date")
+    return overwrite_days(merged, wh.path("lost_visibility_log"), "log_date", days)
 
 
 def pending_analysis_rows(
@@ -139,11 +145,16 @@ def append_analysis(rows: DataFrame, wh: Warehouse) -> int:
     return append_rows(rows, wh.path("visibility_loss_analysis"), "report_date")
 
 
+def uptime_rows(sources: Sources, period: ReportPeriod, wh: Warehouse) -> DataFrame:
+    """The period's uptime-report rows, ranked and counted over all stored analysis."""
+    dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
+    rows = reports.visibility_report_rows(wh.analysis(), dims)
+    return rows.where(F.to_date("report_date").between(F.lit(period.first_day), F.lit(period.last_day)))
+
+
 def append_uptime_report(sources: Sources, period: ReportPeriod, wh: Warehouse) -> int:
     """Append the uptime report of the period's stored analysis past the table's latest day."""
-    analysis = wh.analysis(period.first_day, period.last_day)
-    dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
-    rows = reports.visibility_report_rows(analysis, dims)
+    rows = uptime_rows(sources, period, wh)
     return incremental_append(rows, wh.path("tbl_visibility"), TBL_VISIBILITY, "report_date", since=period.first_day)
 
 
@@ -171,14 +182,15 @@ def daily_run(spark: SparkSession, location: str, warehouse: str, run_date=None)
     before_log = wh.log(day, day).count()
     load_event_log(sources, period, wh)
     log_rows = wh.log(day, day).count() - before_log
-    analysis_rows = append_analysis(pending_analysis_rows(sources, period, day, wh), wh)
-    uptime_rows = append_uptime_report(sources, period, wh)
+    first_logged = wh.first_log_day() or day
+    analysis_rows = append_analysis(pending_analysis_rows(sources, period, min(first_logged, day), wh), wh)
+    report_rows = append_uptime_report(sources, period, wh)
     harsh_rows = append_harsh_report(period, wh)
     return spark.createDataFrame(
         [
             ("lost_visibility_log", log_rows),
             ("visibility_loss_analysis", analysis_rows),
-            ("tbl_visibility", uptime_rows),
+            ("tbl_visibility", report_rows),
             ("eco_driving", harsh_rows),
         ],
         "table_name STRING, rows BIGINT",
@@ -237,19 +249,18 @@ def repair_late_day(spark: SparkSession, location: str, warehouse: str, day) ->
     period = report_period(sources.settings, d, d)
     wh = Warehouse(spark, warehouse)
 
-    first_logged = wh.log().agg(F.min("log_date")).first()[0] or d
+    first_logged = wh.first_log_day() or d
     load_event_log(sources, period, wh)
 
     roster = fleet.fleet_roster(sources.devices, sources.device_map, sources.vehicles, sources.companies)
     analysis = materialize(
         availability.visibility_loss_analysis(_log_between(wh, min(first_logged, d), d), roster, period)
     )
-    overwrite_days(analysis, wh.path("visibility_loss_analysis"), "report_date")
+    overwrite_days(analysis, wh.path("visibility_loss_analysis"), "report_date", [d])
 
     harsh = materialize(events.harsh_driving_rows(_log_between(wh, d, d)))
-    overwrite_days(harsh, wh.path("eco_driving"), "report_date")
+    overwrite_days(harsh, wh.path("eco_driving"), "report_date", [d])
 
-    dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
-    uptime = materialize(reports.visibility_report_rows(analysis, dims))
-    overwrite_days(uptime, wh.path("tbl_visibility"), "report_date")
+    uptime = materialize(uptime_rows(sources, period, wh))
+    overwrite_days(uptime, wh.path("tbl_visibility"), "report_date", [d])
     return _log_between(wh, d, d)

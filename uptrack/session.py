@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # change would otherwise turn a one-hour gap into two.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # An object that repeats a member name is valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

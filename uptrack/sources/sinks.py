@@ -8,6 +8,8 @@ Readers select the declared columns, so the partition column never leaks into re
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,7 @@ def append_rows(df: DataFrame, path: str, day_column: str) -> int:
     observed = Observation("appended")
     (
         _with_partition(df, day_column)
+        .hint("rebalance", PARTITION_COLUMN)
         .observe(observed, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
@@ -69,24 +72,35 @@ def append_rows(df: DataFrame, path: str, day_column: str) -> int:
     return int(observed.get["rows"])
 
 
-def overwrite_days(df: DataFrame, path: str, day_column: str) -> int:
-    """Replace exactly the days present in ``df``; other days stay as they are.
+def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[date] = ()) -> int:
+    """Replace the days present in ``df``, and empty those of ``days`` that it has no row for.
 
     Uses dynamic partition overwrite. ``df`` must not read ``path`` itself: callers cut
-    the lineage first (see ``materialize``). A day absent from ``df`` is left untouched.
+    the lineage first (see ``materialize``). All other days stay as they are.
     """
     observed = Observation("overwritten")
     (
         _with_partition(df, day_column)
-        .observe(observed, F.count(F.lit(1)).alias("rows"))
+        .hint("rebalance", PARTITION_COLUMN)
+        .observe(observed, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION_COLUMN).alias("days"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    spark = df.sparkSession
+    for day in set(days) - set(observed.get["days"]):
+        empty = spark.createDataFrame([], df.schema)
+        if stored_days(spark, path).where(F.col(PARTITION_COLUMN) == F.lit(day)).head():
+            empty.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={day}")
     return int(observed.get["rows"])
 
 
+def stored_days(spark: SparkSession, path: str) -> DataFrame:
+    """The partition column of a stored table, one value a row; no other column is read."""
+    return spark.read.schema(f"{PARTITION_COLUMN} DATE").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the session's shared checkpoint folder.
 
