@@ -26,6 +26,8 @@ SYMBOLS = 160
 ORDER = 3
 #: Characters of the prior that a shorter context's estimate counts for.
 PRIOR = 20.0
+#: Labelled documents in the target corpus, at most; few enough to broadcast their ids.
+TARGET_ROWS = 20_000
 
 
 def _code_points(text: str | None) -> np.ndarray:
@@ -147,13 +149,14 @@ def score_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document against the ones labelled as of good quality.
 
     A third of the labelled documents (``held_out``) is in no target corpus, so that the
-    scores can be tested on them. Returns doc_id, held_out, n_scored and loss_difference.
+    scores can be tested on them. At most ``TARGET_ROWS`` of the others are, chosen by a hash of
+    their id; the background is all documents. Returns doc_id, held_out, n_scored and loss_difference.
     """
     from uptrack.llm.toxicity import held_out
 
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    corpus = docs.join(good, "doc_id", "left")
-    scored = score_documents(docs, corpus, F.col("good") & ~held_out(F.col("doc_id")))
+    good = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id")
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS).withColumn("good", F.lit(True))
+    scored = score_documents(docs, docs.join(F.broadcast(chosen), "doc_id", "left"), F.col("good"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_scored", "loss_difference")

@@ -187,8 +187,9 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     banded = stored(banded.join(chosen.select("band", blocks), "band").withColumnRenamed("first_id", "doc_id"), "bands")
     candidates = banded.select("doc_id").distinct()
     # Texts are packed before they are shuffled, and only those of candidates are opened again.
+    # The candidates grow with the documents, so they are not broadcast at any size.
     packed = texts.select("doc_id", F.arrow_udf(_pack, "binary")("text").alias("packed"))
-    bag = stored(packed.join(candidates, "doc_id").mapInArrow(_bag_rows, "doc_id long, bag binary"), "bags")
+    bag = stored(packed.join(candidates.hint("merge"), "doc_id").mapInArrow(_bag_rows, "doc_id long, bag binary"), "bags")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     tiles = banded.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = tiles.select("doc_id", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -208,7 +209,7 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their group, with their columns."""
     dropped = group_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
