@@ -24,12 +24,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptrack.llm.stored import small_batches
+
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
 #: Words whose tokens a Python worker keeps. Later words are encoded each time they occur.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Longer words are rarely seen twice and would fill the memory kept for the cache.
 CACHED_LENGTH = 64
 
@@ -153,6 +155,7 @@ class BpeCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        small_batches(spark)
         with open(path, encoding="utf-8") as file:
             shared = spark.sparkContext.broadcast(file.read())
 

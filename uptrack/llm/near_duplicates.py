@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptrack.llm.components import connected_components, unite
-from uptrack.llm.stored import stored
+from uptrack.llm.stored import small_batches, stored
 from uptrack.llm.words import Words, chunks_of_words, mixed, run_hashes
 
 RUN_WORDS, THRESHOLD = 5, 0.8
@@ -172,6 +172,7 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Groups are joined by likenesses of ``threshold`` or more, directly or through others. One
     document of each group is kept, the one with the least id.
     """
+    small_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     signed = stored(
         texts.withColumn("digest", F.md5(F.col("text").cast("binary"))).mapInArrow(_signed, "doc_id long, digest string, bands array<long>"), "signatures"

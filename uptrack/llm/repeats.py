@@ -32,6 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptrack.llm.stored import small_batches
 from uptrack.llm.words import Words, chunks_of_words, mixed, run_hashes
 
 WINDOW = 35
@@ -214,6 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Columns of these names are replaced; all others stay, ``text`` too.
     """
+    small_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     digests = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")

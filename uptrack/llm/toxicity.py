@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptrack.llm.stored import small_batches
 from uptrack.sources.sinks import materialize
 
 #: Letters of other scripts, digits and signs, by the Latin letter that they pass for.
@@ -74,6 +75,8 @@ THRESHOLD = 0.7
 #: Labelled documents that the lexicon is learnt from, at most.
 TRAINING_ROWS = 12_000
 STEM_LENGTHS = (3, 12)
+#: Stems that a task counts before it passes their counts on.
+HELD_STEMS = 100_000
 #: A stem needs this many toxic documents, and these odds against clean ones.
 LEAST_DOCUMENTS, LEAST_ODDS = 6, 12.0
 LEXICON_SIZE = 5_000
@@ -171,21 +174,27 @@ class Lexicon:
 
 
 def _stem_counts(batches):
-    """Documents of each kind that hold each word beginning, for one partition.
+    """Documents of each kind that hold each word beginning, for parts of one partition.
 
     A space after the last letter makes the whole word one of its own beginnings.
     """
     counts = (Counter(), Counter())
     shortest, longest = STEM_LENGTHS
     for batch in batches:
-        for text, toxic in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic")), strict=True):
-            words = set(fold(text).split())
-            counts[int(toxic)].update(
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True):
+            words = set(fold(text.as_py()).split())
+            counts[toxic].update(
                 {f"{w} "[:k] for w in words for k in range(shortest, min(len(w) + 1, longest) + 1)}
             )
-    clean, toxic = counts
+            if len(counts[0]) + len(counts[1]) >= HELD_STEMS:
+                yield _count_rows(*counts)
+                counts = (Counter(), Counter())
+    yield _count_rows(*counts)
+
+
+def _count_rows(clean: Counter, toxic: Counter) -> pa.RecordBatch:
     stems = list(clean.keys() | toxic.keys())
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [
             pa.array(stems, pa.string()),
             pa.array([clean[s] for s in stems], pa.int64()),
@@ -236,6 +245,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     document reaches the driver. Stems are counted by Spark, and at most ``LEXICON_SIZE``
     of them are kept.
     """
+    small_batches(labelled.sparkSession)
     labelled = materialize(
         labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     )
@@ -287,6 +297,7 @@ def held_out(doc_id):
 
 def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with ``toxicity``, the score of each whole text. Other columns stay."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("double")

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are turned into arrays together. One text is never split.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -57,17 +58,14 @@ def _hash_words(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np
 
 
 def chunks_of_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of all ``texts`` (strings or their UTF-8; null: none), some megabytes at a time."""
-    encoded = [t.as_py() or b"" for t in (texts if pa.types.is_binary(texts.type) else texts.cast(pa.binary()))]
-    sizes = [len(t) for t in encoded]
-    first, total = 0, 0
-    for i, size in enumerate(sizes):
-        total += size + 1
-        if total >= CHUNK_BYTES or i == len(sizes) - 1:
-            data = np.frombuffer(b" ".join(encoded[first : i + 1]) + b" ", np.uint8)
-            ends = np.cumsum(np.array(sizes[first : i + 1]) + 1)
-            yield Words(*_hash_words(data, ends), slice(first, i + 1))
-            first, total = i + 1, 0
+    """The words of all ``texts`` (strings or their UTF-8; null: none), about a megabyte at a time."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    chunk = np.cumsum(sizes + 1) // CHUNK_BYTES
+    bounds = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(chunk)) + 1, [len(sizes)])))
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        encoded = texts.slice(first, last - first).cast(pa.binary()).to_pylist()
+        data = np.frombuffer(b" ".join(t or b"" for t in encoded) + b" ", np.uint8)
+        yield Words(*_hash_words(data, np.cumsum(sizes[first:last] + 1)), slice(int(first), int(last)))
 
 
 def run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
