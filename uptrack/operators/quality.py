@@ -15,18 +15,20 @@ EVENT_COLUMNS = [
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids stored more than once, with the number of copies and whether all agree.
 
-    One aggregation by id with partial aggregation. The copies are identical exactly when
-    the smallest and greatest whole row agree (NULL-safe), so rows are never compared
-    pairwise.
+    Ids alone are counted first, so only the rows of repeated ids are compared, which are few.
+    Their copies are identical exactly when the smallest and greatest whole row agree
+    (NULL-safe), so rows are never compared pairwise.
     """
     row = F.struct(*EVENT_COLUMNS)
-    grouped = events.groupBy("id").agg(
+    repeated = events.groupBy("id").count().where("count > 1").select(F.col("id").alias("_id"))
+    copies = events.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    grouped = copies.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(row).alias("_lo"),
         F.max(row).alias("_hi"),
         F.max(F.struct("eventtime", "deviceid")).alias("_latest"),
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return grouped.select(
         "id",
         "copies",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),

@@ -87,6 +87,17 @@ def repeat_outage_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def labelled_pairs(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Each analysis row with each of its vehicles, its visibility and its calendar labels: what
+    summaries by week or weekday need of the uptime report, without its ranks and counts."""
+    calendar = calendar_columns(F.col("report_date"))
+    labels = [calendar[name].alias(name) for name in ("year", "month", "week_num", "is_sunday", "week_desc")]
+    return report_pairs(analysis, dimensions).select(
+        "company_id", "zone", "report_date", "offline_duration",
+        visibility(F.col("offline_duration")).alias("visibility"), *labels,
+    )
+
+
 def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
     """All uptime-report rows of ``analysis`` before the incremental date filter.
 

@@ -265,12 +265,14 @@ def company_daily_visibility(spark, location, first_day, last_day) -> DataFrame:
 
 def zone_weekly_visibility(spark, location, first_day, last_day) -> DataFrame:
     """Mean visibility per company, zone and week of the month."""
-    return reports.zone_weekly_visibility(context(spark, location, first_day, last_day).report_rows())
+    ctx = context(spark, location, first_day, last_day)
+    return reports.zone_weekly_visibility(reports.labelled_pairs(ctx.analysis(), ctx.dimensions()))
 
 
 def sunday_visibility_split(spark, location, first_day, last_day) -> DataFrame:
     """Mean visibility per company on Sundays and on other days."""
-    return reports.sunday_visibility_split(context(spark, location, first_day, last_day).report_rows())
+    ctx = context(spark, location, first_day, last_day)
+    return reports.sunday_visibility_split(reports.labelled_pairs(ctx.analysis(), ctx.dimensions()))
 
 
 def vehicle_uptime_summary(spark, location, first_day, last_day) -> DataFrame:

@@ -20,11 +20,14 @@ from uptrack.schemas import columns, struct
 PARTITION_COLUMN = "partition_date"
 
 
-def read_stored(spark: SparkSession, path: str | None, ddl: str, since=None, until=None) -> DataFrame:
+def read_stored(
+    spark: SparkSession, path: str | None, ddl: str, since=None, until=None, days: Iterable[date] | None = None
+) -> DataFrame:
     """A stored table with its declared columns; empty when ``path`` is None or absent.
 
-    ``since`` and ``until`` keep only the days between them (inclusive), as filters on the
-    partition column, so the other days are pruned before any file is read.
+    ``since`` and ``until`` keep only the days between them (inclusive), and ``days`` only those
+    listed, as filters on the partition column, so the other days are pruned before any file
+    is read.
     """
     if path is not None:
         try:
@@ -33,6 +36,8 @@ def read_stored(spark: SparkSession, path: str | None, ddl: str, since=None, unt
                 df = df.where(F.col(PARTITION_COLUMN) >= F.lit(since))
             if until is not None:
                 df = df.where(F.col(PARTITION_COLUMN) <= F.lit(until))
+            if days is not None:
+                df = df.where(F.col(PARTITION_COLUMN).isin(list(days)))
             return df.select(*columns(ddl))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
