@@ -2,8 +2,11 @@
 
 Engine-on time is measured exactly like offline time, with ignitionOn opening the state
 and ignitionOff closing it: head, middle and tail spells inside the report window, and a
-whole day when the ignition was left on and the day has no ignition event. The plan is
-the same single pass over the ignition events, shuffled once by (device, day).
+whole day when the ignition was left on and the day has no ignition event. A tracker that
+sent nothing at all on a day adds no engine time to it: its last state says nothing then.
+
+Trackers in one vehicle watch the same engine, so the vehicle takes the longest time and the
+most trips that any of them saw.
 """
 
 from __future__ import annotations
@@ -22,22 +25,21 @@ def vehicle_utilization(log: DataFrame, dimensions: DataFrame, period: ReportPer
     """Per vehicle (of ``report_dimensions``) and report day: engine_on_seconds, utilization
     (percent of the day, truncated to three decimals) and trips (ignitionOn events)."""
     devices = dimensions.select("deviceid").distinct()
-    on = offline_terms(log, devices, period, IGNITION).select(
-        "deviceid", "day", F.col("offline_duration").alias("engine_on_seconds")
-    )
-    trips = (
-        log.where((F.col("type") == IGNITION.opens) & period.contains(F.col("servertime")))
-        .groupBy("deviceid", F.to_date("servertime").alias("day"))
-        .agg(F.count_distinct("id").alias("trips"))
+    on = offline_terms(log, devices, period, IGNITION).select("deviceid", "day", "offline_duration")
+    is_trip = (F.col("type") == IGNITION.opens) & period.contains(F.col("servertime"))
+    heard = log.groupBy("deviceid", F.to_date("servertime").alias("day")).agg(
+        F.count_distinct(F.when(is_trip, F.col("id"))).alias("trips")
     )
-    per_device = on.join(trips, ["deviceid", "day"], "left")
     vehicles = dimensions.select("deviceid", "vehicle_id", "company_id", "registration_num")
-    return per_device.join(vehicles, "deviceid").select(
-        "vehicle_id",
-        "company_id",
-        "registration_num",
-        "day",
-        "engine_on_seconds",
-        visibility_loss(F.col("engine_on_seconds")).alias("utilization"),
-        F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips"),
+    seconds = F.when(F.col("trips").isNull(), 0).otherwise(F.col("offline_duration"))
+    return (
+        on.join(heard, ["deviceid", "day"], "left")
+        .join(vehicles, "deviceid")
+        .groupBy("vehicle_id", "company_id", "registration_num", "day")
+        .agg(
+            F.max(seconds).cast("long").alias("engine_on_seconds"),
+            F.coalesce(F.max("trips"), F.lit(0)).cast("long").alias("trips"),
+        )
+        .withColumn("utilization", visibility_loss(F.col("engine_on_seconds")))
+        .select("vehicle_id", "company_id", "registration_num", "day", "engine_on_seconds", "utilization", "trips")
     )

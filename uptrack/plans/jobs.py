@@ -427,4 +427,5 @@ def outage_streaks(spark, location, first_day, last_day) -> DataFrame:
 
 def late_arrivals(spark, location, first_day, last_day) -> DataFrame:
     """Per day of the period: logged events and those that arrived after the next day's."""
-    return reports.late_arrivals(context(spark, location, first_day, last_day).log())
+    log = context(spark, location, first_day, last_day).status_log()
+    return reports.late_arrivals(log.select("id", "log_date").distinct())

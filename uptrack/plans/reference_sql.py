@@ -448,19 +448,23 @@ IGNITION_CTES = (
     )
 )
 VEHICLE_UTILIZATION_SQL = IGNITION_CTES + """
-, trips AS (
-    SELECT l.deviceid, w.day, count(DISTINCT l.id) AS trips
-    FROM log l JOIN win w ON l.servertime BETWEEN w.start_date AND w.end_date
-    WHERE l.type = 'ignitionOn'
-    GROUP BY l.deviceid, w.day
+, heard AS (
+    SELECT deviceid, log_date AS day, count(DISTINCT id) FILTER (WHERE type = 'ignitionOn') AS trips
+    FROM log GROUP BY deviceid, log_date
+),
+vehicle_days AS (
+    SELECT d.vehicle_id, d.company_id, d.registration_num, t.day,
+           CAST(max(CASE WHEN h.day IS NULL THEN 0 ELSE t.head_gap + t.mid_gaps + t.tail_gap + t.silent_day END) AS BIGINT)
+               AS engine_on_seconds,
+           CAST(coalesce(max(h.trips), 0) AS BIGINT) AS trips
+    FROM terms t
+    JOIN dims d ON d.deviceid = t.deviceid
+    LEFT JOIN heard h ON h.deviceid = t.deviceid AND h.day = t.day
+    GROUP BY ALL
 )
-SELECT d.vehicle_id, d.company_id, d.registration_num, t.day,
-       t.head_gap + t.mid_gaps + t.tail_gap + t.silent_day AS engine_on_seconds,
-       ((t.head_gap + t.mid_gaps + t.tail_gap + t.silent_day) * 100000 // 86400) / 1000.0 AS utilization,
-       CAST(coalesce(r.trips, 0) AS BIGINT) AS trips
-FROM terms t
-JOIN dims d ON d.deviceid = t.deviceid
-LEFT JOIN trips r ON r.deviceid = t.deviceid AND r.day = t.day
+SELECT vehicle_id, company_id, registration_num, day, engine_on_seconds,
+       (engine_on_seconds * 100000 // 86400) / 1000.0 AS utilization, trips
+FROM vehicle_days
 """
 
 OUTAGE_STREAKS_SQL = BASE_CTES + """
