@@ -272,3 +272,12 @@ def test_only_whole_json_texts_hold_a_kind(spark):
     texts = ['{"alarm":"sos"}', '{"alarm":"sos"} rest', '{"alarm":"sos"}]', '{"alarm":"sos"}}', '{"alarm":"sos"},1', '{"a":1,"a":2,"alarm":"sos"}']
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
     assert [r[1] for r in frame.select("i", alarm_kind(F.col("t"))).orderBy("i").collect()] == ["sos", None, None, None, None, "sos"]
+
+
+def test_quarantine_is_read_back_by_day(spark, data_dir, scratch, last_day):
+    location, first_day = str(data_dir / "odd"), last_day - timedelta(days=20)
+    expected = jobs.malformed_alarm_attributes(spark, location, first_day, last_day)
+    for _ in range(2):
+        found = jobs.alarm_quarantine(spark, location, first_day, last_day, warehouse=scratch)
+        assert normalize(found.drop("log_date").collect()) == normalize(expected.collect()) != []
+    assert jobs.alarm_quarantine(spark, location, "2026-10-01", "2026-10-02", first_day, last_day, scratch).isEmpty()

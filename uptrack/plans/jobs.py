@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptrack.operators import availability, events, fleet, quality, reports, utilization
 from uptrack.operators.periods import (
@@ -359,6 +360,18 @@ def _warehouse(spark, warehouse):
     return warehouse or fresh_location(spark, "warehouse")
 
 
+def alarm_quarantine(
+    spark, location, first_day, last_day, load_first_day=None, load_last_day=None, warehouse=None
+) -> DataFrame:
+    """Load the event log of some days (default: those to read), then return the alarms with
+    unreadable kinds that are stored for ``first_day`` to ``last_day``."""
+    ctx = context(spark, location, load_first_day or first_day, load_last_day or last_day)
+    wh = runs.Warehouse(spark, _warehouse(spark, warehouse))
+    runs.load_event_log(ctx.sources, ctx.period, wh)
+    stored = wh.quarantine(as_date(first_day), as_date(last_day))
+    return stored.select(F.to_date("servertime").alias("log_date"), "id", "deviceid", "servertime", "attributes", "reason")
+
+
 def daily_run(spark, location, run_date, warehouse=None) -> DataFrame:
     """The once-a-day run for the report day before ``run_date``; returns rows per table."""
     return runs.daily_run(spark, location, _warehouse(spark, warehouse), run_date)

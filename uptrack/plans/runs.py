@@ -75,8 +75,8 @@ class Warehouse:
     def harsh(self) -> DataFrame:
         return read_stored(self.spark, self.path("eco_driving"), ECO_DRIVING)
 
-    def quarantine(self) -> DataFrame:
-        return read_stored(self.spark, self.path("alarm_quarantine"), QUARANTINE)
+    def quarantine(self, since=None, until=None) -> DataFrame:
+        return read_stored(self.spark, self.path("alarm_quarantine"), QUARANTINE, since, until)
 
 
 def _log_between(wh: Warehouse, first: date, last: date) -> DataFrame:
