@@ -1,4 +1,4 @@
-"""Every read-only job equals its DuckDB reference SQL on the shared test tables."""
+"""Every job equals its DuckDB reference SQL on the shared test tables."""
 
 from __future__ import annotations
 
@@ -22,10 +22,10 @@ TIMES = {
 JOBS = {
     "report_windows": jobs.report_windows,
     "source_scan": jobs.scan_events,
-    "ingest_events": jobs.event_log,
-    "merge_event_log": jobs.event_log_upsert,
+    "ingest_events": jobs.load_event_log,
+    "merge_event_log": jobs.upsert_event_log,
     "alarm_events": jobs.alarm_events,
-    "malformed_alarm_attributes": jobs.malformed_alarm_attributes,
+    "malformed_alarm_attributes": jobs.quarantine_alarms,
     "fleet_roster": jobs.fleet_roster,
     "device_day_spine": jobs.device_day_spine,
     "report_dimensions": jobs.report_dimensions,
@@ -37,14 +37,14 @@ JOBS = {
     "last_status_before": jobs.last_status_before,
     "offline_terms": jobs.offline_terms,
     "power_cut_flag": jobs.power_cut_flag,
-    "visibility_loss_analysis": jobs.visibility_loss_analysis,
+    "visibility_loss_analysis": jobs.store_analysis,
     "device_current_status": jobs.device_current_status,
     "visibility_percent": jobs.visibility_percent,
-    "visibility_report": jobs.visibility_report,
+    "visibility_report": jobs.extend_uptime_report,
     "registration_rank": jobs.registration_rank,
     "repeat_outage_count": jobs.repeat_outage_count,
-    "eco_driving_report": jobs.eco_driving_report,
-    "incremental_append": jobs.incremental_eco_driving,
+    "eco_driving_report": jobs.extend_harsh_report,
+    "incremental_append": jobs.extend_harsh_report,
     "company_daily_visibility": jobs.company_daily_visibility,
     "zone_weekly_visibility": jobs.zone_weekly_visibility,
     "sunday_visibility_split": jobs.sunday_visibility_split,

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import normalize
-from uptrack.operators import events
+from uptrack.operators import availability, events
 from uptrack.operators.periods import report_period
 from uptrack.plans import jobs, runs
 from uptrack.sources.sinks import (
@@ -27,7 +27,7 @@ from uptrack.sources.sinks import (
 from uptrack.session import configure
 from uptrack.functions.attributes import alarm_kind
 from uptrack.sources.tables import Sources
-from uptrack.streaming.ingest import run_event_log_stream
+from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 from uptrack.schemas import ECO_DRIVING
 
 KEY = ["company_id", "zone", "deviceid", "report_date"]
@@ -172,9 +172,10 @@ def test_refresh_replaces_whole_table(spark, small, scratch):
     assert normalize(got) == normalize(source.collect())
 
 
-def test_event_log_stream_survives_restart(spark, small, tmp_path):
+@pytest.mark.parametrize("run_stream", [run_event_log_stream, run_harsh_driving_stream])
+def test_stream_survives_restart(spark, small, tmp_path, run_stream):
     """Events arrive as three files, the last re-delivering copies; the stream is stopped
-    after the first two and restarted. The result equals the batch log of every date."""
+    after the first two and restarted. The result equals the batch result over every date."""
     sources = Sources(spark, small)
     feed = tmp_path / "feed"
     ev = sources.events.withColumn("_part", F.ntile(3).over(Window.orderBy("id")))
@@ -183,15 +184,17 @@ def test_event_log_stream_survives_restart(spark, small, tmp_path):
     for name in ("tc_positions", "report_settings"):
         sources.table(name).write.parquet(str(feed / f"{name}.parquet"))
     warehouse = str(tmp_path / "wh")
-    run_event_log_stream(spark, str(feed), warehouse, max_files_per_trigger=1)
+    run_stream(spark, str(feed), warehouse, max_files_per_trigger=1)
     third = ev.where(F.col("_part") == 3).drop("_part").unionByName(ev.where(F.col("_part") == 1).drop("_part").limit(25))
     third.coalesce(1).write.mode("append").parquet(str(feed / "tc_events.parquet"))
-    streamed = run_event_log_stream(spark, str(feed), warehouse, max_files_per_trigger=1)
+    streamed = run_stream(spark, str(feed), warehouse, max_files_per_trigger=1)
 
     first, last = sources.events.agg(F.min(F.to_date("eventtime")), F.max(F.to_date("eventtime"))).first()
     period = report_period(sources.settings, first, last)
     expected = events.ingest_events(sources.events, sources.positions, period)
-    assert normalize(streamed.collect()) == normalize(expected.collect())
+    if run_stream is run_harsh_driving_stream:
+        expected = events.harsh_driving_rows(expected)
+    assert normalize(streamed.collect()) == normalize(expected.collect()) != {}
 
 
 def test_incremental_append_reads_only_recent_days(spark, scratch):
@@ -229,6 +232,8 @@ def test_upsert_event_log_replaces_by_id(spark, small, scratch, last_day):
     assert normalize(wh.log().collect()) == normalize(expected.collect())
     runs.upsert_event_log(corrected, period, wh)
     assert normalize(wh.log().collect()) == normalize(expected.collect())
+    statuses = availability.last_status_of_day(wh.log())
+    assert normalize(wh.last_statuses().collect()) == normalize(statuses.collect()) != {}
 
 
 def test_refresh_reference_tables_reports_every_task(spark, small, scratch):
@@ -281,3 +286,26 @@ def test_quarantine_is_read_back_by_day(spark, data_dir, scratch, last_day):
         found = jobs.alarm_quarantine(spark, location, first_day, last_day, warehouse=scratch)
         assert normalize(found.drop("log_date").collect()) == normalize(expected.collect()) != []
     assert jobs.alarm_quarantine(spark, location, "2026-10-01", "2026-10-02", first_day, last_day, scratch).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "table, job", [("log", jobs.load_event_log), ("log", jobs.upsert_event_log), ("quarantine", jobs.quarantine_alarms), ("analysis", jobs.store_analysis)]
+)
+def test_storing_a_period_twice_changes_nothing(spark, data_dir, scratch, last_day, table, job):
+    wh = runs.Warehouse(spark, scratch)
+    for _ in range(2):
+        returned = job(spark, str(data_dir / "odd"), last_day - timedelta(days=20), last_day, warehouse=scratch)
+        stored = normalize(getattr(wh, table)().collect())
+        assert normalize(returned.collect()) == stored != {}
+        assert sum(stored.values()) == returned.distinct().count()
+
+
+@pytest.mark.parametrize("table, job", [("uptime", jobs.extend_uptime_report), ("harsh", jobs.extend_harsh_report)])
+def test_reports_grow_by_newer_days_only(spark, small, scratch, last_day, table, job):
+    wh = runs.Warehouse(spark, scratch)
+    first_day, middle = last_day - timedelta(days=20), last_day - timedelta(days=10)
+    early = job(spark, small, first_day, middle, warehouse=scratch).collect()
+    late = job(spark, small, first_day, last_day, warehouse=scratch).collect()
+    assert early and late and min(_day(r.report_date) for r in late) > max(_day(r.report_date) for r in early)
+    assert job(spark, small, first_day, last_day, warehouse=scratch).isEmpty()
+    assert normalize(getattr(wh, table)().collect()) == normalize(early + late)

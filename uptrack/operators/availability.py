@@ -350,6 +350,16 @@ def last_status_before(log: DataFrame, roster: DataFrame, period: ReportPeriod)
     return timeline(log, roster, period).select("deviceid", "day", *_prior_columns())
 
 
+def last_status_of_day(log: DataFrame) -> DataFrame:
+    """Each device's last online or offline event of every day, all that later days need of it."""
+    latest = (
+        status_events(log, OFFLINE_SPELL.types)
+        .groupBy("deviceid", F.to_date("servertime").alias("day"))
+        .agg(F.max(F.struct("servertime", "id", "type")).alias("s"))
+    )
+    return latest.select("s.id", "s.type", "deviceid", "s.servertime")
+
+
 def device_current_status(events: DataFrame, as_of) -> DataFrame:
     """Each tracker's status at ``as_of``: the latest online/offline event at or before it
     (ties: highest id), since when it holds, and the seconds offline so far."""

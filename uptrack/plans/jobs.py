@@ -1,5 +1,5 @@
 """Jobs over a folder of source tables: each takes ``(spark, location, ...)`` and returns
-the DataFrame it computes, without writing anything.
+the DataFrame it computes. Only those that name a ``warehouse`` write tables.
 
 ``location`` holds one Parquet table per source (``tc_events.parquet`` and so on). The
 caller chooses the report days, ``first_day`` to ``last_day``; no job reads events to find them. The stateful runs that write tables are in ``plans.runs``.
@@ -7,7 +7,9 @@ caller chooses the report days, ``first_day`` to ``last_day``; no job reads even
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ from uptrack.operators.periods import (
 from uptrack.plans import refresh, runs
 from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
 from uptrack.session import fresh_location
-from uptrack.sources.sinks import incremental_rows, read_stored
+from uptrack.sources.sinks import append_newer_rows, incremental_rows, read_stored
 from uptrack.sources.tables import Sources, source_scan
 from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 
+LOGGER = logging.getLogger(__name__)
+
 
 @dataclass
 class Context:
@@ -93,13 +97,6 @@ def event_log(spark, location, first_day, last_day) -> DataFrame:
     return context(spark, location, first_day, last_day).log()
 
 
-def event_log_upsert(spark, location, first_day, last_day, stored_path=None) -> DataFrame:
-    """The stored log (default: none) with this period's events upserted by id."""
-    ctx = context(spark, location, first_day, last_day)
-    stored = read_stored(spark, stored_path, EVENT_LOG)
-    return events.merge_event_log(stored, ctx.log())
-
-
 def alarm_events(spark, location, first_day, last_day, kinds=None) -> DataFrame:
     """Alarm events of the period with the kind read from their JSON attributes (NULL when
     unreadable), optionally only the given kinds."""
@@ -245,11 +242,6 @@ def eco_driving_report(spark, location, first_day, last_day, target_path=None) -
     return reports.eco_driving_report(ctx.harsh_rows(), target)
 
 
-def incremental_eco_driving(spark, location, first_day, last_day, target_path=None) -> DataFrame:
-    """Harsh-driving rows of the period dated after a stored table's latest day."""
-    return eco_driving_report(spark, location, first_day, last_day, target_path)
-
-
 def missed_late_alarms(spark, location, first_day, last_day, stored_path=None) -> DataFrame:
     """Harsh acceleration, braking and cornering alarms of the period dated after a stored
     table's latest day (default: all)."""
@@ -360,6 +352,58 @@ def _warehouse(spark, warehouse):
     return warehouse or fresh_location(spark, "warehouse")
 
 
+def load_event_log(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
+    """Write the event log of the period by day, replacing days loaded before; returns its rows.
+    The number of events of every day is logged."""
+    ctx = context(spark, location, first_day, last_day)
+    wh = runs.Warehouse(spark, _warehouse(spark, warehouse))
+    for day, rows in runs.load_event_log(ctx.sources, ctx.period, wh).orderBy("log_date").collect():
+        LOGGER.info("%s: %d events loaded", day, rows)
+    return wh.log(ctx.period.first_day, ctx.period.last_day)
+
+
+def upsert_event_log(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
+    """Upsert the period's events into the stored log by id; returns the whole log."""
+    ctx = context(spark, location, first_day, last_day)
+    wh = runs.Warehouse(spark, _warehouse(spark, warehouse))
+    runs.upsert_event_log(ctx.sources, ctx.period, wh)
+    return wh.log()
+
+
+def quarantine_alarms(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
+    """Set aside the period's alarms with unreadable kinds, replacing those stored for its days;
+    returns them."""
+    ctx = context(spark, location, first_day, last_day)
+    wh = runs.Warehouse(spark, _warehouse(spark, warehouse))
+    runs.quarantine_alarms(ctx.status_log(), ctx.period.days(), wh)
+    return wh.quarantine(ctx.period.first_day, ctx.period.last_day)
+
+
+def store_analysis(spark, location, first_day, last_day, log_first_day=None, warehouse=None) -> DataFrame:
+    """Append the offline analysis of every company and day of the period that is not stored yet;
+    returns the stored analysis of the period."""
+    ctx = context(spark, location, first_day, last_day, log_first_day)
+    wh = runs.Warehouse(spark, _warehouse(spark, warehouse))
+    runs.append_analysis(runs.missing_analysis_rows(ctx.sources, ctx.period, ctx.status_log(), wh), wh)
+    return wh.analysis(ctx.period.first_day, ctx.period.last_day)
+
+
+def extend_uptime_report(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
+    """Append the period's uptime-report rows dated after the stored report's latest day; returns
+    them."""
+    ctx = context(spark, location, first_day, last_day)
+    path = f"{_warehouse(spark, warehouse)}/tbl_visibility"
+    return append_newer_rows(ctx.report_rows(), path, TBL_VISIBILITY, "report_date", ctx.period.first_day)
+
+
+def extend_harsh_report(spark, location, first_day, last_day, warehouse=None) -> DataFrame:
+    """Append the period's harsh-driving alarms dated after the stored table's latest day; returns
+    them."""
+    ctx = context(spark, location, first_day, last_day)
+    path = f"{_warehouse(spark, warehouse)}/eco_driving"
+    return append_newer_rows(ctx.harsh_rows(), path, ECO_DRIVING, "report_date", ctx.period.first_day)
+
+
 def alarm_quarantine(
     spark, location, first_day, last_day, load_first_day=None, load_last_day=None, warehouse=None
 ) -> DataFrame:

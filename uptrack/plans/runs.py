@@ -29,11 +29,11 @@ from uptrack.sources.sinks import (
     materialize,
     overwrite_days,
     read_stored,
-    stored_days,
 )
 from uptrack.sources.tables import Sources, as_sources
 
 QUARANTINE = "id BIGINT, deviceid BIGINT, servertime TIMESTAMP_NTZ, attributes STRING, reason STRING"
+LAST_STATUSES = "id BIGINT, type STRING, deviceid BIGINT, servertime TIMESTAMP_NTZ"
 # The warehouse tables and their declared schemas.
 TABLES = {
     "lost_visibility_log": EVENT_LOG,
@@ -41,6 +41,7 @@ TABLES = {
     "tbl_visibility": TBL_VISIBILITY,
     "eco_driving": ECO_DRIVING,
     "alarm_quarantine": QUARANTINE,
+    "last_statuses": LAST_STATUSES,
 }
 
 
@@ -66,9 +67,6 @@ class Warehouse:
             self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS, since, until
         )
 
-    def first_log_day(self) -> date | None:
-        return stored_days(self.spark, self.path("lost_visibility_log")).agg(F.min("partition_date")).first()[0]
-
     def uptime(self) -> DataFrame:
         return read_stored(self.spark, self.path("tbl_visibility"), TBL_VISIBILITY)
 
@@ -78,26 +76,46 @@ class Warehouse:
     def quarantine(self, since=None, until=None) -> DataFrame:
         return read_stored(self.spark, self.path("alarm_quarantine"), QUARANTINE, since, until)
 
+    def last_statuses(self, since=None, until=None) -> DataFrame:
+        return read_stored(self.spark, self.path("last_statuses"), LAST_STATUSES, since, until)
+
 
 def _log_between(wh: Warehouse, first: date, last: date) -> DataFrame:
     """Stored log rows of ``first..last``, read from those day partitions only."""
     return wh.log(first, last)
 
 
+def _analysed_log(wh: Warehouse, since: date | None, period: ReportPeriod) -> DataFrame:
+    """What the offline analysis of a period reads: the period's stored log, and of every earlier
+    day from ``since`` on (None: all that are stored) each device's last status only."""
+    earlier = wh.last_statuses(since, period.first_day - timedelta(days=1))
+    return _log_between(wh, period.first_day, period.last_day).unionByName(
+        earlier.withColumn("log_date", F.to_date("servertime")), allowMissingColumns=True
+    )
+
+
 # ---- steps --------------------------------------------------------------------------------
 
+def quarantine_alarms(log: DataFrame, days: list[date], wh: Warehouse) -> int:
+    """Replace the quarantined alarms of ``days`` by those of ``log``; returns how many."""
+    return overwrite_days(events.malformed_alarms(log).distinct(), wh.path("alarm_quarantine"), "servertime", days)
+
+
+def _refresh_day_tables(wh: Warehouse, days: list[date]) -> None:
+    """Take the quarantined alarms and last statuses of ``days`` anew from the stored log."""
+    log = read_stored(wh.spark, wh.path("lost_visibility_log"), EVENT_LOG, days=days)
+    quarantine_alarms(log, days, wh)
+    overwrite_days(availability.last_status_of_day(log), wh.path("last_statuses"), "servertime", days)
+
+
 def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> DataFrame:
-    """Load the period's events into the day-partitioned log, replacing those days, and
-    quarantine alarms whose kind is unreadable. Returns rows loaded per day."""
+    """Load the period's events into the day-partitioned log, replacing those days, quarantine
+    alarms whose kind is unreadable and keep each device's last status of the day. Returns rows
+    loaded per day."""
     batch = events.ingest_events(sources.events, sources.positions, period, prune_positions=True)
     days = period.days()
     overwrite_days(batch, wh.path("lost_visibility_log"), "log_date", days)
-    overwrite_days(
-        events.malformed_alarms(_log_between(wh, period.first_day, period.last_day)),
-        wh.path("alarm_quarantine"),
-        "servertime",
-        days,
-    )
+    _refresh_day_tables(wh, days)
     return (
         _log_between(wh, period.first_day, period.last_day)
         .groupBy("log_date")
@@ -123,19 +141,25 @@ def upsert_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> i
         return 0
     affected = stored.where(F.col("log_date").isin(days))
     merged = materialize(events.merge_event_log(affected, batch))
-    return overwrite_days(merged, wh.path("lost_visibility_log"), "log_date", days)
+    rows = overwrite_days(merged, wh.path("lost_visibility_log"), "log_date", days)
+    _refresh_day_tables(wh, days)
+    return rows
 
 
 def pending_analysis_rows(
-    sources: Sources, period: ReportPeriod, log_first_day: date, wh: Warehouse
+    sources: Sources, period: ReportPeriod, log_first_day: date | None, wh: Warehouse
 ) -> DataFrame:
+    """``missing_analysis_rows`` by the stored log from ``log_first_day`` on (None: all of it)."""
+    return missing_analysis_rows(sources, period, _analysed_log(wh, log_first_day, period), wh)
+
+
+def missing_analysis_rows(sources: Sources, period: ReportPeriod, log: DataFrame, wh: Warehouse) -> DataFrame:
     """Offline-analysis rows of the period whose (company, day) the stored table lacks,
-    computed from the stored log and cut from the stored table's lineage."""
+    computed from ``log`` and cut from the stored table's lineage."""
     stored = wh.analysis(period.first_day, period.last_day)
     pending = materialize(fleet.pending_companies(sources.companies, period, stored))
     roster = fleet.fleet_roster(sources.devices, sources.device_map, sources.vehicles, sources.companies)
     roster = roster.join(pending.select("company_id").distinct(), "company_id", "left_semi")
-    log = _log_between(wh, log_first_day, period.last_day)
     rows = availability.visibility_loss_analysis(log, roster, period)
     keyed = rows.withColumn("day", F.to_date("report_date"))
     return materialize(keyed.join(pending, ["company_id", "day"], "left_semi").drop("day"))
@@ -182,8 +206,7 @@ def daily_run(spark: SparkSession, location: str, warehouse: str, run_date=None)
     before_log = wh.log(day, day).count()
     load_event_log(sources, period, wh)
     log_rows = wh.log(day, day).count() - before_log
-    first_logged = wh.first_log_day() or day
-    analysis_rows = append_analysis(pending_analysis_rows(sources, period, min(first_logged, day), wh), wh)
+    analysis_rows = append_analysis(pending_analysis_rows(sources, period, None, wh), wh)
     report_rows = append_uptime_report(sources, period, wh)
     harsh_rows = append_harsh_report(period, wh)
     return spark.createDataFrame(
@@ -240,7 +263,7 @@ def repair_late_day(spark: SparkSession, location: str, warehouse: str, day) ->
     """Reload one day after late events arrived and overwrite that day in every table.
 
     The log of the day is rebuilt from the current sources; the day's analysis is
-    recomputed with lookback from the first stored log day; its harsh-driving rows are
+    recomputed with lookback over all stored days; its harsh-driving rows are
     recomputed without the incremental filter; its uptime rows are rebuilt from the new
     analysis. Other days are not touched. Returns the rebuilt log rows of the day.
     """
@@ -249,12 +272,11 @@ def repair_late_day(spark: SparkSession, location: str, warehouse: str, day) ->
     period = report_period(sources.settings, d, d)
     wh = Warehouse(spark, warehouse)
 
-    first_logged = wh.first_log_day() or d
     load_event_log(sources, period, wh)
 
     roster = fleet.fleet_roster(sources.devices, sources.device_map, sources.vehicles, sources.companies)
     analysis = materialize(
-        availability.visibility_loss_analysis(_log_between(wh, min(first_logged, d), d), roster, period)
+        availability.visibility_loss_analysis(_analysed_log(wh, None, period), roster, period)
     )
     overwrite_days(analysis, wh.path("visibility_loss_analysis"), "report_date", [d])
 

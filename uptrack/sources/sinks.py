@@ -7,9 +7,10 @@ Readers select the declared columns, so the partition column never leaks into re
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql.utils import AnalysisException
 
 from uptrack.schemas import columns, struct
 
+LOGGER = logging.getLogger(__name__)
+
 PARTITION_COLUMN = "partition_date"
 
 
@@ -94,10 +97,11 @@ def overwrite_days(df: DataFrame, path: str, day_column: str, days: Iterable[dat
         .parquet(path)
     )
     spark = df.sparkSession
-    for day in set(days) - set(observed.get["days"]):
-        empty = spark.createDataFrame([], df.schema)
-        if stored_days(spark, path).where(F.col(PARTITION_COLUMN) == F.lit(day)).head():
-            empty.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={day}")
+    without_rows = list(set(days) - set(observed.get["days"]))
+    if without_rows:
+        outdated = stored_days(spark, path).where(F.col(PARTITION_COLUMN).isin(without_rows)).distinct()
+        for (day,) in outdated.collect():
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={day}")
     return int(observed.get["rows"])
 
 
@@ -152,6 +156,16 @@ def incremental_append(batch: DataFrame, path: str, ddl: str, date_column: str,
     return append_rows(incremental_rows(batch, target, date_column), path, date_column)
 
 
+def append_newer_rows(batch: DataFrame, path: str, ddl: str, date_column: str, since: date) -> DataFrame:
+    """As ``incremental_append``, but returns the appended rows, read back from the table."""
+    ensure_table(batch.sparkSession, path, ddl)
+    latest = latest_date(read_stored(batch.sparkSession, path, ddl, since=since), date_column)
+    first = since if latest is None else latest + timedelta(days=1)
+    rows = append_rows(batch.where(F.to_date(F.col(date_column)) >= F.lit(first)), path, date_column)
+    LOGGER.info("%s: %d rows appended", path, rows)
+    return read_stored(batch.sparkSession, path, ddl, since=first)
+
+
 def refresh_snapshot(df: DataFrame, path: str) -> int:
     """Replace a reference table as a whole; readers see the old or the new copy, never a mix.
 
