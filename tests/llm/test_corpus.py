@@ -197,6 +197,14 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert (good[:, None] < bad).mean() > 0.9
 
 
+def test_all_good_documents_are_in_the_target_corpus(spark):
+    docs = spark.range(36_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+    usable = labels.where((F.col("quality") == 1) & ~toxicity.held_out(F.col("doc_id"))).count()
+    corpus = lm_scoring.labelled_corpus(docs, labels)
+    assert usable > 20_000 and corpus.where("good").count() == usable and corpus.count() == 36_000
+
+
 def test_folding_and_exceptions():
     lexicon = toxicity.Lexicon({"stupid ": 5.0, "trash ": 5.0})
     assert lexicon.sums("$tup1d")[0] == lexicon.sums("ѕtupіd!")[0] > 0

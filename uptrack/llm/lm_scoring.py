@@ -17,17 +17,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptrack.llm.stored import small_batches, stored
+from uptrack.llm.toxicity import held_out
+
 #: Symbols of the vocabulary: the most frequent characters, and number 0 for the others.
 SYMBOLS = 160
 #: Characters of a context and the one it predicts.
 ORDER = 3
 #: Characters of the prior that a shorter context's estimate counts for.
 PRIOR = 20.0
-#: Labelled documents in the target corpus, at most; few enough to broadcast their ids.
-TARGET_ROWS = 20_000
 
 
 def _code_points(text: str | None) -> np.ndarray:
@@ -145,18 +147,35 @@ def score_documents(docs: DataFrame, corpus: DataFrame, target: Column) -> DataF
     )
 
 
+def _pack(texts: pa.Array) -> pa.Array:
+    return pa.array([zstandard.compress((t.as_py() or "").encode("utf-8", "surrogatepass"), 1) for t in texts], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> pa.Array:
+    return pa.array([zstandard.decompress(t.as_py()).decode("utf-8", "surrogatepass") for t in packed], pa.string())
+
+
+def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``packed`` text of every document, and whether it is ``good``: labelled so and not held out.
+
+    Labels grow with the documents, so they are joined, not broadcast; texts are packed before.
+    """
+    good = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id").distinct()
+    packed = docs.select("doc_id", F.arrow_udf(_pack, "binary")("text").alias("packed"))
+    joined = packed.join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
+    return joined.select("packed", F.coalesce("good", F.lit(False)).alias("good"))
+
+
 def score_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document against the ones labelled as of good quality.
 
     A third of the labelled documents (``held_out``) is in no target corpus, so that the
-    scores can be tested on them. At most ``TARGET_ROWS`` of the others are, chosen by a hash of
-    their id; the background is all documents. Returns doc_id, held_out, n_scored and loss_difference.
+    scores can be tested on them. All others labelled good are; the background is all documents.
+    Returns doc_id, held_out, n_scored and loss_difference.
     """
-    from uptrack.llm.toxicity import held_out
-
+    small_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    good = labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id")
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS).withColumn("good", F.lit(True))
-    scored = score_documents(docs, docs.join(F.broadcast(chosen), "doc_id", "left"), F.col("good"))
+    corpus = stored(labelled_corpus(docs, labels), "corpus").select(F.arrow_udf(_unpack, "string")("packed").alias("text"), "good")
+    scored = score_documents(docs, corpus, F.col("good"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_scored", "loss_difference")
