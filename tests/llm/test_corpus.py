@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from uptrack.llm import (
     bpe,
     embeddings,
@@ -91,6 +92,17 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert found == _groups([r[0] for r in rows], pairs)
 
 
+def test_one_of_repeated_rows_passes_all_stages(spark):
+    # Made-up documents: the first row stands twice, the second has a near copy, two have no id.
+    rng = random.Random(11)
+    a, b, c = (_text(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (3, b + " end"), (None, c), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        docs = stage(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([(1, a), (2, b), (None, c), (None, None)])
+
+
 def test_signatures_estimate_weighted_likeness():
     a, b = np.array([40, 1, 5, 0, 7]), np.array([10, 1, 9, 3, 7])
     agreed = []

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptrack.llm.components import connected_components, unite
@@ -208,9 +208,16 @@ def group_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, with their columns."""
+    """The rows of ``docs`` that are the first of their group, with their columns.
+
+    Of rows that repeat an id and its text, one is kept. Rows without an id or a text all stay.
+    """
     dropped = group_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    firsts = docs.join(dropped.hint("merge"), "doc_id", "left_anti")
+    # The join has dealt the rows by id already, so counting the repeated ones moves no text.
+    same = Window.partitionBy("doc_id", F.md5(F.col("text").cast("binary"))).orderBy(F.xxhash64(*docs.columns))
+    numbered = firsts.select(*docs.columns, F.row_number().over(same).alias("_copy"))
+    return numbered.where("_copy = 1 or doc_id is null or text is null").select(*docs.columns)
 
 
 def group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
