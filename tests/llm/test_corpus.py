@@ -217,6 +217,28 @@ def test_all_good_documents_are_in_the_target_corpus(spark):
     assert usable > 20_000 and corpus.where("good").count() == usable and corpus.count() == 36_000
 
 
+def test_scores_equal_plain_counts_in_any_script(spark):
+    # Made-up texts: Latin ones with 300 different letters, and Chinese ones from two sets of characters.
+    rng = random.Random(5)
+    latin = ["".join(chr(0xC0 + rng.randrange(300)) + " " * (k % 4 == 3) for k in range(900)) for _ in range(20)]
+    chinese = ["".join(chr(0x4E00 + 40 * (i % 2) + rng.randrange(40)) for _ in range(60)) for i in range(20)]
+    rows = [(i, t, i % 2 == 0 and i < 36) for i, t in enumerate([*latin, *chinese, None, "", latin[0]])]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3)
+
+    def grams(text):
+        words = re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]+", text or "")
+        return [*words, *zip(words, words[1:])]
+
+    total, good = (Counter(g for _, t, hit in rows if hit or every for g in grams(t)) for every in (True, False))
+    share = good.total() / total.total()
+    found = {r.doc_id: r for r in lm_scoring.score_documents(corpus, corpus, F.col("good")).collect()}
+    assert len(found) == len(rows) and found[0].loss_difference == found[42].loss_difference
+    for i, text, _ in rows:
+        bits = [np.log2((total[g] + lm_scoring.PRIOR) / (good[g] / share + lm_scoring.PRIOR)) for g in grams(text)]
+        assert (found[i].n_scored, found[i].loss_difference) == (len(bits), pytest.approx(np.mean(bits or [0]), abs=1e-5))
+    assert found[38].loss_difference < 0 < found[39].loss_difference
+
+
 def test_folding_and_exceptions():
     lexicon = toxicity.Lexicon({"stupid ": 5.0, "trash ": 5.0})
     assert lexicon.sums("$tup1d")[0] == lexicon.sums("ѕtupіd!")[0] > 0
