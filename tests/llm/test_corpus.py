@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -176,11 +177,26 @@ def test_verdicts(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: tuple(r)[1:] for r in url_filter.judge_pages(frame, url_filter.rule_table(spark, url_filter.RULES)).collect()}
     assert found[1] == ("shop.com", "/de/1", "com/de/", "block")
+    assert found[2] == ("copy.net", "/1", None, "block")
     assert [found[i][3] for i in (3, 4, 6, 7, 8)] == ["allow"] * 5
     assert found[5] == ("www.example.org", "/en/17", "example.org/en/1", "block")
     assert found[7] == ("", "", None, "allow")
 
 
+def test_links_that_were_not_crawled_or_are_relative(spark):
+    # Made-up pages whose tags lead to addresses that are no pages themselves.
+    canonical, refresh = '<link rel="canonical" href="{}">'.format, '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [(1, "http://a.net/1", canonical("https://shop.com/de/9")), (2, "http://a.net/x/2", refresh("../1")), (3, "http://b.net/", canonical("//example.org/es/"))]
+    pages += [(4, "http://c.net/", canonical("mailto:de@shop.com")), (5, "http://d.net", refresh("/1"))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(frame, url_filter.rule_table(spark, url_filter.RULES)).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow"}
+    links = ["//h/x", "/x", "x", "?q", "#f", "../../../x/.", "./y?a=/../b", "http://h", "tel:1"]
+    frame = spark.createDataFrame([(k, "http://a.net/b/c?d#e") for k in links], "link string, url string")
+    expected = [urljoin("http://a.net/b/c?d#e", k) for k in links[:-1]] + [None]
+    assert [r[0] for r in frame.select(url_filter.resolved(F.col("link"), F.col("url"))).collect()] == expected
+
+
 def test_winnowing(docs, rows):
     found = {r.doc_id: r for r in fingerprints.compare_edited(docs.select("doc_id", "text")).collect()}
     assert len(found) == len(rows)

@@ -2,8 +2,8 @@
 
 Rules name a host and the beginning of a path; the longest that fits decides. A URL without
 a rule takes the decision of its aliases: addresses joined to it by redirects or canonical
-links, directly or through others. If a rule allows any alias, that outweighs all blocks;
-else a blocked alias blocks it; with neither, it is allowed.
+links, directly or through others, whether they were crawled or not. If a rule allows any
+alias, that outweighs all blocks; else a blocked alias blocks it; with neither, it is allowed.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, no rule and
 no alias, and is allowed. Repeated URLs get equal decisions.
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptrack.llm.components import connected_components
+from uptrack.llm.stored import stored
 
 #: Host, beginning of the path, decision.
 RULES = [
@@ -56,15 +57,44 @@ def redirect_target(url: Column) -> Column:
     )
 
 
-def alias_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses (``url``, ``alias``) that lead to one page.
+def resolved(link: Column, url: Column) -> Column:
+    """The address that a ``link`` on the page at ``url`` means; null if it is no web address."""
+    root = F.regexp_extract(url, r"^([^?#]*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"^([^?#]*)", 1)
+    folder = F.concat(root, F.regexp_replace(path_of(url), "[^/]*$", ""))
+    folder = F.when(path_of(url) == "", F.concat(root, F.lit("/"))).otherwise(folder)
+    full = (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.rlike("^[^:]*://"), link))
+        .when(link.startswith("//"), F.concat(F.regexp_extract(url, "^([^:]*:)", 1), link))
+        .when(link.startswith("/"), F.concat(root, link))
+        .when(link.startswith("?"), F.concat(page, link))
+        .when(link.startswith("#"), F.concat(F.regexp_extract(url, "^([^#]*)", 1), link))
+        .otherwise(F.concat(folder, link))
+    )
+    # "." is the folder itself, ".." the one above; the root has none above.
+    names = F.split(path_of(full), "/")
+    closed = F.when(F.element_at(names, -1).isin(".", ".."), F.concat(names, F.array(F.lit("")))).otherwise(names)
+    walked = F.aggregate(
+        closed,
+        F.array().cast("array<string>"),
+        lambda path, name: F.when(name == ".", path)
+        .when(name == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+        .otherwise(F.concat(path, F.array(name))),
+    )
+    host, rest = F.regexp_extract(full, r"^([^?#]*?://[^/?#]*)", 1), F.regexp_extract(full, r"^[^?#]*(.*)$", 1)
+    return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), F.concat(host, F.array_join(walked, "/"), rest)).otherwise(full)
 
-    They come from the redirects above and from canonical links and refresh tags in ``html``.
-    """
-    linked = pages.select("url", F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("alias"))
-    linked = linked.where(F.col("alias").contains("://") & F.col("url").contains("://"))
-    known = pages.select("url").union(linked.select("alias")).where(F.col("url").contains("://"))
-    return linked.union(known.select("url", redirect_target(F.col("url"))))
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """``url`` and ``alias`` for each canonical link and refresh tag in ``html``."""
+    tags = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
+    linked = pages.where(F.col("url").contains("://")).select("url", F.explode(tags).alias("link")).where("link != ''")
+    return linked.select("url", resolved(F.col("link"), F.col("url")).alias("alias")).where("alias is not null")
+
+
+def alias_edges(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of addresses (``url``, ``alias``) that lead to one page, by ``links`` and the redirects above."""
+    return links.union(addresses.select("url", redirect_target(F.col("url"))))
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -95,13 +125,18 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (null without one) and ``verdict`` of every page."""
-    addressed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = addressed.join(matching_rules(addressed, rules), ["host", "path"], "left")
-    aliases = connected_components(alias_edges(pages)).withColumnRenamed("node", "url")
+    split = {"host": host_of(F.col("url")), "path": path_of(F.col("url"))}
+    links = stored(page_links(pages), "links")
+    # Addresses that were not crawled count too. Those that only a usual redirect suggests do not:
+    # without its last slash, a blocked folder would no longer fit its rule.
+    addresses = pages.select("url").union(links.select("alias")).where(F.col("url").contains("://")).distinct()
+    matched = matching_rules(addresses.withColumns(split), rules)
+    ruled = pages.select("page_id", "url").withColumns(split).join(matched, ["host", "path"], "left")
+    aliases = connected_components(alias_edges(addresses, links)).withColumnRenamed("node", "url")
     decided = (
-        ruled.where("rule is not null")
+        addresses.withColumns(split)
+        .join(matched, ["host", "path"])
         .select("url", "decision")
-        .distinct()
         .join(aliases, "url")
         .groupBy("component")
         .agg(F.max(F.col("decision") == "allow").alias("allowed"))
