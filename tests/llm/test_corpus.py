@@ -162,6 +162,21 @@ def test_mix_meets_its_targets(docs, rows):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r.size for r in found))
 
 
+def test_mix_takes_rows_with_null_and_repeated_ids(spark):
+    # Made-up documents: ten without an id, ten that share one, and one row that stands five times.
+    rng = random.Random(13)
+    rows = [(None if i < 10 else 7 if i < 20 else i, _text(rng, 20 + i), f"s{i % 2}") for i in range(40)]
+    rows += [rows[-1]] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(tuple(r) for r in mixing.take_mixed(docs).collect())
+    assert all(n <= 2 * rows.count(row) for row, n in taken.items())
+    words = Counter()
+    for (_, text, source), n in taken.items():
+        words[source] += n * len(_words(text))
+    wanted = mixing.mix_documents(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert sorted(words.values()) == sorted(r.taken for r in wanted)
+
+
 def test_fill_budget_finds_exact_sums():
     taken = mixing.fill_budget(np.array([3, 7, 50]), np.array([90, 90, 1000]), 50 * 600 + 13)
     assert (taken * [3, 7, 50]).sum() == 50 * 600 + 13 and (taken <= [90, 90, 1000]).all()

@@ -104,13 +104,14 @@ def _plan_source(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"source": rows["source"], "size": rows["size"], "common": common, "extra": extra})
 
 
-def mix_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words) of every document.
 
-    ``weights`` (source, weight) defaults to 5, 2, 1 in turn over the sources in order.
+    ``weights`` (source, weight) defaults to 5, 2, 1 in turn over the sources in order. Columns
+    of ``docs`` named in ``carried`` follow.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS))
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), part.alias("part")), "sizes")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), part.alias("part"), *carried), "sizes")
     by_part = sized.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     by_size = stored(by_part.groupBy("source", "size").agg(F.sum("n").alias("n")), "lengths")
     sources = by_size.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -137,23 +138,34 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, seed: int =
         .join(plan.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source")) & (F.col("p.size") == F.col("q.size")))
         .select("p.source", "p.size", "part", "common", (F.col("extra") - F.col("earlier")).alias("quota"))
     )
-    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", *carried))
     ranked = sized.withColumn("rank", rank).alias("d")
     same = F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.size") == F.col("q.size")) & (F.col("d.part") == F.col("q.part"))
     copies = F.coalesce(F.col("common") + (F.col("rank") <= F.col("quota")).cast("int"), F.lit(0))
     return (
         ranked.join(quota.alias("q"), same, "left")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "d.size", "source_size", "target", (copies * F.col("d.size")).alias("taken"))
+        .select("doc_id", "d.size", "source_size", "target", (copies * F.col("d.size")).alias("taken"), *carried)
     )
 
 
 def take_mixed(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it is taken."""
-    mixed = mix_documents(docs, weights, seed).where("taken > 0").select("doc_id", F.expr("int(taken div size)").alias("copies_taken"))
+    """The rows of ``docs`` that the mix takes, each as often as it is taken.
+
+    Rows are told apart by all their columns, so ids may be null or repeated. Rows that are the
+    same throughout share their copies.
+    """
+    # Hashes skip nulls, so where they stand is hashed as well.
+    named = docs.withColumn("_row", F.xxhash64(*docs.columns, *(F.isnull(c) for c in docs.columns)))
+    mixed = mix_documents(named, weights, seed, ("_row",)).where("taken > 0")
+    copies = mixed.groupBy("_row").agg(F.sum(F.expr("taken div size")).cast("int").alias("_copies"))
+    # The join has dealt the rows by this hash already, so numbering the same ones moves no text.
+    same = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     return (
-        docs.join(mixed, "doc_id")
-        .withColumn("copies_taken", F.explode(F.sequence(F.lit(1), F.col("copies_taken"))))
+        named.join(copies.hint("merge"), "_row")
+        .withColumn("_same", same)
+        .where("_same = 1")
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
 
