@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 from urllib.parse import urljoin
 
 import numpy as np
@@ -230,6 +231,15 @@ def test_known_licenses(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "MIT", []), (2, None, ["MIT"]), (3, None, []), (4, None, []), (5, None, [])]
 
 
+def test_long_licenses_are_known_as_a_whole(spark):
+    folder = Path(licenses.__file__).parent / "license_files"
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = [(i, (folder / f"{name}.txt").read_text().upper()) for i, name in enumerate(names)]
+    texts += [(6, texts[0][1].split("APPENDIX: HOW")[0]), (7, texts[0][1][:5000])]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string"), licenses.known_licenses(spark))
+    assert {r.doc_id: r.license for r in found.collect()} == dict(enumerate([*names, "Apache-2.0", None]))
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     location = str(data_dir / "sf0.01")
     labels = spark.read.parquet(f"{location}/labels.parquet")

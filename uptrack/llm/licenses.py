@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptrack.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, STATEMENTS
+from uptrack.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, STATEMENTS, long_licenses
 
 #: Lines that only say who holds the rights.
 COPYRIGHT_LINE = (
@@ -80,7 +80,7 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Common licences and the usual statements that name them (``license``, ``text``)."""
-    texts = [F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in LICENSE_TEXTS.items()]
+    texts = [F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in [*LICENSE_TEXTS.items(), *long_licenses()]]
     names = [F.struct(F.lit(k).alias("license"), F.lit(v).alias("name")) for k, names in LICENSE_NAMES.items() for v in names]
     one = spark.range(1)
     statements = (
