@@ -319,23 +319,27 @@ def power_cut_flag(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> D
     )
 
 
-def visibility_loss_analysis(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Offline seconds and power-cut flag for every roster row and report day.
-
-    Device metrics are computed once per device-day and then attached to each of the
-    device's roster rows (a device in two zones gets both). ``report_date`` is the day's
-    window start.
-    """
+def device_day_metrics(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Offline seconds and power-cut flag of every distinct roster device and report day."""
     terms = offline_terms(log, roster, period)
     cuts = power_cut_counts(log, period)
-    metrics = terms.join(cuts, ["deviceid", "day"], "left").select(
+    return terms.join(cuts, ["deviceid", "day"], "left").select(
         "deviceid",
         "day",
         "start_date",
         "offline_duration",
         (F.coalesce(F.col("n_power_cuts"), F.lit(0)) > 0).cast("int").alias("power_cut"),
     )
-    return roster.join(metrics, "deviceid").select(
+
+
+def visibility_loss_analysis(log: DataFrame, roster: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Offline seconds and power-cut flag for every roster row and report day.
+
+    Device metrics are computed once per device-day and then attached to each of the
+    device's roster rows (a device in two zones gets both). ``report_date`` is the day's
+    window start.
+    """
+    return roster.join(device_day_metrics(log, roster, period), "deviceid").select(
         "company_id",
         F.col("start_date").alias("report_date"),
         "deviceid",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptrack.functions.calendar import SUNDAY_LABEL, calendar_columns
@@ -39,10 +39,12 @@ def report_pairs(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
     return analysis.drop("zone").join(dimensions, ["deviceid", "company_id"])
 
 
-def registration_ranks(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def registration_ranks(rows: DataFrame, weight: Column | None = None, partitions: int | None = None) -> DataFrame:
     """cnt of each registration_num: 1 + rows whose registration sorts strictly before it,
     NULL first, code-point order; equal values share a rank and leave gaps.
 
+    ``weight`` says how many report rows a row stands for, by default one.
+
     A distributed prefix count, so no single task sees every registration:
 
     1. rows are reduced to one count per registration (partial aggregation);
@@ -55,7 +57,7 @@ def registration_ranks(rows: DataFrame, partitions: int | None = None) -> DataFr
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col("registration_num").asc_nulls_first()
-    per_key = rows.groupBy("registration_num").agg(F.count(F.lit(1)).alias("report_rows"))
+    per_key = rows.groupBy("registration_num").agg(F.sum(F.lit(1) if weight is None else weight).alias("report_rows"))
     ranged = materialize(
         per_key.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
     )
@@ -74,9 +76,17 @@ def registration_ranks(rows: DataFrame, partitions: int | None = None) -> DataFr
     )
 
 
-def repeat_outage_counts(rows: DataFrame) -> DataFrame:
-    """Per deviceid: rows with a full-day outage, and that number when at least 2, else 0."""
-    full = (F.col("offline_duration") == SECONDS_PER_DAY).cast("long")
+def full_outage() -> Column:
+    """1 for a row of the analysis that was offline all day, else 0."""
+    return (F.col("offline_duration") == SECONDS_PER_DAY).cast("long")
+
+
+def repeat_outage_counts(rows: DataFrame, outages: Column | None = None) -> DataFrame:
+    """Per deviceid: rows with a full-day outage, and that number when at least 2, else 0.
+
+    ``outages`` says how many such rows a row stands for, by default as its offline time says.
+    """
+    full = full_outage() if outages is None else outages
     return rows.groupBy("deviceid").agg(F.sum(full).alias("full_outage_rows")).select(
         "deviceid",
         "full_outage_rows",
@@ -98,16 +108,21 @@ def labelled_pairs(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
     )
 
 
-def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """All uptime-report rows of ``analysis`` before the incremental date filter.
+def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Uptime-report rows of ``analysis`` before the incremental date filter.
 
-    ``cnt`` and ``count`` are computed over every row passed in; the date filter must be
-    applied after them, never before.
+    ``cnt`` and ``count`` are computed over every row of ``history`` (by default ``analysis``),
+    which is first reduced to one row for each company and device.
     """
-    # Computed once and cut from its lineage: ranks, outage counts and rows all read it.
-    pairs = materialize(report_pairs(analysis, dimensions))
-    ranks = registration_ranks(pairs).select(F.col("registration_num").alias("_reg"), "cnt")
-    outages = repeat_outage_counts(pairs).select("deviceid", "count")
+    totals = (analysis if history is None else history).groupBy("company_id", "deviceid").agg(
+        F.count(F.lit(1)).alias("report_rows"), F.sum(full_outage()).alias("full_outages")
+    )
+    known = materialize(
+        totals.join(dimensions, ["deviceid", "company_id"]).select("deviceid", "registration_num", "report_rows", "full_outages")
+    )
+    ranks = registration_ranks(known, F.col("report_rows")).select(F.col("registration_num").alias("_reg"), "cnt")
+    outages = repeat_outage_counts(known, F.col("full_outages")).select("deviceid", "count")
+    pairs = report_pairs(analysis, dimensions)
     o = F.col("offline_duration")
     calendar = calendar_columns(F.col("report_date"))
     return (

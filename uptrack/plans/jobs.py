@@ -23,7 +23,7 @@ from uptrack.operators.periods import (
 from uptrack.plans import refresh, runs
 from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
 from uptrack.session import fresh_location
-from uptrack.sources.sinks import append_newer_rows, incremental_rows, read_stored
+from uptrack.sources.sinks import append_newer_rows, incremental_rows, materialize, read_stored
 from uptrack.sources.tables import Sources, source_scan
 from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 
@@ -62,7 +62,7 @@ class Context:
         return availability.visibility_loss_analysis(self.status_log(), self.roster(), self.period)
 
     def report_rows(self) -> DataFrame:
-        return reports.visibility_report_rows(self.analysis(), self.dimensions())
+        return reports.visibility_report_rows(materialize(self.analysis()), self.dimensions())
 
     def harsh_rows(self) -> DataFrame:
         return events.harsh_driving_rows(self.log())

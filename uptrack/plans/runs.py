@@ -59,12 +59,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def log(self, since=None, until=None) -> DataFrame:
-        return read_stored(self.spark, self.path("lost_visibility_log"), EVENT_LOG, since, until)
+    def log(self, since=None, until=None, days=None) -> DataFrame:
+        return read_stored(self.spark, self.path("lost_visibility_log"), EVENT_LOG, since, until, days)
 
-    def analysis(self, since=None, until=None) -> DataFrame:
+    def analysis(self, since=None, until=None, days=None) -> DataFrame:
         return read_stored(
-            self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS, since, until
+            self.spark, self.path("visibility_loss_analysis"), VISIBILITY_LOSS_ANALYSIS, since, until, days
         )
 
     def uptime(self) -> DataFrame:
@@ -101,9 +101,9 @@ def quarantine_alarms(log: DataFrame, days: list[date], wh: Warehouse) -> int:
     return overwrite_days(events.malformed_alarms(log).distinct(), wh.path("alarm_quarantine"), "servertime", days)
 
 
-def _refresh_day_tables(wh: Warehouse, days: list[date]) -> None:
+def refresh_day_tables(wh: Warehouse, days: list[date]) -> None:
     """Take the quarantined alarms and last statuses of ``days`` anew from the stored log."""
-    log = read_stored(wh.spark, wh.path("lost_visibility_log"), EVENT_LOG, days=days)
+    log = wh.log(days=days)
     quarantine_alarms(log, days, wh)
     overwrite_days(availability.last_status_of_day(log), wh.path("last_statuses"), "servertime", days)
 
@@ -115,7 +115,7 @@ def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> Dat
     batch = events.ingest_events(sources.events, sources.positions, period, prune_positions=True)
     days = period.days()
     overwrite_days(batch, wh.path("lost_visibility_log"), "log_date", days)
-    _refresh_day_tables(wh, days)
+    refresh_day_tables(wh, days)
     return (
         _log_between(wh, period.first_day, period.last_day)
         .groupBy("log_date")
@@ -142,7 +142,7 @@ def upsert_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> i
     affected = stored.where(F.col("log_date").isin(days))
     merged = materialize(events.merge_event_log(affected, batch))
     rows = overwrite_days(merged, wh.path("lost_visibility_log"), "log_date", days)
-    _refresh_day_tables(wh, days)
+    refresh_day_tables(wh, days)
     return rows
 
 
@@ -169,16 +169,15 @@ def append_analysis(rows: DataFrame, wh: Warehouse) -> int:
     return append_rows(rows, wh.path("visibility_loss_analysis"), "report_date")
 
 
-def uptime_rows(sources: Sources, period: ReportPeriod, wh: Warehouse) -> DataFrame:
-    """The period's uptime-report rows, ranked and counted over all stored analysis."""
+def uptime_rows(sources: Sources, days: list[date], wh: Warehouse) -> DataFrame:
+    """Uptime-report rows of ``days``, ranked and counted over all stored analysis."""
     dims = fleet.report_dimensions(sources.devices, sources.device_map, sources.vehicles, sources.vehicle_zones)
-    rows = reports.visibility_report_rows(wh.analysis(), dims)
-    return rows.where(F.to_date("report_date").between(F.lit(period.first_day), F.lit(period.last_day)))
+    return reports.visibility_report_rows(wh.analysis(days=days), dims, history=wh.analysis())
 
 
 def append_uptime_report(sources: Sources, period: ReportPeriod, wh: Warehouse) -> int:
     """Append the uptime report of the period's stored analysis past the table's latest day."""
-    rows = uptime_rows(sources, period, wh)
+    rows = uptime_rows(sources, period.days(), wh)
     return incremental_append(rows, wh.path("tbl_visibility"), TBL_VISIBILITY, "report_date", since=period.first_day)
 
 
@@ -283,6 +282,6 @@ def repair_late_day(spark: SparkSession, location: str, warehouse: str, day) ->
     harsh = materialize(events.harsh_driving_rows(_log_between(wh, d, d)))
     overwrite_days(harsh, wh.path("eco_driving"), "report_date", [d])
 
-    uptime = materialize(uptime_rows(sources, period, wh))
+    uptime = materialize(uptime_rows(sources, [d], wh))
     overwrite_days(uptime, wh.path("tbl_visibility"), "report_date", [d])
     return _log_between(wh, d, d)
