@@ -12,7 +12,7 @@ import duckdb
 
 SOURCE_TABLES = (
     "tc_events", "tc_positions", "devices", "device_vehicle_map", "company_vehicles_new",
-    "vehicle_zones", "active_companies", "report_settings",
+    "vehicle_zones", "active_companies", "report_settings", "point_of_interest", "company_drivers",
 )
 
 

@@ -122,6 +122,14 @@ def test_resume_after_stop_completes_without_duplicates(spark, small, scratch, l
     assert normalize(wh.analysis().collect()) == normalize(full.collect())
 
 
+def test_resume_loads_log_days_that_were_never_stored(spark, small, scratch, last_day):
+    first_day, middle = last_day - timedelta(days=5), last_day - timedelta(days=3)
+    jobs.store_analysis(spark, small, first_day, middle, warehouse=scratch)  # stores no log
+    runs.resume_after_stop(spark, small, scratch, first_day, last_day)
+    once = jobs.visibility_loss_analysis(spark, small, first_day, last_day)
+    assert normalize(runs.Warehouse(spark, scratch).analysis().collect()) == normalize(once.collect())
+
+
 def test_repair_late_day_overwrites_only_that_day(spark, small, scratch, last_day):
     first_day, day = last_day - timedelta(days=3), last_day - timedelta(days=1)
     sources = Sources(spark, small)

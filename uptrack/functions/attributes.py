@@ -25,10 +25,15 @@ def _parsed(attributes: Column) -> Column:
     return F.when(in_list.isNotNull() & as_member.isNotNull(), F.try_parse_json(attributes))
 
 
+def string_member(attributes: Column, path: str) -> Column:
+    """The text of one member as stored, NULL unless ``attributes`` is JSON and the member a string."""
+    member = F.variant_get(_parsed(attributes), path, "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.variant_get(member, "$", "string"))
+
+
 def alarm_kind(attributes: Column) -> Column:
     """The alarm kind as stored (case and spaces kept), or NULL when it cannot be read."""
-    member = F.variant_get(_parsed(attributes), ALARM_PATH, "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", F.variant_get(member, "$", "string"))
+    return string_member(attributes, ALARM_PATH)
 
 
 def unreadable_reason(attributes: Column) -> Column:

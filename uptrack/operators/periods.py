@@ -43,6 +43,9 @@ class ReportPeriod:
     def days(self) -> list[date]:
         return [self.first_day + timedelta(days=i) for i in range(self.n_days)]
 
+    def day_after(self) -> date:
+        return self.last_day + timedelta(days=1)
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """The windows as a DataFrame: day, start_date, end_date, is_sunday."""
         day = F.date_add(F.lit(self.first_day), F.col("id").cast("int"))

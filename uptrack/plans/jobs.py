@@ -13,7 +13,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptrack.operators import availability, events, fleet, quality, reports, utilization
+from uptrack.operators import (
+    availability,
+    drivers,
+    events,
+    fleet,
+    history,
+    outages,
+    places,
+    quality,
+    reports,
+    summaries,
+    utilization,
+)
 from uptrack.operators.periods import (
     ReportPeriod,
     as_date,
@@ -23,7 +35,7 @@ from uptrack.operators.periods import (
 from uptrack.plans import refresh, runs
 from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
 from uptrack.session import fresh_location
-from uptrack.sources.sinks import append_newer_rows, incremental_rows, materialize, read_stored
+from uptrack.sources.sinks import append_newer_rows, incremental_rows, materialize, overwrite_days, read_stored
 from uptrack.sources.tables import Sources, source_scan
 from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 
@@ -486,3 +498,51 @@ def late_arrivals(spark, location, first_day, last_day) -> DataFrame:
     """Per day of the period: logged events and those that arrived after the next day's."""
     log = context(spark, location, first_day, last_day).status_log()
     return reports.late_arrivals(log.select("id", "log_date").distinct())
+
+
+def point_of_interest_visits(spark, location, first_day, last_day) -> DataFrame:
+    """When each company's vehicles were at its points of interest, and for how long."""
+    ctx = context(spark, location, first_day, last_day)
+    places_of_interest = ctx.sources.table("point_of_interest")
+    return places.place_visits(ctx.sources.positions, places_of_interest, ctx.dimensions(), ctx.period)
+
+
+def driver_safety_report(spark, location, first_day, last_day, log_first_day=None) -> DataFrame:
+    """Harsh-driving alarms per driver, by who was at the wheel at the time."""
+    ctx = context(spark, location, first_day, last_day, log_first_day)
+    return drivers.driver_safety_report(ctx.status_log(), ctx.sources.table("company_drivers"), ctx.period)
+
+
+def fleet_history(spark, location, refreshed_at, warehouse=None) -> DataFrame:
+    """Update the stored history of which vehicle and company each tracker belonged to."""
+    return refresh.refresh_fleet_history(spark, location, _warehouse(spark, warehouse), refreshed_at)
+
+
+def historical_uptime_report(spark, location, first_day, last_day, fleet_of_days, log_first_day=None) -> DataFrame:
+    """Uptime of each tracker and day under the vehicle and company it had then, by a history such
+    as ``refresh.fleet_history`` reads."""
+    ctx = context(spark, location, first_day, last_day, log_first_day)
+    return history.uptime_by_fleet_of_day(ctx.status_log(), fleet_of_days, ctx.sources.companies, ctx.period)
+
+
+def simultaneous_outages(spark, location, first_day, last_day, log_first_day=None) -> DataFrame:
+    """Per company and day: how many trackers were offline at the same moment at worst, and when."""
+    ctx = context(spark, location, first_day, last_day, log_first_day)
+    return outages.simultaneous_outages(ctx.status_log(), ctx.roster(), ctx.period)
+
+
+def summarise_days(spark, location, first_day, last_day, warehouse=None) -> str:
+    """Store a summary of the offline analysis for each company and day of the period, in place of
+    those stored before; returns the table's path."""
+    ctx = context(spark, location, first_day, last_day)
+    path = f"{_warehouse(spark, warehouse)}/offline_summaries"
+    overwrite_days(summaries.daily_summaries(materialize(ctx.analysis())), path, "day", ctx.period.days())
+    return path
+
+
+def offline_range_statistics(spark, location, first_day, last_day, from_day=None, to_day=None, warehouse=None) -> DataFrame:
+    """Summarise the period by day, then tell typical and extreme offline times per company for
+    ``from_day`` to ``to_day`` (default: the period) from the stored summaries alone."""
+    path = summarise_days(spark, location, first_day, last_day, warehouse)
+    asked = read_stored(spark, path, summaries.SUMMARY, as_date(from_day or first_day), as_date(to_day or last_day))
+    return summaries.range_statistics(asked)

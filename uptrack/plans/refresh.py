@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from uptrack.schemas import SOURCE_SCHEMAS
+from uptrack.operators import fleet, history
+from uptrack.schemas import FLEET_HISTORY, SOURCE_SCHEMAS
 from uptrack.sources.sinks import read_snapshot, refresh_snapshot
-from uptrack.sources.tables import read_table
+from uptrack.sources.tables import Sources, read_table
 
 # Refresh tasks in run order: (task, source table, warehouse table). Only the first three
 # sources are present in the operational extract; the others are refreshed when present.
@@ -61,3 +62,20 @@ def refresh_reference_tables(spark: SparkSession, location: str, warehouse: str)
     return spark.createDataFrame(results, "task STRING, source STRING, rows BIGINT, status STRING").select(
         "task", "source", "rows", F.col("status")
     )
+
+
+def fleet_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored history of which vehicle and company each tracker belonged to."""
+    return read_snapshot(spark, f"{warehouse.rstrip('/')}/fleet_history", FLEET_HISTORY)
+
+
+def refresh_fleet_history(spark: SparkSession, location: str, warehouse: str, refreshed_at) -> DataFrame:
+    """Bring the stored fleet history up to date with the reference tables; returns it.
+
+    Readers see the history before or after the refresh. If it fails, the old one stays.
+    """
+    s = Sources(spark, location)
+    current = fleet.report_dimensions(s.devices, s.device_map, s.vehicles, s.vehicle_zones)
+    updated = history.update_history(fleet_history(spark, warehouse), current, refreshed_at)
+    refresh_snapshot(updated, f"{warehouse.rstrip('/')}/fleet_history")
+    return fleet_history(spark, warehouse)

@@ -13,7 +13,7 @@ All work is distributed; the driver only sees settings, dates, and row counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,14 @@ from uptrack.operators import availability, events, fleet, reports
 from uptrack.operators.periods import ReportPeriod, as_date, report_period
 from uptrack.schemas import ECO_DRIVING, EVENT_LOG, TBL_VISIBILITY, VISIBILITY_LOSS_ANALYSIS
 from uptrack.sources.sinks import (
+    PARTITION_COLUMN,
     append_rows,
     ensure_table,
     incremental_append,
     materialize,
     overwrite_days,
     read_stored,
+    stored_days,
 )
 from uptrack.sources.tables import Sources, as_sources
 
@@ -123,6 +125,18 @@ def load_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> Dat
     )
 
 
+def load_missing_days(sources: Sources, period: ReportPeriod, wh: Warehouse) -> None:
+    """Load the days of the period that the stored log lacks, so that an analysis never takes them
+    for days without events. Loaded days stay as they are."""
+    days = stored_days(wh.spark, wh.path("lost_visibility_log")).distinct()
+    stored = {r[0] for r in days.where(F.col(PARTITION_COLUMN).between(F.lit(period.first_day), F.lit(period.last_day))).collect()}
+    missing = [d for d in period.days() if d not in stored]
+    if missing:
+        batch = events.ingest_events(sources.events, sources.positions, period, prune_positions=True)
+        overwrite_days(batch.where(F.col("log_date").isin(missing)), wh.path("lost_visibility_log"), "log_date", missing)
+        refresh_day_tables(wh, missing)
+
+
 def upsert_event_log(sources: Sources, period: ReportPeriod, wh: Warehouse) -> int:
     """Upsert the period's events into the stored log by event id; returns the rows of the
     days rewritten.
@@ -253,6 +267,7 @@ def resume_after_stop(
     period = report_period(sources.settings, first_day, last_day)
     log_first = as_date(log_first_day) if log_first_day is not None else period.first_day
     wh = Warehouse(spark, warehouse)
+    load_missing_days(sources, replace(period, first_day=log_first), wh)
     rows = pending_analysis_rows(sources, period, log_first, wh)
     append_analysis(rows, wh)
     return rows

@@ -21,6 +21,13 @@ SOURCE_SCHEMAS = {
     ),
     "vehicle_zones": "vehicle_id BIGINT, zone STRING, vehicle_type STRING",
     "active_companies": "company_id BIGINT, company_name STRING, company_status INT",
+    "point_of_interest": (
+        "poi_id BIGINT, company_id BIGINT, name STRING, category STRING, latitude DOUBLE, "
+        "longitude DOUBLE, radius_m DOUBLE"
+    ),
+    "company_drivers": (
+        "driver_id BIGINT, company_id BIGINT, driver_code STRING, full_name STRING, active BOOLEAN"
+    ),
     "report_settings": "start_time STRING, end_time STRING",
 }
 
@@ -44,6 +51,10 @@ ECO_DRIVING = (
     "geofenceid BIGINT, alarm_type STRING, latitude DOUBLE, longitude DOUBLE, address STRING, "
     "report_date DATE"
 )
+FLEET_HISTORY = (
+    "deviceid BIGINT, vehicle_id BIGINT, company_id BIGINT, registration_num STRING, zone STRING, "
+    "sub_zone STRING, vehicle_type STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+)
 WINDOWS = "day DATE, start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ, is_sunday INT"
 
 
