@@ -16,7 +16,9 @@ import functools
 import heapq
 import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,13 @@ WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-#: Words whose tokens a Python worker keeps. Later words are encoded each time they occur.
-CACHED_WORDS = 200_000
+#: The same for texts without other characters, several times as fast.
+ASCII_PATTERN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9 \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
+
+#: Words whose tokens a task keeps. Later words are encoded each time they occur.
+CACHED_WORDS = 300_000
 #: Longer words are rarely seen twice and would fill the memory kept for the cache.
 CACHED_LENGTH = 64
 
@@ -84,11 +91,8 @@ class ByteBpe:
         rank, merges = self.rank, self.merges
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        queue = [
-            (r, i)
-            for i in range(n - 1)
-            if (r := rank.get((symbols[i], symbols[i + 1]))) is not None
-        ]
+        ranks = map(rank.get, zip(symbols, symbols[1:]))
+        queue = [(r, i) for i, r in enumerate(ranks) if r is not None]
         heapq.heapify(queue)
         while queue:
             r, left = heapq.heappop(queue)
@@ -128,7 +132,8 @@ class ByteBpe:
 
     def _encode_plain(self, text: str) -> bytes:
         known, encode = self.cache.get, self.word_ids
-        return b"".join([known(w) or encode(w) for w in WORD_PATTERN.findall(text)])
+        words = (ASCII_PATTERN if text.isascii() else WORD_PATTERN).findall(text)
+        return b"".join([known(w) or encode(w) for w in words])
 
     def decode(self, ids: bytes | None) -> str:
         """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -160,9 +165,13 @@ class BpeCodec:
             shared = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _vocabulary(shared.value)
-            return pa.array([bpe.encode(t.as_py()) for t in texts], pa.binary())
+            for texts in batches:
+                yield pa.array([bpe.encode(t.as_py()) for t in texts], pa.binary())
+            # Idle workers would keep what they hold while others run.
+            bpe.cache.clear()
+            pa.default_memory_pool().release_unused()
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
