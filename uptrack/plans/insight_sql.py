@@ -89,6 +89,24 @@ LEFT JOIN spent s ON s.company_id = f.company_id AND s.day = w.day
 GROUP BY f.company_id, w.day, f.trackers, w.start_date, w.end_date
 """
 
+OUTAGE_ALERTS_SQL = """
+WITH events AS (SELECT DISTINCT id, type, eventtime, deviceid FROM tc_events WHERE eventtime >= TIMESTAMP '2026-10-01'),
+status AS (
+    SELECT *, lag(type) OVER (PARTITION BY deviceid ORDER BY eventtime, id) AS before
+    FROM events WHERE type IN ('deviceOnline', 'deviceUnknown')
+),
+outages AS (
+    SELECT u.id, u.deviceid, u.eventtime, (
+        SELECT min(o.eventtime) FROM status o
+        WHERE o.deviceid = u.deviceid AND o.type = 'deviceOnline'
+          AND (o.eventtime > u.eventtime OR (o.eventtime = u.eventtime AND o.id > u.id))
+    ) AS online_at
+    FROM status u WHERE type = 'deviceUnknown' AND before IS DISTINCT FROM 'deviceUnknown'
+)
+SELECT id AS lost_event_id, deviceid, eventtime AS offline_since, eventtime + INTERVAL 60 MINUTE AS alert_at, online_at
+FROM outages WHERE coalesce(online_at, (SELECT max(eventtime) FROM events)) >= eventtime + INTERVAL 60 MINUTE
+"""
+
 INSIGHT_SQL = {
     "point_of_interest_visits": PLACE_VISITS_SQL,
     "driver_safety_report": DRIVER_SAFETY_SQL,

@@ -38,6 +38,7 @@ from uptrack.session import fresh_location
 from uptrack.sources.sinks import append_newer_rows, incremental_rows, materialize, overwrite_days, read_stored
 from uptrack.sources.tables import Sources, source_scan
 from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
+from uptrack.streaming.outage_alerts import outage_alerts, start_outage_stream
 
 LOGGER = logging.getLogger(__name__)
 
@@ -546,3 +547,10 @@ def offline_range_statistics(spark, location, first_day, last_day, from_day=None
     path = summarise_days(spark, location, first_day, last_day, warehouse)
     asked = read_stored(spark, path, summaries.SUMMARY, as_date(from_day or first_day), as_date(to_day or last_day))
     return summaries.range_statistics(asked)
+
+
+def live_outage_alerts(spark, location, first_day, min_minutes=60, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Take all waiting event files into the outage stream; returns the alerts as of its latest event."""
+    target = _warehouse(spark, warehouse)
+    start_outage_stream(spark, location, target, first_day, max_files_per_trigger).awaitTermination()
+    return outage_alerts(spark, target, min_minutes)
