@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oracle import diff, duck_rows, normalize
 from uptrack.functions.geo import cell, cells_within, great_circle_m
-from uptrack.operators import drivers, history, places
+from uptrack.operators import companions, drivers, history, places
 from uptrack.operators.periods import ReportPeriod
 from uptrack.plans import jobs, refresh
 from uptrack.plans.insight_sql import INSIGHT_SQL
@@ -87,6 +87,16 @@ def test_driver_changed_days_before_and_at_the_same_time(spark):
     assert {r.id: r.driver_code for r in found} == {2: "A", 9: "B", 13: None, 14: None} and len(found) == 4
 
 
+def test_two_trackers_in_one_vehicle_are_found(spark):
+    # Made-up fixes: 1 and 2 drive together, 3 is near them half of the time, 4 only meets them nine times.
+    start = datetime(2024, 1, 1, 8)
+    rows = [(100 * k + i, k, start + timedelta(minutes=i, seconds=4 * k), 10 + 0.01 * i + (0.05 if k == 3 and i % 2 else 0), 20.0) for k in (1, 2, 3, 4) for i in range(9 if k == 4 else 40)]
+    fixes = spark.createDataFrame(rows, "id BIGINT, deviceid BIGINT, fixtime TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE")
+    mapped = spark.createDataFrame([(1, 5), (2, 6), (1, 6)], "deviceid BIGINT, vehicleid BIGINT")
+    found = companions.trackers_travelling_together(fixes, mapped)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 40, 40, True)]
+
+
 def _fleet(spark, rows):
     """(device, vehicle, company, zone) -> current dimension rows."""
     full = [(d, v, c, None, z, None, "van") for d, v, c, z in rows]

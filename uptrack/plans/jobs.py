@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from uptrack.operators import (
     availability,
+    companions,
     drivers,
     events,
     fleet,
@@ -554,3 +555,9 @@ def live_outage_alerts(spark, location, first_day, min_minutes=60, warehouse=Non
     target = _warehouse(spark, warehouse)
     start_outage_stream(spark, location, target, first_day, max_files_per_trigger).awaitTermination()
     return outage_alerts(spark, target, min_minutes)
+
+
+def trackers_travelling_together(spark, location, first_day, last_day) -> DataFrame:
+    """Pairs of trackers that are always in the same place at the same time."""
+    ctx = context(spark, location, first_day, last_day)
+    return companions.trackers_travelling_together(places.valid_fixes(ctx.sources.positions, ctx.period), ctx.sources.device_map)
