@@ -84,6 +84,19 @@ def test_repeats_equal_brute_force(docs, rows):
         assert (found[i].n_words, found[i].n_removed, found[i].size) == (len(words), len(gone), "clash")
 
 
+def test_repeats_in_texts_that_share_an_id(spark):
+    # Made-up documents: a short and a long text share an id, and columns are named as the search might name its own.
+    rng = random.Random(5)
+    passage, other = _text(rng, 40), _text(rng, 300)
+    rows = [(1, "short one", 1, 2), (1, f"{other} {passage}", 3, 4), (2, f"start {passage} end", 5, 6), (2, None, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, is_copied int")
+    found = repeats.remove_repeats(docs).collect()
+    assert {(r.doc_id, r.kept, r.n_removed, r.key, r.is_copied) for r in found} == {
+        (1, "short one", 0, 1, 2), (1, other, 40, 3, 4), (2, "start end", 40, 5, 6), (2, "", 0, 7, 8)
+    }
+    assert repeats.remove_repeats(docs.where("false")).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     bags = {}
     for i, text, *_ in rows:

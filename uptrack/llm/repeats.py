@@ -19,7 +19,7 @@ the whole text: equal texts repeat each other throughout, so the second search t
 
 Defined results: null and empty texts, and texts shorter than a window, lose nothing unless
 a longer text's rule applies; rows with a null id lose nothing; repeated rows count as
-occurrences of their own.
+occurrences of their own, and so do different texts that share an id.
 """
 
 from __future__ import annotations
@@ -210,27 +210,35 @@ def _remove(texts: pa.Array, places: pa.Array, copied: pa.Array) -> pa.Array:
     )
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``key``: its id, or a hash of id and text if others share the id.
+
+    Ids as they are take little room in lookups, since neighbours differ by small steps.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    own = F.when(F.col("shared_id").isNull(), F.col("row.doc_id")).otherwise(F.xxhash64("row.doc_id", "row.text"))
+    return rows.join(shared, F.col("row.doc_id") == F.col("shared_id"), "left").select("row", own.cast("long").alias("key"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (words that stay, joined by a space), ``n_words`` and ``n_removed``.
 
     Columns of these names are replaced; all others stay, ``text`` too.
     """
     small_batches(docs.sparkSession)
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    rows = _with_key(docs)
+    texts = rows.where("key is not null and row.text is not null").select(F.col("key").alias("doc_id"), "row.text")
     digests = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(copied, "digest").select("doc_id", (F.col("doc_id") == F.col("first")).alias("is_first")).distinct()
 
     near = repeated_places(texts, _anchors, "u4").join(copies.where("not is_first"), "doc_id", "left_anti")
     repeats = repeated_places(texts.join(near, "doc_id"), _windows, "u8")
-    found = repeats.join(copies, "doc_id", "full").select(
-        F.col("doc_id").alias("repeats_in"), F.col("places").alias("repeats_at"), F.col("is_first").isNotNull().alias("is_copied")
-    )
-    marked = docs.join(found, F.col("doc_id") == F.col("repeats_in"), "left")
+    found = repeats.join(copies, "doc_id", "full").select(F.col("doc_id").alias("key"), "places", F.col("is_first").isNotNull().alias("is_copied"))
     remove = F.arrow_udf(_remove, "struct<kept string, n_words long, n_removed long>")
-    done = marked.withColumn("repeats_at", remove("text", "repeats_at", "is_copied"))
-    columns = ("kept", "n_words", "n_removed")
-    return done.select(*(c for c in docs.columns if c not in columns), *(F.col(f"repeats_at.{c}") for c in columns))
+    done = rows.join(found, "key", "left").select("row", remove("row.text", "places", "is_copied").alias("done"))
+    return done.select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ("kept", "n_words", "n_removed")), "done.*")
 
 
 def repeats_table(spark: SparkSession, sf_dir: str) -> DataFrame:
