@@ -287,12 +287,24 @@ def test_scores_equal_plain_counts_in_any_script(spark):
     share = good.total() / total.total()
     found = {r.doc_id: r for r in lm_scoring.score_documents(corpus, corpus, F.col("good")).collect()}
     assert len(found) == len(rows) and found[0].loss_difference == found[42].loss_difference
-    for i, text, _ in rows:
-        bits = [np.log2((total[g] + lm_scoring.PRIOR) / (good[g] / share + lm_scoring.PRIOR)) for g in grams(text)]
+    for i, text, hit in rows:
+        own, hit = Counter(grams(text)), hit or i == 42  # an equal text is in the target
+        bits = [
+            np.log2((total[g] - own[g] + lm_scoring.PRIOR) / ((good[g] - own[g] * hit) / share + lm_scoring.PRIOR)) for g in grams(text)
+        ]
         assert (found[i].n_scored, found[i].loss_difference) == (len(bits), pytest.approx(np.mean(bits or [0]), abs=1e-5))
     assert found[38].loss_difference < 0 < found[39].loss_difference
 
 
+def test_scores_do_not_show_what_is_in_the_target(spark):
+    # Made-up texts of one kind, half of them in the target: their scores must not differ by that.
+    rng = random.Random(9)
+    corpus = spark.createDataFrame([(i, _text(rng, 100), i % 2 == 0) for i in range(200)], "doc_id long, text string, good boolean")
+    scored = lm_scoring.score_documents(corpus, corpus, F.col("good")).toPandas()
+    inside, outside = (scored[scored.good == hit].loss_difference for hit in (True, False))
+    assert abs(inside.mean() - outside.mean()) < 0.2 * scored.loss_difference.std() + 0.03
+
+
 def test_folding_and_exceptions():
     lexicon = toxicity.Lexicon({"stupid ": 5.0, "trash ": 5.0})
     assert lexicon.sums("$tup1d")[0] == lexicon.sums("ѕtupіd!")[0] > 0
@@ -307,3 +319,27 @@ def test_empty_tables(spark):
     assert fingerprints.compare_edited(none).isEmpty()
     assert lm_scoring.score_documents(none, none, F.lit(True)).isEmpty()
     assert toxicity.keep_clean(none, spark.createDataFrame([], "doc_id long, toxic int")).isEmpty()
+
+
+def test_clean_documents_keep_a_column_named_like_the_score(spark):
+    docs = spark.createDataFrame([(1, "plain", "mine"), (2, None, None)], "doc_id long, text string, toxicity string")
+    kept = toxicity.keep_clean(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert sorted(kept.collect()) == sorted(docs.collect())
+
+
+def test_targets_equal_step_by_step_sharing(spark):
+    # Made-up sources. Plainly: share by weight, stop those that are full, and share out their excess again.
+    rng = random.Random(4)
+    for n in (1, 2, 5, 9):
+        sources = {f"s{i}": (rng.choice([0, 1, 2, 5]), rng.randrange(1, 1000)) for i in range(n)}
+        expected, budget = dict.fromkeys(sources, 0.0), 1.5 * sum(size for _, size in sources.values())
+        while budget > 1e-6 and (open_ := [s for s, (w, size) in sources.items() if w and expected[s] < 2 * size - 1e-9]):
+            share = budget / sum(sources[s][0] for s in open_)
+            budget = 0
+            for s in open_:
+                wanted = expected[s] + share * sources[s][0]
+                expected[s] = min(wanted, 2.0 * sources[s][1])
+                budget += wanted - expected[s]
+        table = spark.createDataFrame([(s, float(w), size) for s, (w, size) in sources.items()], "source string, weight double, source_size long")
+        found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert found == pytest.approx(expected, abs=1e-3)

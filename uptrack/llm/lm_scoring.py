@@ -8,10 +8,12 @@ closer to the target than to the background.
 The vocabulary is every word and pair of the whole corpus, in any script, and grows with it.
 Characters of scripts that put no spaces between words count as words. Nothing is looked up
 in a table that a task has to hold whole: tasks count the n-grams of some texts at a time and
-send each once, by its hash, to where the corpus counts are added up. The losses come back in
-the same order, so they need no names, and meet the list of texts that each n-gram stands in.
+send each once, by its hash, to where the corpus counts are added up. The sums come back in the
+same order, so they need no names, and meet the list of texts that each n-gram stands in. There a
+text's own n-grams are taken out of the counts, so that no text scores better for being in a corpus.
 
-Defined results: null and empty texts score 0 over 0 n-grams; equal texts have equal scores;
+Defined results: null and empty texts score 0 over 0 n-grams; equal texts have equal scores (of
+several, one in the target counts as own);
 an n-gram that the corpus lacks costs both models the same; with an empty corpus or target
 both models are the same and every score is 0.
 """
@@ -39,8 +41,8 @@ HELD, HELD_TEXTS = 4_000_000, 1 << 16
 #: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese: written without spaces between words.
 UNSPACED = re.compile(r"([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u3190-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
-COUNTS = "part int, chunk long, size long, good long, names binary, totals binary, hits binary, runs binary, texts binary, digests binary"
-LOSSES = "part int, chunk long, losses binary, runs binary, texts binary, digests binary"
+COUNTS = "part int, chunk long, size long, good long, names binary, totals binary, hits binary, runs binary, texts binary, digests binary, corpora binary"
+SUMS = "part int, chunk long, share double, totals binary, hits binary, runs binary, texts binary, digests binary, corpora binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -82,7 +84,7 @@ def _rows(chunk: int, parts: int, grams: np.ndarray, digests: np.ndarray, counte
         yield sizes | {"part": part, "names": _packed(steps), "totals": _packed(totals[low:high]), "hits": _packed(hits[low:high])}
     steps = np.where(new, texts, texts - np.roll(texts, 1))
     runs = np.diff(bounds).astype(np.uint32)
-    yield {"part": chunk % parts, "chunk": chunk, "runs": _packed(runs), "texts": _packed(steps), "digests": _packed(digests)}
+    yield {"part": chunk % parts, "chunk": chunk, "runs": _packed(runs), "texts": _packed(steps), "digests": _packed(digests), "corpora": _packed(counted.astype("u1") + target)}
 
 
 def _count(batches: Iterator[pa.RecordBatch], parts: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -118,34 +120,42 @@ def loss_differences(totals: np.ndarray, hits: np.ndarray, share: float) -> np.n
 
 
 def _add_up(group: pa.Table, schema: pa.Schema) -> pa.Table:
-    """Losses of one part's n-grams by their counts in the whole corpus, for each chunk of texts."""
+    """Counts of one part's n-grams in the whole corpus, for each chunk of texts."""
     counts = group.filter(group.column("names").is_valid())
     names = [np.cumsum(_unpacked(v.as_py(), "u8"), dtype=np.uint64) for v in counts.column("names")]
     _, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *names]), return_inverse=True)
-    totals, hits = (
-        np.bincount(place, np.concatenate([np.zeros(0), *(_unpacked(v.as_py(), "u4") for v in counts.column(c))])) for c in ("totals", "hits")
-    )
-    size, good = (sum(counts.column(c).to_pylist()) for c in ("size", "good"))
-    losses = loss_differences(totals, hits, good / max(size, 1)).astype(np.float32)[place]
     cuts = np.cumsum([len(n) for n in names])[:-1]
-    packed = [_packed(part) for part in np.split(losses, cuts)] if names else []
-    found = pa.table({"part": counts.column("part"), "chunk": counts.column("chunk"), "losses": pa.array(packed, pa.binary())})
-    places = group.filter(group.column("names").is_null()).select(["part", "chunk", "runs", "texts", "digests"])
-    return pa.concat_tables([found, places], promote_options="default").select(schema.names).cast(schema)
+    size, good = (sum(counts.column(c).to_pylist()) for c in ("size", "good"))
+    found = {"part": counts.column("part"), "chunk": counts.column("chunk"), "share": pa.array([good / max(size, 1)] * len(counts), pa.float64())}
+    for c in ("totals", "hits"):
+        sums = np.bincount(place, np.concatenate([np.zeros(0), *(_unpacked(v.as_py(), "u4") for v in counts.column(c))])).astype("u8")[place]
+        found[c] = pa.array([_packed(part) for part in np.split(sums, cuts)] if names else [], pa.binary())
+    places = group.filter(group.column("names").is_null()).select(["part", "chunk", "runs", "texts", "digests", "corpora"])
+    return pa.concat_tables([pa.table(found), places], promote_options="default").select(schema.names).cast(schema)
 
 
 def _mean_losses(chunk: pa.Table) -> pa.Table:
-    """``digest``, ``loss`` and ``n`` of each text of a chunk."""
+    """``digest``, ``corpus`` (2: target, 1: background only, 0: none), ``loss`` and ``n`` of each text of a chunk."""
     chunk = chunk.sort_by("part")
-    places = chunk.filter(chunk.column("losses").is_null()).to_pylist()[0]
-    losses = np.concatenate([_unpacked(v.as_py(), "f4") for v in chunk.column("losses").drop_null()])
-    runs, steps, digests = (_unpacked(places[c], kind) for c, kind in (("runs", "u4"), ("texts", "u2"), ("digests", "i8")))
+    places = chunk.filter(chunk.column("totals").is_null()).to_pylist()[0]
+    sums = chunk.filter(chunk.column("totals").is_valid())
+    totals, hits = (np.concatenate([_unpacked(v.as_py(), "u8") for v in sums.column(c)]).astype(np.float64) for c in ("totals", "hits"))
+    kinds = {"runs": "u4", "texts": "u2", "digests": "i8", "corpora": "u1"}
+    runs, steps, digests, corpora = (_unpacked(places[c], kind) for c, kind in kinds.items())
     ends = np.cumsum(steps, dtype=np.int64)
     firsts = np.cumsum(runs, dtype=np.int64) - runs
     texts = (ends - np.repeat(ends[firsts] - steps[firsts], runs)).astype(np.int64)
+    # An n-gram's places in one text are neighbours.
+    new = np.zeros(len(texts), bool)
+    new[firsts] = True
+    new[1:] |= texts[1:] != texts[:-1]
+    at = np.flatnonzero(new)
+    own, text = np.diff(np.append(at, len(texts))), texts[at]
+    gram = np.searchsorted(firsts, at, "right") - 1
+    others = totals[gram] - own * (corpora[text] > 0), hits[gram] - own * (corpora[text] > 1)
+    losses = own * loss_differences(*others, sums.column("share")[0].as_py() if len(sums) else 0)
     n = np.bincount(texts, minlength=len(digests))
-    sums = np.bincount(texts, np.repeat(losses, runs), len(digests))
-    return pa.table({"digest": digests, "loss": sums / np.maximum(n, 1), "n": n})
+    return pa.table({"digest": digests, "corpus": corpora.astype(np.int32), "loss": np.bincount(text, losses, len(digests)) / np.maximum(n, 1), "n": n})
 
 
 def text_scores(texts: DataFrame) -> DataFrame:
@@ -156,18 +166,19 @@ def text_scores(texts: DataFrame) -> DataFrame:
     """
     small_batches(texts.sparkSession)
     parts = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    counts, losses = (pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns.split(", ")]) for columns in (COUNTS, LOSSES))
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+    counts, sums = (pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns.split(", ")]) for columns in (COUNTS, SUMS))
     return (
         texts.select("digest", "packed", "counted", "target")
         .mapInArrow(lambda batches: _count(batches, parts, counts), COUNTS)
         .groupBy("part")
-        .applyInArrow(lambda group: _add_up(group, losses), LOSSES)
+        .applyInArrow(lambda group: _add_up(group, sums), SUMS)
         .groupBy("chunk")
-        .applyInArrow(_mean_losses, "digest long, loss double, n long")
-        # Equal texts of several chunks may differ in the last digit.
+        .applyInArrow(_mean_losses, "digest long, corpus int, loss double, n long")
+        # Equal texts may be in different corpora, and those of several chunks may differ in the last digit.
         .groupBy("digest")
-        .agg(F.min("loss").alias("loss_difference"), F.min("n").alias("n_scored"))
+        .agg(F.max(F.struct("corpus", "loss", "n")).alias("found"))
+        .select("digest", F.col("found.loss").alias("loss_difference"), F.col("found.n").alias("n_scored"))
     )
 
 
