@@ -41,17 +41,19 @@ def source_targets(sources: DataFrame, budget_share: float = BUDGET_SHARE) -> Da
 
     All open sources get the same number of words per unit of weight. Sources fill up in order
     of size for weight, so running sums over that order give this level at once: one row per
-    source is sorted, never the documents.
+    source is sorted, never the documents. A source without weight gets nothing.
     """
     cap = F.lit(float(MOST_COPIES)) * F.col("source_size")
-    order = Window.orderBy(cap / F.col("weight"), F.col("source").asc_nulls_last())
+    full_at = F.try_divide(cap, F.col("weight"))
+    order = Window.orderBy(full_at.asc_nulls_last(), F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing).partitionBy()
     filled, gone = (F.coalesce(F.sum(c).over(before), F.lit(0.0)) for c in (cap, F.col("weight")))
-    level = (F.sum("source_size").over(everything) * budget_share - filled) / (F.sum("weight").over(everything) - gone)
+    level = F.try_divide(F.sum("source_size").over(everything) * budget_share - filled, F.sum("weight").over(everything) - gone)
     levels = sources.withColumns({"cap": cap, "level": level})
-    reached = F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)
-    return levels.withColumn("target", F.least("cap", reached["level"] * F.col("weight"))).drop("cap", "level")
+    reached = F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.struct(full_at, "level"))).over(everything)
+    target = F.when(F.col("weight") > 0, F.least("cap", reached["level"] * F.col("weight"))).otherwise(0.0)  # full if all are
+    return levels.withColumn("target", target).drop("cap", "level")
 
 
 def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

@@ -79,7 +79,6 @@ STEM_LENGTHS = (3, 12)
 HELD_STEMS = 100_000
 #: A stem needs this many toxic documents, and these odds against clean ones.
 LEAST_DOCUMENTS, LEAST_ODDS = 6, 12.0
-LEXICON_SIZE = 5_000
 
 
 class _Folding(dict):
@@ -242,8 +241,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     """A lexicon from ``labelled`` documents (``text``, ``toxic`` 0 or 1).
 
     ``labelled`` must be bounded (see ``training_documents``): one row of figures for each
-    document reaches the driver. Stems are counted by Spark, and at most ``LEXICON_SIZE``
-    of them are kept.
+    document reaches the driver, and one for each stem that is frequent and telling enough.
     """
     small_batches(labelled.sparkSession)
     labelled = materialize(
@@ -260,9 +258,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     odds = (F.col("toxic") / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
     chosen = (
         counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (odds >= LEAST_ODDS))
-        .orderBy(F.desc("toxic"), "stem")
         .select("stem", "toxic", F.log(odds).alias("weight"))
-        .limit(LEXICON_SIZE)
     )
     lexicon = Lexicon(_distinct_stems(chosen.collect()), exceptions)
 
@@ -327,4 +323,5 @@ def score_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not toxic, with their columns as they were."""
     lexicon = learn_lexicon(training_documents(docs, labels))
-    return score_documents(docs, lexicon).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return score_documents(rows, lexicon).where(F.col("toxicity") < THRESHOLD).select("row.*")
