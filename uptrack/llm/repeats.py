@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptrack.llm.stored import small_batches
+from uptrack.llm.stored import small_batches, stored
 from uptrack.llm.words import Words, chunks_of_words, mixed, run_hashes
 
 WINDOW = 35
@@ -213,9 +213,10 @@ def _remove(texts: pa.Array, places: pa.Array, copied: pa.Array) -> pa.Array:
 def _with_key(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``key``: its id, or a hash of id and text if others share the id.
 
-    Ids as they are take little room in lookups, since neighbours differ by small steps.
+    Ids as they are take little room in lookups, since neighbours differ by small steps. The
+    shared ids are written first: Spark then knows how few they are, and no text is shuffled.
     """
-    shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id"))
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id")), "shared-ids")
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     own = F.when(F.col("shared_id").isNull(), F.col("row.doc_id")).otherwise(F.xxhash64("row.doc_id", "row.text"))
     return rows.join(shared, F.col("row.doc_id") == F.col("shared_id"), "left").select("row", own.cast("long").alias("key"))
