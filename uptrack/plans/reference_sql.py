@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) for the read-only jobs, used to test them.
 
 Every statement runs over the source tables registered as views under their own names and
-uses the same default report period as the jobs: from the earliest to the latest event
-date, leaving out dates more than 366 days before the latest. The SQL is written in a
+covers the report days of ``FEED_PERIOD``. The SQL is written in a
 different shape from the Spark plans (self-joins instead of ``lag``, ``rank()`` instead
 of a running sum, per-row lookups instead of bucketed carry-forward) so that a shared
 mistake is unlikely.

@@ -15,8 +15,7 @@ from uptrack.schemas import FLEET_HISTORY, SOURCE_SCHEMAS
 from uptrack.sources.sinks import read_snapshot, refresh_snapshot
 from uptrack.sources.tables import Sources, read_table
 
-# Refresh tasks in run order: (task, source table, warehouse table). Only the first three
-# sources are present in the operational extract; the others are refreshed when present.
+# Refresh tasks in run order: (task, source table, warehouse table).
 REFERENCE_TASKS = (
     ("company_vehicle_new", "company_vehicles_new", "company_vehicles_new"),
     ("company_vehicle_inactive", "company_vehicle_inactive", "company_vehicle_inactive"),
