@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oracle import diff, duck_rows, normalize
 from uptrack.functions.geo import cell, cells_within, great_circle_m
-from uptrack.operators import companions, drivers, history, places
+from uptrack.operators import companions, drivers, history, places, trips
 from uptrack.operators.periods import ReportPeriod
 from uptrack.plans import jobs, refresh
 from uptrack.plans.insight_sql import INSIGHT_SQL
@@ -87,6 +87,32 @@ def test_driver_changed_days_before_and_at_the_same_time(spark):
     assert {r.id: r.driver_code for r in found} == {2: "A", 9: "B", 13: None, 14: None} and len(found) == 4
 
 
+def _ignition(spark, events):
+    """(id, is on, time[, tracker]) -> event log rows."""
+    rows = [(i, "ignitionOn" if on else "ignitionOff", datetime.fromisoformat(t), *(device or [1]), *[None] * 8) for i, on, t, *device in events]
+    return spark.createDataFrame(rows, EVENT_LOG)
+
+
+def test_trips_over_hours_without_fixes_and_at_one_moment(spark):
+    # Made-up events: a trip over midnight with repeats, two within one moment, one without end, and an end without start.
+    log = _ignition(spark, [
+        (1, False, "2024-01-05 08:00:00"), (2, True, "2024-01-05 09:30:00.9"), (3, True, "2024-01-05 09:40:00"), (4, True, "2024-01-05 23:00:00"),
+        (5, False, "2024-01-06 01:00:00.1"), (6, False, "2024-01-06 02:00:00"), (7, True, "2024-01-06 03:00:00"), (8, False, "2024-01-06 03:00:00"),
+        (9, True, "2024-01-06 03:00:00"), (10, False, "2024-01-06 04:00:00"), (11, True, "2024-01-06 22:59:59"), (12, True, "2024-01-06 05:00:00", 2),
+    ])
+    times = ["2024-01-05 09:00:00", "2024-01-05 09:35:00", "2024-01-05 09:50:00", "2024-01-06 00:10:00", "2024-01-06 03:00:00"]
+    fixes = [(i, 1, "p", None, datetime.fromisoformat(t), True, 0.0, float(i), 10.0 * i, 0.0, None) for i, t in enumerate(times)]
+    fixes.append((9, 1, "p", None, datetime(2024, 1, 5, 9, 40), False, 50.0, 50.0, 999.0, 0.0, None))
+    period = ReportPeriod(date(2024, 1, 5), date(2024, 1, 6), "00:00:00", "23:59:59")
+    found = trips.trip_log(log.union(log), spark.createDataFrame(fixes, SOURCE_SCHEMAS["tc_positions"]), period).collect()
+    degree = math.radians(1) * 6371000
+    assert {r.start_event_id: (r.ended_at is None, r.seconds, round(r.distance_m / degree, 6), r.max_speed, r.fixes) for r in found} == {
+        2: (False, 15 * 3600 + 1800, 2.0, 30.0, 3), 7: (False, 0, 0.0, 40.0, 1), 9: (False, 3600, 0.0, 40.0, 1),
+        11: (True, 3600, 0.0, None, 0), 12: (True, 19 * 3600 - 1, 0.0, None, 0),
+    }
+    assert len(found) == 5
+
+
 def test_two_trackers_in_one_vehicle_are_found(spark):
     # Made-up fixes: 1 and 2 drive together, 3 is near them half of the time, 4 only meets them nine times.
     start = datetime(2024, 1, 1, 8)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for visits, drivers and simultaneous outages, used to test them.
+"""Reference SQL (DuckDB dialect) for visits, drivers, outages, trips and coverage, used to test them.
 
 Written to be plain rather than fast: every fix meets every place of its company, every alarm
 all earlier driver changes, and every moment all stretches of offline time.
@@ -107,8 +107,75 @@ SELECT id AS lost_event_id, deviceid, eventtime AS offline_since, eventtime + IN
 FROM outages WHERE coalesce(online_at, (SELECT max(eventtime) FROM events)) >= eventtime + INTERVAL 60 MINUTE
 """
 
+_FIXES = """
+fixes AS (
+    SELECT f.* FROM tc_positions f, period p
+    WHERE f.valid AND CAST(f.fixtime AS DATE) BETWEEN p.first_day AND p.last_day
+)
+"""
+
+TRIP_LOG_SQL = BASE_CTES + "," + _FIXES + """
+, engine AS (
+    SELECT id, deviceid, type, servertime, lag(type) OVER (PARTITION BY deviceid ORDER BY servertime, id) AS before
+    FROM log WHERE type IN ('ignitionOn', 'ignitionOff')
+),
+starts AS (
+    SELECT e.id, e.deviceid, e.servertime AS started_at, (
+        SELECT min(o.servertime) FROM engine o
+        WHERE o.deviceid = e.deviceid AND o.type = 'ignitionOff'
+          AND (o.servertime > e.servertime OR (o.servertime = e.servertime AND o.id > e.id))
+    ) AS ended_at
+    FROM engine e WHERE type = 'ignitionOn' AND before IS DISTINCT FROM 'ignitionOn'
+),
+trips AS (SELECT *, coalesce(ended_at, (SELECT max(end_date) FROM win)) AS until FROM starts),
+way AS (
+    SELECT t.id AS trip, f.speed, f.latitude, f.longitude, lag(f.latitude) OVER w AS lat, lag(f.longitude) OVER w AS lon
+    FROM trips t JOIN fixes f ON f.deviceid = t.deviceid AND f.fixtime BETWEEN t.started_at AND t.until
+    WINDOW w AS (PARTITION BY t.id ORDER BY f.fixtime, f.id)
+),
+driven AS (
+    SELECT trip, max(speed) AS max_speed, count(*) AS fixes, sum(2 * 6371000 * asin(sqrt(least(1.0,
+        pow(sin(radians(latitude - lat) / 2), 2)
+        + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)
+    )))) FILTER (WHERE lat IS NOT NULL) AS distance_m
+    FROM way GROUP BY trip
+)
+SELECT t.id AS start_event_id, deviceid, started_at, ended_at, date_diff('second', started_at, until) AS seconds,
+       coalesce(distance_m, 0) AS distance_m, max_speed, coalesce(fixes, 0) AS fixes
+FROM trips t LEFT JOIN driven d ON d.trip = t.id
+"""
+
+COVERAGE_DEAD_ZONES_SQL = BASE_CTES + "," + _FIXES + """
+, connection AS (
+    SELECT id, deviceid, type, servertime, lag(type) OVER (PARTITION BY deviceid ORDER BY servertime, id) AS before
+    FROM log WHERE type IN ('deviceOnline', 'deviceUnknown')
+),
+losses AS (
+    SELECT c.id, c.deviceid, f.latitude, f.longitude,
+           row_number() OVER (PARTITION BY c.id ORDER BY f.fixtime DESC NULLS LAST, f.id DESC) AS age
+    FROM connection c LEFT JOIN fixes f
+      ON f.deviceid = c.deviceid AND f.fixtime BETWEEN c.servertime - INTERVAL 60 MINUTE AND c.servertime
+    WHERE c.type = 'deviceUnknown' AND c.before IS DISTINCT FROM 'deviceUnknown'
+),
+lost AS (
+    SELECT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat, CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,
+           count(*) AS losses, count(DISTINCT deviceid) AS lost_trackers
+    FROM losses WHERE age = 1 GROUP BY ALL
+),
+seen AS (
+    SELECT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat, CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,
+           count(*) AS fixes, count(DISTINCT deviceid) AS trackers
+    FROM fixes GROUP BY ALL
+)
+SELECT cell_lat, cell_lon, coalesce(losses, 0) AS losses, coalesce(lost_trackers, 0) AS lost_trackers,
+       coalesce(fixes, 0) AS fixes, coalesce(trackers, 0) AS trackers, coalesce(losses, 0) / fixes AS loss_rate
+FROM lost FULL JOIN seen USING (cell_lat, cell_lon)
+"""
+
 INSIGHT_SQL = {
     "point_of_interest_visits": PLACE_VISITS_SQL,
     "driver_safety_report": DRIVER_SAFETY_SQL,
     "simultaneous_outages": SIMULTANEOUS_OUTAGES_SQL,
+    "trip_log": TRIP_LOG_SQL,
+    "coverage_dead_zones": COVERAGE_DEAD_ZONES_SQL,
 }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from uptrack.operators import (
     availability,
     companions,
+    coverage,
     drivers,
     events,
     fleet,
@@ -25,6 +26,7 @@ from uptrack.operators import (
     quality,
     reports,
     summaries,
+    trips,
     utilization,
 )
 from uptrack.operators.periods import (
@@ -561,3 +563,15 @@ def trackers_travelling_together(spark, location, first_day, last_day) -> DataFr
     """Pairs of trackers that are always in the same place at the same time."""
     ctx = context(spark, location, first_day, last_day)
     return companions.trackers_travelling_together(places.valid_fixes(ctx.sources.positions, ctx.period), ctx.sources.device_map)
+
+
+def trip_log(spark, location, first_day, last_day) -> DataFrame:
+    """Every trip of every tracker, from engine on to engine off: when, how far and how fast."""
+    ctx = context(spark, location, first_day, last_day)
+    return trips.trip_log(ctx.status_log(), ctx.sources.positions, ctx.period)
+
+
+def coverage_dead_zones(spark, location, first_day, last_day) -> DataFrame:
+    """Map cells with the connections that trackers lost there, next to the fixes they took."""
+    ctx = context(spark, location, first_day, last_day)
+    return coverage.coverage_dead_zones(ctx.status_log(), ctx.sources.positions, ctx.period)
