@@ -84,6 +84,16 @@ def test_repeats_equal_brute_force(docs, rows):
         assert (found[i].n_words, found[i].n_removed, found[i].size) == (len(words), len(gone), "clash")
 
 
+def test_parts_of_repeats_grow_in_number_not_in_size(spark, docs, monkeypatch):
+    columns = ["doc_id", "kept", "n_words", "n_removed"]
+    expected = sorted(repeats.remove_repeats(docs).select(columns).collect())
+    few = repeats.part_count(docs)
+    monkeypatch.setattr(repeats, "PART_BYTES", 50)
+    many, more = repeats.part_count(docs), repeats.part_count(docs.crossJoin(spark.range(10)))
+    assert few < many and more == pytest.approx(10 * many, rel=0.01)
+    assert sorted(repeats.remove_repeats(docs).select(columns).collect()) == expected
+
+
 def test_repeats_in_texts_that_share_an_id(spark):
     # Made-up documents: a short and a long text share an id, and columns are named as the search might name its own.
     rng = random.Random(5)

@@ -43,6 +43,8 @@ ROUNDS = 4
 ANCHOR = WINDOW // 2 + 1
 #: Entries that a task gathers before it sends them off.
 HELD = 2_000_000
+#: Bytes of text for each part that lookups are dealt into.
+PART_BYTES = 32 << 20
 
 ENTRIES = "part int, names binary, docs binary, places binary"
 
@@ -152,15 +154,20 @@ def _shared(group: pa.Table, kind: str) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs[first], pa.int64()), "places": lists})
 
 
-def repeated_places(rows: DataFrame, name: Callable[[Words, pa.RecordBatch], tuple], kind: str) -> DataFrame:
+def part_count(docs: DataFrame) -> int:
+    """Parts to deal the lookups of ``docs`` into. They grow in number with the texts, not in size, so
+    a part fits into a task however large the corpus is."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+
+
+def repeated_places(rows: DataFrame, name: Callable[[Words, pa.RecordBatch], tuple], kind: str, parts: int) -> DataFrame:
     """``doc_id`` and ``places`` (indices of words) at which a name stands that occurs elsewhere too.
 
     ``name`` gives the names and places to look up in some texts. ``kind`` says how much of a
     name is compared, besides the part that it was sent to: ``u4`` for a first search, whose
     finds are looked into further, ``u8`` for a final one.
     """
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def send(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         columns = list(zip(*_entries(*map(np.concatenate, zip(*held, strict=True)), parts, kind), strict=True))
         if columns:
@@ -228,14 +235,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns of these names are replaced; all others stay, ``text`` too.
     """
     small_batches(docs.sparkSession)
+    parts = part_count(docs)
     rows = _with_key(docs)
     texts = rows.where("key is not null and row.text is not null").select(F.col("key").alias("doc_id"), "row.text")
     digests = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     copied = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(copied, "digest").select("doc_id", (F.col("doc_id") == F.col("first")).alias("is_first")).distinct()
 
-    near = repeated_places(texts, _anchors, "u4").join(copies.where("not is_first"), "doc_id", "left_anti")
-    repeats = repeated_places(texts.join(near, "doc_id"), _windows, "u8")
+    near = repeated_places(texts, _anchors, "u4", parts).join(copies.where("not is_first"), "doc_id", "left_anti")
+    repeats = repeated_places(texts.join(near, "doc_id"), _windows, "u8", parts)
     found = repeats.join(copies, "doc_id", "full").select(F.col("doc_id").alias("key"), "places", F.col("is_first").isNotNull().alias("is_copied"))
     remove = F.arrow_udf(_remove, "struct<kept string, n_words long, n_removed long>")
     done = rows.join(found, "key", "left").select("row", remove("row.text", "places", "is_copied").alias("done"))
