@@ -46,5 +46,13 @@ def test_words_of_texts(spark):
     assert dict(found.collect()) == {"straße": 3, "Ärger": 3, "hello": 3, "×÷×÷×": 3}
 
 
+def test_driver_holds_no_words(spark, capsys):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long")
+    for found in (spelling.near_words(words), spelling.group_variants(words)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).count() == 0

@@ -13,6 +13,9 @@ A lookup compares more than the pair. Its place and the length of the word limit
 can be: in the first half of what is left of the word, or in the second. The other half is part
 of the key. Every match is verified by edit distance.
 
+Words and keys are compressed well when stored, so their joins are told to merge: the driver
+never holds them.
+
 Each word points to its form, the near word that is by far more frequent, if there is one.
 Following the forms leads to the root. Counts at least double at each step, so paths are short.
 
@@ -126,7 +129,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     looked_up = keyed(lookup_keys, ["key", "word", "n"])
     indexed = keyed(index_keys, ["key", "near", "near_n"])
-    found = looked_up.join(indexed, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    # Spark takes the keys to be as small as the words, a twentieth, and would gather them in the driver.
+    found = looked_up.join(indexed.hint("merge"), "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     other_way = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     both = found.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), other_way)))
     return both.repartition("word").distinct()
@@ -137,7 +141,7 @@ def _follow(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = stored(reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        reached = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if reached.where("moved").isEmpty():
             return reached.select("word", "root")
         reached = reached.drop("moved")
@@ -152,7 +156,7 @@ def group_variants(words: DataFrame) -> DataFrame:
     found = stored(found.select("word", "n_near", "chosen.form", (-F.col("chosen.rank")).alias("form_n")), "variants")
     roots = _follow(found.where("form is not null"))
     return (
-        words.join(found, "word", "left")
-        .join(roots, "word", "left")
+        words.join(found.hint("merge"), "word", "left")
+        .join(roots.hint("merge"), "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")
     )
