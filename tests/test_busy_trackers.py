@@ -31,3 +31,19 @@ def test_lost_connections_take_the_latest_fix_without_meeting_the_others(spark,
     found = coverage.with_latest_fix(losses, fixes)
     assert {r.start_event_id: r.fix and r.fix.id for r in found.collect()} == {1: 13, 2: 14, 3: None, 4: None, 5: None}
     assert "Join" not in _plan(found, capsys)
+
+
+def test_few_fixes_are_looked_for_in_more_than_one_stretch_of_time(spark):
+    reach = companions.SECONDS_APART * 1_000_000
+    seconds = spark.range(3600).select((F.col("id") * 1_000_000).alias("time"))
+    stretches = seconds.select(F.size(companions.stretches_within(F.col("time"), reach)).alias("n"))
+    assert stretches.agg(F.avg("n")).first()[0] < 1.5
+
+
+def test_trackers_meet_over_the_end_of_a_stretch(spark):
+    # Made-up fixes: each of tracker 1 at a full minute, and one of tracker 2 ten seconds before it.
+    start = datetime(2024, 1, 1, 8)
+    rows = [(100 * k + i, k, start + timedelta(minutes=i, seconds=-10 * (k - 1)), 10.0, 20.0) for k in (1, 2) for i in range(12)]
+    fixes = spark.createDataFrame(rows, "id BIGINT, deviceid BIGINT, fixtime TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE")
+    found = companions.trackers_travelling_together(fixes, spark.createDataFrame([], "deviceid BIGINT, vehicleid BIGINT"))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 12, 12, False)]

@@ -7,7 +7,7 @@ often a pair could have been close is only looked up for those that were close o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptrack.functions.geo import cell, cells_within, great_circle_m
@@ -15,8 +15,18 @@ from uptrack.sources.sinks import materialize
 
 SECONDS_APART, METRES_APART = 10, 300.0
 LEAST_TOGETHER, LEAST_SHARE = 10, 0.9
-#: Degrees; several times the distance, so that most fixes touch one cell.
-CELL = 0.02
+#: Seconds and degrees; several times the distances, so that most fixes touch one stretch and one cell.
+#: Every further one that they touch is another row to shuffle.
+STRETCH, CELL = 60, 0.05
+
+
+def _stretch(micros: Column) -> Column:
+    return F.floor(micros / (STRETCH * 1_000_000))
+
+
+def stretches_within(micros: Column, reach: int) -> Column:
+    """All stretches of time that lie at most ``reach`` before or after, as an array."""
+    return F.sequence(_stretch(micros - reach), _stretch(micros + reach))
 
 
 def trackers_travelling_together(fixes: DataFrame, device_map: DataFrame) -> DataFrame:
@@ -28,12 +38,12 @@ def trackers_travelling_together(fixes: DataFrame, device_map: DataFrame) -> Dat
     """
     micros = F.unix_micros(F.col("fixtime").cast("timestamp"))
     step = SECONDS_APART * 1_000_000
-    own = fixes.select("id", "deviceid", "latitude", "longitude", micros.alias("time"), F.floor(micros / step).alias("stretch"))
+    own = fixes.select("id", "deviceid", "latitude", "longitude", micros.alias("time"), _stretch(micros).alias("stretch"))
     first = own.select(
         F.col("deviceid").alias("deviceid_1"), "id", F.col("time").alias("time_1"), "stretch", F.col("latitude").alias("lat_1"), F.col("longitude").alias("lon_1"),
         cell(F.col("latitude"), CELL).alias("cell_lat"), cell(F.col("longitude"), CELL).alias("cell_lon"),
     )
-    around = F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("stretch")
+    around = F.explode(stretches_within(F.col("time"), step)).alias("stretch")
     second = own.select(F.col("deviceid").alias("deviceid_2"), "time", "latitude", "longitude", around)
     same_time = F.abs(F.col("time") - F.col("time_1")) <= step
 
