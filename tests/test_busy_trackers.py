@@ -47,3 +47,11 @@ def test_trackers_meet_over_the_end_of_a_stretch(spark):
     fixes = spark.createDataFrame(rows, "id BIGINT, deviceid BIGINT, fixtime TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE")
     found = companions.trackers_travelling_together(fixes, spark.createDataFrame([], "deviceid BIGINT, vehicleid BIGINT"))
     assert [tuple(r) for r in found.collect()] == [(1, 2, 12, 12, False)]
+
+
+def test_tracker_days_are_spread_over_all_parts(spark, capsys):
+    period = ReportPeriod(date(2024, 1, 5), date(2024, 1, 6), "00:00:00", "23:59:59")
+    fleet = spark.createDataFrame([], FLEET_HISTORY)
+    companies = spark.createDataFrame([], "company_id BIGINT, company_status INT")
+    plan = _plan(history.uptime_by_fleet_of_day(spark.createDataFrame([], EVENT_LOG), fleet, companies, period), capsys)
+    assert plan.count("REPARTITION_BY_NUM") == 2  # the history's days, and the days with their status

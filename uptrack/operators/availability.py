@@ -33,6 +33,7 @@ from uptrack.functions.timecalc import SECONDS_PER_DAY, micros_of_day, secs
 from uptrack.operators.events import ALARM, OFFLINE, ONLINE, POWER_CUT, status_events
 from uptrack.operators.fleet import with_days
 from uptrack.operators.periods import ReportPeriod
+from uptrack.session import dealt_out
 
 
 @dataclass(frozen=True)
@@ -230,7 +231,7 @@ def timeline(
     )
     slots = F.explode(F.sequence(F.lit(lookback), F.lit(period.last_day)))
     spine = roster.select("deviceid").distinct().select("deviceid", slots.alias("slot"))
-    rows = spine.join(facts, ["deviceid", "slot"], "left")
+    rows = dealt_out(spine.join(facts, ["deviceid", "slot"], "left"), "deviceid")
     to_later = F.when(micros_of_day(F.col("last_event.servertime")) >= start, F.col("last_event"))
     earlier = Window.partitionBy("deviceid").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("deviceid").orderBy("slot").rowsBetween(

@@ -9,6 +9,7 @@ from uptrack.functions.percent import visibility, visibility_loss
 from uptrack.operators.availability import device_day_metrics
 from uptrack.operators.fleet import active_company_ids
 from uptrack.operators.periods import ReportPeriod
+from uptrack.session import dealt_out
 
 
 def update_history(history: DataFrame, current: DataFrame, refreshed_at) -> DataFrame:
@@ -59,7 +60,8 @@ def uptime_by_fleet_of_day(log: DataFrame, history: DataFrame, companies: DataFr
     )
     metrics = device_day_metrics(log, history.select("deviceid").distinct(), period)
     offline = F.col("offline_duration")
-    return of_day.join(metrics.withColumnRenamed("day", "report_day"), ["deviceid", "report_day"]).select(
+    # Laid out, the history is far larger than Spark takes it to be: too large to be broadcast.
+    return dealt_out(of_day, "deviceid", "report_day").hint("merge").join(metrics.withColumnRenamed("day", "report_day"), ["deviceid", "report_day"]).select(
         "deviceid", "vehicle_id", F.col("start_date").alias("report_date"), "company_id", "registration_num", "zone",
         "sub_zone", "vehicle_type", "offline_duration", visibility(offline).alias("visibility"), visibility_loss(offline).alias("visibility_loss"),
     )
