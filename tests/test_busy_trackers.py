@@ -55,3 +55,8 @@ def test_tracker_days_are_spread_over_all_parts(spark, capsys):
     companies = spark.createDataFrame([], "company_id BIGINT, company_status INT")
     plan = _plan(history.uptime_by_fleet_of_day(spark.createDataFrame([], EVENT_LOG), fleet, companies, period), capsys)
     assert plan.count("REPARTITION_BY_NUM") == 2  # the history's days, and the days with their status
+
+
+def test_fixes_are_spread_by_hour(spark, capsys):
+    fixes = spark.createDataFrame([], "id BIGINT, deviceid BIGINT, fixtime TIMESTAMP_NTZ")
+    assert "hashpartitioning(deviceid" in (plan := _plan(places.numbered_fixes(fixes), capsys)) and "REPARTITION_BY_NUM" in plan

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from uptrack.functions.geo import cell, cells_within, great_circle_m
 from uptrack.functions.timecalc import secs
 from uptrack.operators.periods import ReportPeriod
+from uptrack.session import dealt_out
 
 #: Degrees; about the size of the largest usual places, which then touch few cells.
 CELL = 0.05
@@ -30,7 +31,7 @@ def valid_fixes(positions: DataFrame, period: ReportPeriod) -> DataFrame:
 
 def numbered_fixes(fixes: DataFrame) -> DataFrame:
     """``fixes`` with ``hour`` and ``seq``, their number among the tracker's fixes in time order."""
-    fixes = fixes.withColumn("hour", F.date_trunc("hour", "fixtime"))
+    fixes = dealt_out(fixes.withColumn("hour", F.date_trunc("hour", "fixtime")), "deviceid", "hour")
     in_hour = Window.partitionBy("deviceid", "hour").orderBy("fixtime", "id")
     earlier = Window.partitionBy("deviceid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -78,7 +79,7 @@ def place_visits(positions: DataFrame, places: DataFrame, dimensions: DataFrame,
         F.min("fixtime").alias("first_time"),
         F.max("fixtime").alias("last_time"),
     )
-    whole = _runs(in_hour.drop("run"), visit, "first_seq", "last_seq").groupBy(*visit, "run").agg(
+    whole = _runs(dealt_out(in_hour.drop("run"), *visit), visit, "first_seq", "last_seq").groupBy(*visit, "run").agg(
         F.min_by("first_id", "first_seq").alias("first_position_id"),
         F.min("first_time").alias("arrived_at"),
         F.max("last_time").alias("last_seen_at"),
