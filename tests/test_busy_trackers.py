@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from uptrack.operators import companions, coverage, history, places
+from uptrack.functions.attributes import unreadable_reason
+from uptrack.operators import companions, coverage, history, places, reports
 from uptrack.operators.periods import ReportPeriod
-from uptrack.schemas import EVENT_LOG, FLEET_HISTORY
+from uptrack.schemas import EVENT_LOG, FLEET_HISTORY, VISIBILITY_LOSS_ANALYSIS
 
 
 def _plan(df, capsys):
@@ -60,3 +61,14 @@ def test_tracker_days_are_spread_over_all_parts(spark, capsys):
 def test_fixes_are_spread_by_hour(spark, capsys):
     fixes = spark.createDataFrame([], "id BIGINT, deviceid BIGINT, fixtime TIMESTAMP_NTZ")
     assert "hashpartitioning(deviceid" in (plan := _plan(places.numbered_fixes(fixes), capsys)) and "REPARTITION_BY_NUM" in plan
+
+
+def test_uptime_rows_are_spread_over_all_parts(spark, capsys):
+    vehicles = spark.createDataFrame([], "deviceid BIGINT, company_id BIGINT, registration_num STRING, zone STRING, sub_zone STRING, vehicle_type STRING")
+    plan = _plan(reports.visibility_report_rows(spark.createDataFrame([], VISIBILITY_LOSS_ANALYSIS), vehicles), capsys)
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_the_text_of_an_alarm_is_parsed_once(spark, capsys):
+    plan = _plan(spark.range(1).select(unreadable_reason(F.col("id").cast("string"))), capsys)
+    assert plan.count("parseJson") == 2  # in a list and as a member

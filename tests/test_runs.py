@@ -25,7 +25,7 @@ from uptrack.sources.sinks import (
     refresh_snapshot,
 )
 from uptrack.session import configure
-from uptrack.functions.attributes import alarm_kind
+from uptrack.functions.attributes import alarm_kind, has_alarm_kind
 from uptrack.sources.tables import Sources
 from uptrack.streaming.ingest import run_event_log_stream, run_harsh_driving_stream
 from uptrack.schemas import ECO_DRIVING
@@ -287,6 +287,13 @@ def test_only_whole_json_texts_hold_a_kind(spark):
     assert [r[1] for r in frame.select("i", alarm_kind(F.col("t"))).orderBy("i").collect()] == ["sos", None, None, None, None, "sos"]
 
 
+def test_alarm_kinds_are_found_however_they_are_spelled(spark):
+    configure(spark)
+    texts = ['{"alarm":"sos"}', r'{"al\u0061rm":"s\u006fs"}', '{"alarm":"sos "}', '{"alarm":["sos"]}', '{"alarm":"other","x":"sos"}', None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    assert [r.i for r in frame.where(has_alarm_kind(F.col("t"), ["sos", "towing"])).orderBy("i").collect()] == [0, 1]
+
+
 def test_quarantine_is_read_back_by_day(spark, data_dir, scratch, last_day):
     location, first_day = str(data_dir / "odd"), last_day - timedelta(days=20)
     expected = jobs.malformed_alarm_attributes(spark, location, first_day, last_day)

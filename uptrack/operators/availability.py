@@ -28,7 +28,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptrack.functions.attributes import alarm_kind
+from uptrack.functions.attributes import has_alarm_kind
 from uptrack.functions.timecalc import SECONDS_PER_DAY, micros_of_day, secs
 from uptrack.operators.events import ALARM, OFFLINE, ONLINE, POWER_CUT, status_events
 from uptrack.operators.fleet import with_days
@@ -260,7 +260,7 @@ def power_cut_counts(log: DataFrame, period: ReportPeriod) -> DataFrame:
     """Per (deviceid, day): distinct power-cut alarms inside the day's window (ends inclusive)."""
     return (
         log.where((F.col("type") == ALARM) & period.contains(F.col("servertime")))
-        .where(alarm_kind(F.col("attributes")) == POWER_CUT)
+        .where(has_alarm_kind(F.col("attributes"), [POWER_CUT]))
         .groupBy("deviceid", F.to_date("servertime").alias("day"))
         .agg(F.count_distinct("id").alias("n_power_cuts"))
     )

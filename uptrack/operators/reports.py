@@ -10,6 +10,7 @@ from uptrack.functions.percent import visibility, visibility_loss
 from uptrack.functions.timecalc import SECONDS_PER_DAY
 from uptrack.functions.attributes import alarm_kind
 from uptrack.operators.events import ALARM, HARSH_KINDS, POWER_CUT
+from uptrack.session import dealt_out
 from uptrack.sources.sinks import incremental_rows, latest_date, materialize
 
 REPORT_COLUMNS = [
@@ -112,7 +113,8 @@ def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame, history:
     """Uptime-report rows of ``analysis`` before the incremental date filter.
 
     ``cnt`` and ``count`` are computed over every row of ``history`` (by default ``analysis``),
-    which is first reduced to one row for each company and device.
+    which is first reduced to one row for each company and device. They are joined to the vehicles,
+    so the rows of all days go through one join, dealt out over all parts of a shuffle.
     """
     totals = (analysis if history is None else history).groupBy("company_id", "deviceid").agg(
         F.count(F.lit(1)).alias("report_rows"), F.sum(full_outage()).alias("full_outages")
@@ -122,12 +124,15 @@ def visibility_report_rows(analysis: DataFrame, dimensions: DataFrame, history:
     )
     ranks = registration_ranks(known, F.col("report_rows")).select(F.col("registration_num").alias("_reg"), "cnt")
     outages = repeat_outage_counts(known, F.col("full_outages")).select("deviceid", "count")
-    pairs = report_pairs(analysis, dimensions)
+    ranked = (
+        dimensions.join(ranks, dimensions["registration_num"].eqNullSafe(ranks["_reg"]))
+        .drop("_reg")
+        .join(outages, "deviceid", "left")
+    )
     o = F.col("offline_duration")
     calendar = calendar_columns(F.col("report_date"))
     return (
-        pairs.join(ranks, pairs["registration_num"].eqNullSafe(ranks["_reg"]))
-        .join(outages, "deviceid", "left")
+        report_pairs(dealt_out(analysis, "deviceid", "company_id"), ranked)
         .select(
             "cnt",
             "report_date",

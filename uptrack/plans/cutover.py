@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +48,9 @@ def cutover_check(spark: SparkSession, old: str, new: str, warehouse: str, days:
     Those rows are stored in ``warehouse``, in place of what an earlier check found on these days;
     see ``differences``. Both sides are only read. A table that one side lacks counts as empty.
     """
-    counts = []
-    for table, day_column in DAY_COLUMNS.items():
+
+    def compare(table: str) -> list[DataFrame]:
+        day_column, counts = DAY_COLUMNS[table], []
         sides = [read_stored(spark, f"{root.rstrip('/')}/{table}", TABLES[table], days[0], days[-1]) for root in (old, new)]
         overwrite_days(unmatched_rows(*sides), f"{warehouse.rstrip('/')}/cutover_differences/{table}", day_column, days)
         found = differences(spark, warehouse, table, days[0], days[-1])
@@ -59,5 +63,10 @@ def cutover_check(spark: SparkSession, old: str, new: str, warehouse: str, days:
         ):
             by_day = rows.groupBy(F.to_date(day_column).alias("day")).agg(F.sum(copies).alias("n"))
             counts.append(by_day.select(F.lit(table).alias("table_name"), "day", F.lit(name).alias("what"), "n"))
+        return counts
+
+    # The tables are compared side by side, so that small ones don't leave the cluster idle.
+    with ThreadPoolExecutor(len(DAY_COLUMNS)) as pool:
+        counts = [*chain.from_iterable(pool.map(inheritable_thread_target(spark)(compare), DAY_COLUMNS))]
     totals = [F.coalesce(F.sum(F.when(F.col("what") == name, F.col("n"))), F.lit(0)).alias(name) for name in ("old_rows", "new_rows", "only_old", "only_new")]
     return reduce(DataFrame.union, counts).groupBy("table_name", "day").agg(*totals)
